@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what the jobs return, over the raw tables registered as views."""
+
+from __future__ import annotations
+
+
+def all_queries() -> dict[str, str]:
+    return {}
