@@ -416,6 +416,18 @@ SELECT request_id, station, lon, lat, arg_min(cluster, (distance, cluster)) AS c
   min(distance) AS distance
 FROM dists GROUP BY request_id, station, lon, lat"""
 
+# The streaming jobs end at the same tables as their batch counterparts.
+STREAM_EQUIVALENTS = {
+    "stream_obs_by_time": "load_obs_by_time",
+    "stream_obs_by_station": "load_obs_by_station",
+    "stream_merge_updates": "merge_updates_by_time",
+    "stream_quarantine_reports": "quarantine_bad_reports",
+    "stream_daily_extremes": "daily_extremes",
+    "stream_wind_rose": "wind_rose",
+    "stream_station_year_coverage": "station_year_coverage",
+    "stream_weather_snapshot": "weather_snapshot",
+}
+
 # Query name -> SQL, for every job whose result the SQL above states.
 QUERIES = {
     "load_stations": LOAD_STATIONS_SQL,
@@ -465,4 +477,6 @@ QUERIES = {
 
 
 def all_queries() -> dict[str, str]:
-    return dict(QUERIES)
+    out = dict(QUERIES)
+    out.update({s: QUERIES[b] for s, b in STREAM_EQUIVALENTS.items()})
+    return out

@@ -55,7 +55,7 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -81,7 +81,7 @@ def upsert_partitions(spark: SparkSession, path: str, new_rows: DataFrame,
     ensure_checkpoint_dir(spark)
     columns = list(columns or new_rows.columns)
     new_rows = new_rows.select(*columns)
-    if _table_exists(spark, path):
+    if table_exists(spark, path):
         years = _partition_values(new_rows, partition_col)
         if not years:
             return
@@ -109,7 +109,7 @@ def replace_groups(spark: SparkSession, path: str, fresh: DataFrame, group: Sequ
     """
     ensure_checkpoint_dir(spark)
     columns = fresh.columns
-    if _table_exists(spark, path):
+    if table_exists(spark, path):
         years = _partition_values(affected, partition_col)
         if not years:
             return
