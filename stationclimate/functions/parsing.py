@@ -16,9 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number with optional surrounding white space.
+# A plain decimal number with optional surrounding white space (the rule the
+# parser implements; see ``parse_number``).
 NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*$"
 
+# Characters a plain decimal with surrounding white space may contain.
+NUMBER_CHARS = "0123456789.+- \t\n\r\f"
+
 # The leading year-month-day hour:minute of an observation time.
 TIME_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+)"
 
@@ -40,28 +44,33 @@ def text_or_null(c) -> Column:
 
 
 def parse_number(c) -> Column:
-    """The field as a double, or null when missing or unreadable."""
+    """The field as a double, or null when missing or unreadable.
+
+    Spark's cast trims white space and rejects malformed layouts such as
+    ``1-2`` or ``.``; limiting the characters to digits, sign, point and
+    white space removes what the cast would accept beyond a plain decimal
+    (exponents, ``Infinity``, ``NaN``, type suffixes). This matches
+    ``NUMBER_PATTERN`` without running a regular expression per field.
+    """
     c = _col(c)
-    return F.when(
-        ~is_missing(c) & c.rlike(NUMBER_PATTERN),
-        F.regexp_extract(c, NUMBER_PATTERN, 1).try_cast("double"),
-    )
+    plain = F.translate(c, NUMBER_CHARS, "") == F.lit("")
+    return F.when(~is_missing(c) & plain, c.try_cast("double"))
 
 
 def parse_time_parts(c) -> list[Column]:
-    """Year, month, day, hour and minute of a time field, null when unmatched."""
+    """Year, month, day, hour and minute of a time field, null when unmatched.
+
+    Each part is one regular-expression group cast to an integer; an
+    unmatched field gives empty groups and so null parts. No conditional
+    wraps the parts, so Spark shares the work between their uses.
+    """
     c = _col(c)
-    matched = c.rlike(TIME_PATTERN)
-    return [
-        F.when(matched, F.regexp_extract(c, TIME_PATTERN, i).try_cast("int"))
-        for i in range(1, 6)
-    ]
+    return [F.regexp_extract(c, TIME_PATTERN, i).try_cast("int") for i in range(1, 6)]
 
 
 def time_matches(c) -> Column:
     """True when the field starts with digits in the year-month-day hour:minute layout."""
-    c = _col(c)
-    return F.coalesce(c.rlike(TIME_PATTERN), F.lit(False))
+    return F.coalesce(_col(c).rlike(TIME_PATTERN), F.lit(False))
 
 
 def parse_time(c) -> Column:

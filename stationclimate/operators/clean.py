@@ -46,13 +46,8 @@ KEY_BY_TIME = ["time", "station", "lon", "lat"]
 KEY_BY_STATION = ["lat", "lon", "time"]
 
 
-def parse_reports(raw: DataFrame) -> DataFrame:
-    """Parse every report line; adds typed columns and the first failing check.
-
-    ``reason`` is ``'time'``, ``'position'``, ``'measure'`` or null for a
-    line that is kept. ``time_matched`` tells whether ``valid`` had the
-    year-month-day hour:minute layout, before the calendar check.
-    """
+def parse_fields(raw: DataFrame) -> DataFrame:
+    """Typed columns of every report line, before any check."""
     y, mo, d, h, mi = parse_time_parts("valid")
     time = F.try_make_timestamp_ntz(y, mo, d, h, mi, F.lit(0))
     cols = [
@@ -60,14 +55,35 @@ def parse_reports(raw: DataFrame) -> DataFrame:
         text_or_null("station").alias("station"),
         F.col("station").alias("station_text"),
         F.col("valid"),
-        time_matches("valid").alias("time_matched"),
         time.alias("time"),
         parse_number("lon").alias("lon"),
         parse_number("lat").alias("lat"),
         *[parse_number(src).alias(dst) for src, dst in MEASURES],
         *[text_or_null(c).alias(c) for c in TEXT_COLUMNS],
     ]
-    parsed = raw.select(*cols)
+    return raw.select(*cols)
+
+
+def kept_condition() -> F.Column:
+    """A line is kept when its time, station, position and eight measures all read.
+
+    Written as a chain of simple null checks so Spark evaluates it conjunct
+    by conjunct and stops at the first failure.
+    """
+    cond = F.col("time").isNotNull() & F.col("station").isNotNull()
+    for c in ["lon", "lat", *MEASURE_COLUMNS]:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def parse_reports(raw: DataFrame) -> DataFrame:
+    """Parse every report line; adds the first failing check as ``reason``.
+
+    ``reason`` is ``'time'``, ``'position'``, ``'measure'`` or null for a
+    line that is kept. ``time_matched`` tells whether ``valid`` had the
+    year-month-day hour:minute layout, before the calendar check.
+    """
+    parsed = parse_fields(raw).withColumn("time_matched", time_matches("valid"))
     measure_ok = F.lit(True)
     for m in MEASURE_COLUMNS:
         measure_ok = measure_ok & F.col(m).isNotNull()
@@ -93,7 +109,7 @@ def with_calendar(df: DataFrame) -> DataFrame:
 
 def valid_reports(raw: DataFrame) -> DataFrame:
     """Kept report lines before de-duplication, with ``seq`` and the stored columns."""
-    parsed = parse_reports(raw).filter(F.col("reason").isNull())
+    parsed = parse_fields(raw).filter(kept_condition())
     return with_calendar(parsed).select("seq", *OBS_COLUMNS)
 
 

@@ -109,8 +109,7 @@ def quarantine_bad_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_counts(lines: DataFrame) -> DataFrame:
     """Lines surviving each load stage: raw, time layout, real time, complete, by time, by station."""
     parsed = clean.parse_reports(lines)
-    kept = clean.with_calendar(parsed.filter(F.col("reason").isNull())).select(
-        "seq", *clean.OBS_COLUMNS)
+    kept = clean.valid_reports(lines)
     by_time = clean.obs_by_time(kept, keep_seq=True)
     n_time = by_time.count()
     n_station = clean.obs_by_station(by_time).count()

@@ -7,6 +7,7 @@ delivery position of a line; a larger value was delivered later.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,25 @@ def _select_raw(df: DataFrame, fields: list[str]) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session runs in parallel.
+
+    A delivery stored as one large row group is read by a single task, and
+    parsing every line would then run on one core. Such a small input is
+    repartitioned and kept (memory, then disk): filters are not pushed into
+    a kept relation, so parsing runs on every core, and later jobs over the
+    same input reuse it. Large inputs split into many row groups and pass
+    through unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+    return df
+
+
 def read_reports(spark: SparkSession, data_dir: str, name: str = "obs_reports") -> DataFrame:
     """Report lines of a delivery table: ``seq`` and the fifteen text fields."""
-    return _select_raw(read_table(spark, data_dir, name), REPORT_FIELDS)
+    return spread(_select_raw(read_table(spark, data_dir, name), REPORT_FIELDS))
 
 
 def read_stations(spark: SparkSession, data_dir: str, name: str = "station_list") -> DataFrame:
