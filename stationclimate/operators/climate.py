@@ -50,6 +50,38 @@ def quarterly_means(obs: DataFrame, by: Sequence[str] = POSITION) -> DataFrame:
                       ratio_half_even("_s", "_n", 2).alias("tmp_mean"))
 
 
+def daily_rollup(obs: DataFrame, by: Sequence[str] = POSITION) -> DataFrame:
+    """Per group and day: highest and lowest ``tmp``, its exact micro-unit sum and row count.
+
+    Daily, monthly and quarterly series can all be derived from this one
+    pass over the observations.
+    """
+    return obs.groupBy(*by, "year", "month", "day").agg(
+        F.max("tmp").alias("tmp_max"), F.min("tmp").alias("tmp_min"),
+        F.sum(micro_units("tmp")).alias("tmp_s"), F.count(F.lit(1)).alias("n"))
+
+
+def daily_from_rollup(roll: DataFrame, by: Sequence[str] = POSITION) -> DataFrame:
+    """Daily extremes (2 decimals) from a daily roll-up."""
+    return roll.select(*by, ymd_label("year", "month", "day").alias("ymd"),
+                       round_half_even("tmp_max", 2).alias("tmp_max"),
+                       round_half_even("tmp_min", 2).alias("tmp_min"))
+
+
+def quarterly_from_rollup(roll: DataFrame, by: Sequence[str] = POSITION) -> DataFrame:
+    """Exact quarterly means from a daily roll-up."""
+    agg = (roll.withColumn("quarter", quarter_of("month"))
+           .groupBy(*by, "year", "quarter")
+           .agg(F.sum("tmp_s").alias("_s"), F.sum("n").alias("_n")))
+    return agg.select(*by, "year", "quarter", ratio_half_even("_s", "_n", 2).alias("tmp_mean"))
+
+
+def monthly_from_rollup(roll: DataFrame, by: Sequence[str] = POSITION) -> DataFrame:
+    """Monthly extremes from a daily roll-up."""
+    return roll.groupBy(*by, "year", "month").agg(
+        F.max("tmp_max").alias("tmp_max"), F.min("tmp_min").alias("tmp_min"))
+
+
 def monthly_extremes(obs: DataFrame, by: Sequence[str] = POSITION) -> DataFrame:
     """Highest and lowest ``tmp`` per group, year and month, not rounded."""
     return obs.groupBy(*by, "year", "month").agg(

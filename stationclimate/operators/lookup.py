@@ -10,6 +10,8 @@ far-away points ever look at many cells.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,16 +56,29 @@ def location_distances(points: DataFrame, stations: DataFrame) -> DataFrame:
                     degree_distance("lat", "lon", "p_lat", "p_lon").alias("dist2")))
 
 
-def nearest_station(points: DataFrame, stations: DataFrame, cell: float = 1.0,
-                    max_rounds: int = 32) -> DataFrame:
+def _cell_size(stations: DataFrame) -> float:
+    # Spread of the positions and their count: one row, whatever the size.
+    b = stations.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon"),
+                     F.countDistinct("lat", "lon")).first()
+    if b[0] is None or b[4] < 2:
+        return 1.0
+    area = max((b[1] - b[0]) * (b[3] - b[2]), 1e-6)
+    return max(math.sqrt(area / b[4]), 1e-3)
+
+
+def nearest_station(points: DataFrame, stations: DataFrame, cell: float | None = None,
+                    max_rounds: int = 64) -> DataFrame:
     """For every point, the position with the smallest rounded squared distance.
 
     Ties go to the smaller lat, then the smaller lon; ``station`` is the
     smallest station text at the chosen position. Returns
-    ``(request_id, station, lat, lon, dist2)``.
+    ``(request_id, station, lat, lon, dist2)``. ``cell`` is the grid step in
+    degrees; by default it is sized so that a cell holds about one position.
     """
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
+    if cell is None:
+        cell = _cell_size(stations)
     positions = station_at_location(stations).select(
         "lat", "lon", "station",
         F.floor(F.col("lon") / cell).cast("long").alias("cx"),

@@ -14,8 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationclimate.functions.exprs import micro_units, quarter_of, wind_sector
 from stationclimate.operators import climate, lookup
 from stationclimate.plans import common
+from stationclimate.sources import store
 
 REPORT_COLUMNS = ["request_id", "station", "series", "ymd", "year", "quarter", "month",
                   "sector", "tmp_max", "tmp_min", "tmp_mean", "n"]
@@ -31,8 +33,11 @@ def resolve_requests(requests: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
+    # One row per resolved request, written once so that every series reads
+    # the same small table instead of repeating the search.
+    store.ensure_checkpoint_dir(spark)
     return resolve_requests(common.table(spark, data_dir, "report_requests"),
-                            common.stations(spark, data_dir))
+                            common.stations(spark, data_dir)).checkpoint(eager=True)
 
 
 def _obs_at(obs: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -135,14 +140,35 @@ def _tagged(df: DataFrame, series: str) -> DataFrame:
 def climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, quarterly, monthly and wind-rose series of every request in one long table.
 
-    Only the daily series is limited to the request's year.
+    Only the daily series is limited to the request's year. The observations
+    at the requested positions are cleaned and aggregated once, by position,
+    day and wind sector; that roll-up is written to the checkpoint folder
+    and the four series are derived from it, so no series repeats the scan,
+    the de-duplication or the shuffle of the observations.
     """
-    obs = common.obs_by_station(spark, data_dir)
     resolved = _resolved(spark, data_dir)
-    parts = [_tagged(_daily(obs, resolved), "daily"),
-             _tagged(_quarterly(obs, resolved), "quarterly"),
-             _tagged(_monthly(obs, resolved), "monthly"),
-             _tagged(_wind(obs, resolved), "wind")]
+    obs = _obs_at(common.obs_by_station(spark, data_dir), resolved)
+    cells = (obs.withColumn("sector", wind_sector("drct"))
+             .groupBy("lat", "lon", "year", "month", "day", "sector")
+             .agg(F.max("tmp").alias("tmp_max"), F.min("tmp").alias("tmp_min"),
+                  F.sum(micro_units("tmp")).alias("tmp_s"), F.count(F.lit(1)).alias("n"))
+             .checkpoint(eager=True))
+    roll = cells.groupBy("lat", "lon", "year", "month", "day").agg(
+        F.max("tmp_max").alias("tmp_max"), F.min("tmp_min").alias("tmp_min"),
+        F.sum("tmp_s").alias("tmp_s"), F.sum("n").alias("n"))
+    wind = (cells.withColumn("quarter", quarter_of("month"))
+            .groupBy("lat", "lon", "quarter", "sector").agg(F.sum("n").alias("n")))
+    daily = climate.daily_from_rollup(roll, by=["lat", "lon", "year"])
+    daily = (resolved.join(daily, ["lat", "lon", "year"])
+             .select("request_id", "station", "ymd", "tmp_max", "tmp_min"))
+    quarterly = (resolved.drop("year").join(climate.quarterly_from_rollup(roll), ["lat", "lon"])
+                 .select("request_id", "station", "year", "quarter", "tmp_mean"))
+    monthly = (resolved.drop("year").join(climate.monthly_from_rollup(roll), ["lat", "lon"])
+               .select("request_id", "station", "year", "month", "tmp_max", "tmp_min"))
+    wind = (resolved.drop("year").join(wind, ["lat", "lon"])
+            .select("request_id", "station", "quarter", "sector", "n"))
+    parts = [_tagged(daily, "daily"), _tagged(quarterly, "quarterly"),
+             _tagged(monthly, "monthly"), _tagged(wind, "wind")]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
