@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationclimate.operators.clean import KEY_BY_TIME, MEASURE_COLUMNS, TEXT_COLUMNS
@@ -66,3 +66,38 @@ def unlisted_report_stations(by_time: DataFrame, stations: DataFrame) -> DataFra
     return (missing.join(names, "station", "left")
             .select("station", "lat", "lon", F.coalesce("listed", F.lit(False)).alias("listed"),
                     "n_obs"))
+
+
+def station_data_gaps(by_time: DataFrame) -> DataFrame:
+    """Per station text and year: days with data, days without, and the longest gap.
+
+    A gap is a run of calendar days of the year without any observation of
+    the station, including runs at the start or end of the year.
+    ``longest_gap_start`` is the first day of the longest gap (the earliest
+    one on a tie), null when the station reported every day.
+
+    Distinct report days are at most 366 per station and year, so the window
+    that orders them holds a bounded group whatever the number of rows.
+    """
+    days = by_time.select("station", "year", "date").distinct()
+    # Sentinel days just outside the year close the leading and trailing gaps.
+    edges = (days.select("station", "year").distinct()
+             .withColumn("date", F.explode(F.array(
+                 F.date_sub(F.make_date("year", F.lit(1), F.lit(1)), 1),
+                 F.date_add(F.make_date("year", F.lit(12), F.lit(31)), 1)))))
+    w = Window.partitionBy("station", "year").orderBy("date")
+    steps = (days.unionByName(edges)
+             .withColumn("prev", F.lag("date").over(w))
+             .withColumn("gap", F.datediff("date", "prev") - 1)
+             .filter(F.col("gap") > 0)
+             .groupBy("station", "year")
+             .agg(F.min(F.struct((-F.col("gap")).alias("neg"),
+                                 F.date_add("prev", 1).alias("start"))).alias("_longest")))
+    counts = days.groupBy("station", "year").agg(F.count(F.lit(1)).alias("n_days"))
+    year_len = F.datediff(F.make_date(F.col("year") + 1, F.lit(1), F.lit(1)),
+                          F.make_date("year", F.lit(1), F.lit(1)))
+    return (counts.join(steps, ["station", "year"], "left")
+            .select("station", "year", "n_days",
+                    (year_len - F.col("n_days")).cast("bigint").alias("missing_days"),
+                    F.coalesce(-F.col("_longest.neg"), F.lit(0)).cast("int").alias("longest_gap"),
+                    F.col("_longest.start").alias("longest_gap_start")))

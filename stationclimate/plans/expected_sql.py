@@ -341,6 +341,31 @@ SELECT q.request_id, o.station, o.lat, o.lon, o.tmp AS weight
 FROM (SELECT request_id, {_time('instant')} AS t FROM snapshot_requests) q
 JOIN by_time o ON o.time = q.t"""
 
+STATION_DATA_GAPS_SQL = CLEAN_CTES + """
+, days AS (SELECT DISTINCT station, year, date FROM by_time),
+edges AS (
+  SELECT DISTINCT station, year, make_date(year, 1, 1) - INTERVAL 1 DAY AS d1,
+    make_date(year, 12, 31) + INTERVAL 1 DAY AS d2 FROM days),
+marks AS (
+  SELECT station, year, date FROM days
+  UNION ALL SELECT station, year, CAST(d1 AS DATE) FROM edges
+  UNION ALL SELECT station, year, CAST(d2 AS DATE) FROM edges),
+steps AS (
+  SELECT station, year, date, lag(date) OVER (PARTITION BY station, year ORDER BY date) AS prev
+  FROM marks),
+gaps AS (
+  SELECT station, year, date_diff('day', prev, date) - 1 AS gap,
+    CAST(prev + INTERVAL 1 DAY AS DATE) AS start FROM steps
+  WHERE prev IS NOT NULL AND date_diff('day', prev, date) > 1),
+longest AS (
+  SELECT station, year, max(gap) AS longest_gap, arg_min(start, (-gap, start)) AS longest_gap_start
+  FROM gaps GROUP BY station, year),
+counts AS (SELECT station, year, count(*) AS n_days FROM days GROUP BY station, year)
+SELECT c.station, c.year, c.n_days,
+  CAST(date_diff('day', make_date(c.year, 1, 1), make_date(c.year + 1, 1, 1)) - c.n_days AS BIGINT) AS missing_days,
+  CAST(coalesce(l.longest_gap, 0) AS INTEGER) AS longest_gap, l.longest_gap_start
+FROM counts c LEFT JOIN longest l USING (station, year)"""
+
 _MERGED_CTES = f"""
 WITH parsed AS ({_parsed('obs_reports')} UNION ALL {_parsed('obs_updates')}),
 checked AS ({_checked('parsed')}),
@@ -473,6 +498,7 @@ QUERIES = {
     "station_features": STATION_FEATURES_SQL,
     "seed_centers": SEED_CENTERS_SQL,
     "assign_to_seeds": ASSIGN_TO_SEEDS_SQL,
+    "station_data_gaps": STATION_DATA_GAPS_SQL,
 }
 
 

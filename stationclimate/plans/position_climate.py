@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationclimate.operators import charts, climate
+from stationclimate.operators import audit, charts, climate
 from stationclimate.plans import common
 
 
@@ -75,3 +75,8 @@ def enrich_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation count, days with data, first and last time per station and year."""
     return climate.station_year_coverage(common.obs_by_time(spark, data_dir))
+
+
+def station_data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with and without data, and the longest gap, per station and year."""
+    return audit.station_data_gaps(common.obs_by_time(spark, data_dir))

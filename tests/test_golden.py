@@ -96,3 +96,16 @@ def test_rounding_rules(spark):
     assert [r.w for r in rows] == [8, 1, 2]
     # 350 / 0 has no mean; 1/2 = 0.005 ties to 0.0; 3/5 = 0.006 rounds to 0.01.
     assert [r.m for r in rows] == [None, 0.0, 0.01]
+
+
+def test_station_data_gaps(spark):
+    from stationclimate.operators import audit
+    # Made-up observation days: two in 2011 and every day of 2012.
+    days = [dt.datetime(2011, 1, 1, 10, 20), dt.datetime(2011, 1, 5, 10, 20)]
+    days += [dt.datetime(2012, 1, 1, 0, 20) + dt.timedelta(days=i) for i in range(366)]
+    obs = spark.createDataFrame([("AAAA", t) for t in days], "station string, time timestamp_ntz")
+    obs = obs.withColumn("year", F.year("time")).withColumn("date", F.to_date("time"))
+    got = {r.year: (r.n_days, r.missing_days, r.longest_gap, r.longest_gap_start)
+           for r in audit.station_data_gaps(obs).collect()}
+    assert got[2011] == (2, 363, 360, dt.date(2011, 1, 6))
+    assert got[2012] == (366, 0, 0, None)
