@@ -109,8 +109,10 @@ def monthly_box_stats(obs: DataFrame, by: Sequence[str] = POSITION) -> DataFrame
     ``n_outliers`` counts values beyond them.
 
     Values are first counted per distinct ``tmp`` (a partial aggregate that
-    shrinks a large group to its distinct readings), so the window that
-    accumulates ranks sorts distinct values, not raw rows.
+    shrinks a large group to its distinct readings). Running counts, the
+    quartiles and the fences are then window values over the same
+    partitioning by group, and the final aggregate reuses it: two shuffles
+    in all, and no group ever holds more than its distinct readings.
     """
     g = [*by, "month"]
     counts = obs.groupBy(*g, "tmp").agg(F.count(F.lit(1)).alias("cnt"))
@@ -119,41 +121,27 @@ def monthly_box_stats(obs: DataFrame, by: Sequence[str] = POSITION) -> DataFrame
     ranked = (counts.withColumn("cum", F.sum("cnt").over(w_run))
               .withColumn("n", F.sum("cnt").over(w_all)))
 
-    def at(p: float, upper: bool) -> F.Column:
-        pos = F.floor(F.lit(p) * (F.col("n") - 1))
-        if upper:
-            pos = F.ceil(F.lit(p) * (F.col("n") - 1))
+    def value_at(pos: F.Column) -> F.Column:
         # The value at zero-based position ``pos`` is the first with cum > pos.
-        return F.min(F.when(F.col("cum") > pos, F.col("tmp")))
+        return F.min(F.when(F.col("cum") > pos, F.col("tmp"))).over(w_all)
 
-    def frac(p: float) -> F.Column:
+    def quantile(p: float) -> F.Column:
         x = F.lit(p) * (F.col("n") - 1)
-        return x - F.floor(x)
+        lo, hi = value_at(F.floor(x)), value_at(F.ceil(x))
+        return lo + (x - F.floor(x)) * (hi - lo)
 
-    quart = ranked.groupBy(*g).agg(
-        F.first("n").alias("n"),
-        at(0.25, False).alias("q1_lo"), at(0.25, True).alias("q1_hi"),
-        at(0.5, False).alias("q2_lo"), at(0.5, True).alias("q2_hi"),
-        at(0.75, False).alias("q3_lo"), at(0.75, True).alias("q3_hi"))
-
-    def lerp(lo: str, hi: str, p: float) -> F.Column:
-        return F.col(lo) + frac(p) * (F.col(hi) - F.col(lo))
-
-    quart = quart.select(*g, "n", lerp("q1_lo", "q1_hi", 0.25).alias("q1"),
-                         lerp("q2_lo", "q2_hi", 0.5).alias("median"),
-                         lerp("q3_lo", "q3_hi", 0.75).alias("q3"))
+    boxed = (ranked.withColumn("q1", quantile(0.25))
+             .withColumn("median", quantile(0.5))
+             .withColumn("q3", quantile(0.75)))
     iqr = F.col("q3") - F.col("q1")
-    quart = (quart.withColumn("fence_lo", F.col("q1") - F.lit(1.5) * iqr)
-             .withColumn("fence_hi", F.col("q3") + F.lit(1.5) * iqr))
-    inside = (F.col("tmp") >= F.col("fence_lo")) & (F.col("tmp") <= F.col("fence_hi"))
-    whisk = (counts.join(quart.select(*g, "fence_lo", "fence_hi"), g)
-             .groupBy(*g).agg(
-                 F.min(F.when(inside, F.col("tmp"))).alias("whisker_lo"),
-                 F.max(F.when(inside, F.col("tmp"))).alias("whisker_hi"),
-                 F.sum(F.when(~inside, F.col("cnt")).otherwise(F.lit(0))).alias("n_outliers")))
-    return (quart.join(whisk, g)
-            .select(*g, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3",
-                    "whisker_lo", "whisker_hi", F.col("n_outliers").cast("bigint").alias("n_outliers")))
+    inside = ((F.col("tmp") >= F.col("q1") - F.lit(1.5) * iqr)
+              & (F.col("tmp") <= F.col("q3") + F.lit(1.5) * iqr))
+    return boxed.groupBy(*g).agg(
+        F.first("n").cast("bigint").alias("n"), F.first("q1").alias("q1"),
+        F.first("median").alias("median"), F.first("q3").alias("q3"),
+        F.min(F.when(inside, F.col("tmp"))).alias("whisker_lo"),
+        F.max(F.when(inside, F.col("tmp"))).alias("whisker_hi"),
+        F.sum(F.when(~inside, F.col("cnt")).otherwise(F.lit(0))).cast("bigint").alias("n_outliers"))
 
 
 def approx_monthly_box_stats(obs: DataFrame, by: Sequence[str] = POSITION,
