@@ -12,11 +12,19 @@ def duplicate_key_audit(valid: DataFrame) -> DataFrame:
     """Keys held by two or more kept lines, the winning ``seq`` and whether the copies differ.
 
     Copies differ when a measure differs as a number or a text field differs
-    as text (two missing values are equal). Computed in one aggregation:
-    a key conflicts exactly when some field has more than one distinct value,
-    counting a missing text as a value of its own.
+    as text (two missing values are equal): a key conflicts exactly when some
+    field has more than one distinct value, a missing text counting as a
+    value of its own.
+
+    Repeated keys are found first with a hash aggregate over fixed-width
+    columns; only the lines of those keys, a small share of all lines, are
+    then aggregated over their text fields, so long report texts are never
+    sorted for keys that occur once.
     """
-    aggs = [F.count(F.lit(1)).alias("n_lines"), F.max("seq").alias("winner_seq")]
+    repeated = (valid.groupBy(*KEY_BY_TIME)
+                .agg(F.count(F.lit(1)).alias("n_lines"), F.max("seq").alias("winner_seq"))
+                .filter(F.col("n_lines") >= 2))
+    copies = valid.join(repeated.select(*KEY_BY_TIME), KEY_BY_TIME, "left_semi")
     spread = []
     for m in MEASURE_COLUMNS:
         spread.append(F.max(m) != F.min(m))
@@ -25,10 +33,10 @@ def duplicate_key_audit(valid: DataFrame) -> DataFrame:
         v = F.coalesce(F.concat(F.lit("v"), F.col(t)), F.lit("n"))
         spread.append(F.max(v) != F.min(v))
     conflict = spread[0]
-    for s in spread[1:]:
-        conflict = conflict | s
-    return (valid.groupBy(*KEY_BY_TIME).agg(*aggs, conflict.alias("conflicting"))
-            .filter(F.col("n_lines") >= 2)
+    for c in spread[1:]:
+        conflict = conflict | c
+    differs = copies.groupBy(*KEY_BY_TIME).agg(conflict.alias("conflicting"))
+    return (repeated.join(differs, KEY_BY_TIME)
             .select(*KEY_BY_TIME, "n_lines", "winner_seq", "conflicting"))
 
 

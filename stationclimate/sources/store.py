@@ -74,9 +74,12 @@ def upsert_partitions(spark: SparkSession, path: str, new_rows: DataFrame,
     """Upsert ``new_rows`` into the table at ``path``; the largest ``order`` wins each key.
 
     Only the partitions that receive rows are read, merged and rewritten, by
-    dynamic partition overwrite. The merge is order independent, so applying
-    the same rows twice, or replaying a batch after a restart, changes nothing.
-    The stored table keeps the ``order`` column so later upserts can compare.
+    dynamic partition overwrite: new files are staged and replace the touched
+    partitions at job commit, after every read of the old files has finished,
+    so a retried task still finds its input. The merge is order independent,
+    so applying the same rows twice, or replaying a batch after a restart,
+    changes nothing. The stored table keeps the ``order`` column so later
+    upserts can compare.
     """
     ensure_checkpoint_dir(spark)
     columns = list(columns or new_rows.columns)
@@ -89,8 +92,6 @@ def upsert_partitions(spark: SparkSession, path: str, new_rows: DataFrame,
         merged = latest_per_key(old.unionByName(new_rows), key, order)
     else:
         merged = latest_per_key(new_rows, key, order)
-    # Cut the lineage to the table being rewritten before overwriting it.
-    merged = merged.checkpoint(eager=True)
     if sort_by:
         merged = merged.sortWithinPartitions(partition_col, *sort_by)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -118,7 +119,6 @@ def replace_groups(spark: SparkSession, path: str, fresh: DataFrame, group: Sequ
         merged = kept.unionByName(fresh)
     else:
         merged = fresh
-    merged = merged.checkpoint(eager=True)
     if sort_by:
         merged = merged.sortWithinPartitions(partition_col, *sort_by)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
