@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationclimate.functions.parsing import (
-    is_missing,
     parse_number,
     parse_time_parts,
     text_or_null,

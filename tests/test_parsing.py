@@ -5,7 +5,6 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from stationclimate.functions.parsing import NUMBER_PATTERN, TIME_PATTERN, parse_number, parse_time
 
