@@ -42,8 +42,13 @@ def spread(df: DataFrame) -> DataFrame:
     same input reuse it. Large inputs split into many row groups and pass
     through unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) read as they are.
+        return df
+    if partitions < target:
         return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
     return df
 
