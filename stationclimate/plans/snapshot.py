@@ -19,10 +19,17 @@ SNAPSHOT_COLUMNS = ["request_id", "time", "station", "lon", "lat", "temperature"
 
 
 def snapshot(obs: DataFrame, requests: DataFrame) -> DataFrame:
-    """Rows of ``obs`` at exactly each readable requested minute, renamed for display."""
+    """Rows of ``obs`` at exactly each readable requested minute, renamed for display.
+
+    The requested years (a handful of calendar values) are read first and
+    applied as a literal filter, so a stored table partitioned by year is
+    only read in those partitions.
+    """
     wanted = (requests.select("request_id", parse_time("instant").alias("time"))
               .filter(F.col("time").isNotNull())
               .withColumn("year", F.year("time")).withColumn("date", F.to_date("time")))
+    years = [r[0] for r in wanted.select("year").distinct().collect()]
+    obs = obs.filter(F.col("year").isin(years))
     return (obs.join(wanted, ["year", "date", "time"])
             .select("request_id", "time", "station", "lon", "lat",
                     F.col("tmp").alias("temperature"), F.col("relh").alias("relative_humidity"),
