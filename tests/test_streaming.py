@@ -38,3 +38,17 @@ def test_stream_aggregates_in_batches(spark, data_root, scratch_dir):
     rose = loaders.wind_rose_stream(spark, landing, f"{scratch_dir}/rose")
     want = position_climate.wind_rose(spark, data_dir)
     assert diff_rows([tuple(r) for r in rose.collect()], [tuple(r) for r in want.collect()]) == []
+
+
+def test_snapshot_stream_in_batches(spark, data_root, scratch_dir):
+    from stationclimate.plans import snapshot
+    data_dir = f"{data_root}/odd"
+    landing = f"{scratch_dir}/landing"
+    _land_in_batches(spark, data_dir, landing, 3)
+    requests = spark.read.parquet(f"{data_dir}/snapshot_requests.parquet")
+    got = loaders.snapshot_stream(spark, landing, requests, f"{scratch_dir}/snap")
+    want = snapshot.weather_snapshot(spark, data_dir)
+    assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) == []
+    coverage = loaders.station_year_coverage_stream(spark, landing, f"{scratch_dir}/cov")
+    want = position_climate.station_year_coverage(spark, data_dir)
+    assert diff_rows([tuple(r) for r in coverage.collect()], [tuple(r) for r in want.collect()]) == []
