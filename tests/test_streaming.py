@@ -52,3 +52,26 @@ def test_snapshot_stream_in_batches(spark, data_root, scratch_dir):
     coverage = loaders.station_year_coverage_stream(spark, landing, f"{scratch_dir}/cov")
     want = position_climate.station_year_coverage(spark, data_dir)
     assert diff_rows([tuple(r) for r in coverage.collect()], [tuple(r) for r in want.collect()]) == []
+
+
+def test_quarantine_once_and_order_independent_merge(spark, data_root, scratch_dir):
+    from stationclimate.plans import load
+    data_dir = f"{data_root}/odd"
+    reports = raw.read_reports(spark, data_dir)
+    updates = raw.read_reports(spark, data_dir, "obs_updates")
+    files = f"{scratch_dir}/files"
+    updates.coalesce(1).write.mode("overwrite").parquet(f"{files}/updates")
+    reports.coalesce(1).write.mode("overwrite").parquet(f"{files}/reports")
+    # The corrections arrive first and the original lines later: seq decides, not arrival.
+    out = f"{scratch_dir}/one"
+    first = loaders.load_stream(spark, f"{files}/updates", out, "time")
+    assert first.count() > 0
+    loaders.ObservationSink(f"{out}/obs_by_time", "time")(
+        spark.read.parquet(f"{files}/reports"), 1)
+    got = load.read_obs(spark, f"{out}/obs_by_time")
+    want = load.merge_updates_by_time(spark, data_dir)
+    assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) == []
+    # The quarantine sink keeps every rejected line once, also when restarted.
+    q1 = loaders.quarantine_stream(spark, f"{files}/reports", f"{scratch_dir}/q").count()
+    q2 = loaders.quarantine_stream(spark, f"{files}/reports", f"{scratch_dir}/q").count()
+    assert q1 == q2 == clean.rejected_reports(reports).count()
