@@ -21,17 +21,29 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for the tables and stream checkpoints this package writes."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        base = _context_checkpoint_dir(spark)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/") + "/stationclimate"
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext keep their checkpoint folder server-side.
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder when nothing else set it."""
-    if spark.sparkContext.getCheckpointDir() is None:
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return
+    if context.getCheckpointDir() is None:
         base = spark.conf.get("spark.checkpoint.dir", None)
-        spark.sparkContext.setCheckpointDir(base or work_root(spark) + "/checkpoints")
+        context.setCheckpointDir(base or work_root(spark) + "/checkpoints")
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
