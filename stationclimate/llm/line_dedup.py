@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: How often these stand in two lines differs by one at most for each edit.
-_COUNTED = " ean"
+_BITS = 32
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -34,7 +33,8 @@ def _looked_up(line: Column, length: Column, edits: int) -> Column:
     """Keys of the segments that lines up to ``edits`` shorter could share with this one.
 
     With ``i`` segments before it, a shared segment has moved by at most ``i``
-    from the front and by at most ``edits - i`` from the back.
+    from the front and by at most ``edits - i`` from the back. Lines of the same
+    length that share one in the same place meet under their listed keys.
     """
     keys = []
     for shorter in range(edits + 1):
@@ -42,39 +42,44 @@ def _looked_up(line: Column, length: Column, edits: int) -> Column:
         for i in range(edits + 1):
             start, size = _segment(other, i, edits + 1)
             for shift in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1):
-                keys.append(F.xxhash64(other, F.lit(i), F.substring(line, start + shift + 1, size)))
+                if shorter or shift:
+                    keys.append(F.xxhash64(other, F.lit(i), F.substring(line, start + shift + 1, size)))
     return F.array(*keys)
 
 
-def _letter_counts(line: Column) -> Column:
-    """How often each of ``_COUNTED`` stands in a line, 16 bits each."""
-    packed = F.lit(0).cast("bigint")
-    for i, letter in enumerate(_COUNTED):
-        n = F.length(line) - F.length(F.replace(line, F.lit(letter)))
-        packed = packed.bitwiseOR(F.shiftleft(F.least(n, F.lit(65535)).cast("bigint"), 16 * i))
-    return packed
+def _odd_letters(line: Column) -> Column:
+    """32 bits for the characters that stand an odd number of times in a line.
+
+    Each character counts for the bit of its code modulo 32, which tells Latin
+    letters apart. An edit changes two bits at most.
+    """
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("bigint"), lambda bits, c: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(c) % _BITS)))
 
 
 def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """For each different line that has an earlier one within ``edits``: the earliest such place."""
     length = F.length("line")
-    # Both sides and the texts below come from one shuffle of the different lines.
-    known = lines.where(F.col("place.doc_id").isNotNull()).withColumn("counts", _letter_counts(F.col("line")))
+    # This asks for every column, so that both sides and the texts below use one shuffle of the lines.
+    known = lines.where(F.col("place.doc_id").isNotNull() & F.col("odd_letters").isNotNull())
 
     def side(name: str, segments: Column) -> DataFrame:
-        return known.select(F.col("key").alias(f"{name}_key"), F.col("check").alias(f"{name}_check"),
-                            F.col("counts").alias(f"{name}_counts"), F.explode(segments).alias("segment"))
-
-    alike = (F.col("x_key") != F.col("y_key")) | (F.col("x_check") != F.col("y_check"))
-    for i in range(len(_COUNTED)):
-        x, y = (F.shiftright(c, 16 * i).bitwiseAND(65535) for c in ("x_counts", "y_counts"))
-        alike &= F.abs(x - y) <= edits
-    x, y = (F.struct(F.col(f"{n}_key").alias("key"), F.col(f"{n}_check").alias("check")) for n in "xy")
-    pairs = (side("x", _listed(F.col("line"), length, edits))
-             .join(side("y", _looked_up(F.col("line"), length, edits)), "segment").where(alike)
+        # Check and letters share one value, to keep these many rows short.
+        trait = F.shiftleft(F.col("check").cast("bigint"), _BITS).bitwiseOR(F.col("odd_letters"))
+        return known.select(F.col("key").alias(f"{name}_key"), trait.alias(f"{name}_trait"),
+                            F.explode(segments).alias("segment"))
+
+    x, y = (F.struct(F.col(f"{n}_key").alias("key"), F.col(f"{n}_trait").alias("trait")) for n in "xy")
+    changed = F.col("x_trait").bitwiseXOR(F.col("y_trait")).bitwiseAND((1 << _BITS) - 1)
+    listed = _listed(F.col("line"), length, edits)
+    alike = (x != y) & (F.bit_count(changed) <= 2 * edits)
+    same_place = side("x", listed).join(side("y", listed), "segment").where(alike & (x < y))
+    moved = side("x", listed).join(side("y", _looked_up(F.col("line"), length, edits)), "segment").where(alike)
+    pairs = (same_place.unionByName(moved)
              .select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
-             .select(F.col("a.key").alias("a_key"), F.col("a.check").alias("a_check"),
-                     F.col("b.key").alias("b_key"), F.col("b.check").alias("b_check")))
+             .select(*[c for n in "ab" for c in (
+                 F.col(f"{n}.key").alias(f"{n}_key"),
+                 F.shiftright(f"{n}.trait", _BITS).cast("int").alias(f"{n}_check"))]))
     found = pairs
     for name in "ab":
         found = found.join(
@@ -104,7 +109,8 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> Data
              .withColumn("line", F.btrim("line", F.lit(" \t\r"))).where(F.length("line") >= min_chars)
              .withColumn("key", F.xxhash64("line")).withColumn("check", F.hash("line"))
              .withColumn("place", F.struct("doc_id", "line_no")))
-    different = lines.groupBy("key", "check").agg(F.min("place").alias("place"), F.first("line").alias("line"))
+    different = lines.groupBy("key", "check").agg(F.min("place").alias("place"), F.first("line").alias("line"),
+                                                 F.first(_odd_letters(F.col("line"))).alias("odd_letters"))
     near = _near_lines(different, edits)
     copies = (lines.groupBy("key", "check").agg(F.min("place").alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))

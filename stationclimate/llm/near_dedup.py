@@ -22,9 +22,17 @@ from stationclimate.llm.storage import keep
 
 #: Twenty bands of four values miss a pair of similarity 0.8 once in 37,000 times.
 BANDS, BAND_SIZE = 20, 4
+#: Of each signature value, four bits go along to tell apart what shares a band by
+#: chance. At similarity 0.8, 15 of 80 differ; more than 30 do once in 40,000 times.
+MAX_DIFFERENT = 30
+#: Draws of a document to compare with its bands before pairs are taken one by one.
+MAX_DRAWS = 6
 _PLACES = BANDS * BAND_SIZE
 
 
+_BRIEF = [f"brief_{i}" for i in range(_PLACES // 16)]
+
+
 def _uniform(x: np.ndarray) -> np.ndarray:
     return ((x >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
 
@@ -98,6 +106,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             band = np.full((len(part), BANDS), np.arange(BANDS), np.uint64)
             for i in range(BAND_SIZE):
                 band = ta.mix(band + values[:, :, i])
+            nibbles = ta.mix(values.reshape(len(part), -1, 16)) & np.uint64(15)
+            brief = np.bitwise_or.reduce(nibbles << np.arange(0, 64, 4, dtype=np.uint64), 2)
             steps = np.arange(len(shingle), dtype=np.uint64)
             within = steps - np.repeat(bounds[:-1], np.diff(bounds)).astype(np.uint64)
             sums = [np.r_[np.uint64(0), np.cumsum(ta.mix(shingle + within * np.uint64(k)))]
@@ -108,7 +118,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                 pa.array(np.diff(bounds)),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * BANDS),
                                          pa.array(band.view(np.int64).ravel())),
-            ], names=["doc_id", "text_a", "text_b", "n", "bands"])
+                *[pa.array(column.view(np.int64)) for column in np.ascontiguousarray(brief.T)],
+            ], names=["doc_id", "text_a", "text_b", "n", "bands", *_BRIEF])
 
 
 def _multisets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -153,6 +164,31 @@ def _similar(pairs: DataFrame, docs: DataFrame, size: int, least: float) -> Data
     return keep(both.mapInArrow(lambda b: _verify(b, least), "high bigint, low bigint"))
 
 
+def _linked(links: DataFrame | None, pairs: DataFrame, docs: DataFrame, size: int, least: float):
+    """All links so far with those among new pairs, and the class of each linked document."""
+    ordered = pairs.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
+    found = _similar(ordered.distinct(), docs, size, least)
+    links = found if links is None else links.unionByName(found)
+    return links, keep(components(links))
+
+
+def _may_match(prefix: str) -> F.Column:
+    """Whether few enough values of two signatures differ for the documents to be similar."""
+    different = F.lit(0)
+    for column in _BRIEF:
+        bits = F.col(column).bitwiseXOR(F.col(prefix + column))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        different += F.bit_count(bits.bitwiseAND(0x1111111111111111))
+    return different <= MAX_DIFFERENT
+
+
+def _still_mixed(placed: DataFrame) -> DataFrame:
+    """Members of the bands in which documents of several classes meet."""
+    mixed = placed.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
+    return placed.join(mixed.select("band"), "band", "left_semi")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """Group documents by near-equal text: ``doc_id`` and ``class_id``.
 
@@ -161,39 +197,45 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     document id in it. Documents without any word, so null and empty ones too,
     are alone in their class.
 
-    Documents with equal words go on as one. In each band, every document is
-    first compared with the one of the smallest id there. This settles large
-    groups with one comparison a document; whatever shares a band but is still
-    in another class is then compared pair by pair.
+    Documents with equal words go on as one. In each band a document drawn at
+    random is compared with all others there, so a large group takes one
+    comparison a document and band instead of one a pair. This is repeated with
+    other draws while bands with several classes are large; then whatever
+    shares a band and is still in another class is compared pair by pair.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower("text").alias("text"))
     sketches = keep(rows.mapInArrow(
         lambda b: _sketch(b, shingle_words),
-        "doc_id bigint, text_a bigint, text_b bigint, n bigint, bands array<bigint>"))
+        "doc_id bigint, text_a bigint, text_b bigint, n bigint, bands array<bigint>, "
+        + ", ".join(f"{c} bigint" for c in _BRIEF)))
     worded = sketches.where("n > 0")
     texts = keep(worded.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("first_id"),
-                                                       F.first("bands").alias("bands")))
-    members = texts.select(F.col("first_id").alias("node"), F.explode("bands").alias("band"))
-    crowded = (members.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("low"))
-               .where("n > 1").drop("n"))
+                                                       *[F.first(c).alias(c) for c in ("bands", *_BRIEF)]))
+    members = texts.select(F.col("first_id").alias("node"), F.explode("bands").alias("band"), *_BRIEF)
+    crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = keep(members.join(crowded, "band"))
-    to_first = (members.where("node > low").select(F.col("node").alias("high"), "low").distinct())
-    links = _similar(to_first, rows, shingle_words, similarity)
-    roots = keep(components(links))
-    placed = keep(members.join(roots, "node", "left").select("band", "node", "low",
-                                                       F.coalesce("root", "node").alias("root")))
-    mixed = (placed.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-             .where("least < most"))
-    mixed = placed.join(mixed.select("band", F.col("least").alias("main")), "band", "left_outer").where(
-        "main is not null")
-    # One side leaves out the class of the band's smallest root, so a large class meets few others.
-    minor = mixed.where("root > main").select("band", F.col("node").alias("x"), F.col("root").alias("x_root"),
-                                              F.col("low").alias("x_low"))
-    pairs = (mixed.join(minor, "band").where("root < x_root and x != low and node != low")
-             .select(F.greatest("x", "node").alias("high"), F.least("x", "node").alias("low")).distinct())
-    more = _similar(pairs, rows, shingle_words, similarity)
-    if not more.isEmpty():
-        roots = keep(components(links.unionByName(more)))
+    n_texts, links = texts.count(), None
+    placed, left = members.withColumn("root", F.col("node")), None
+    for draw in range(MAX_DRAWS):
+        drawn = placed.groupBy("band").agg(F.min(F.struct(
+            F.xxhash64(F.lit(draw), "band", "node").alias("order"), "node", "root", *_BRIEF)).alias("drawn"))
+        pairs = placed.join(drawn, "band").where((F.col("root") != F.col("drawn.root")) & _may_match("drawn."))
+        links, roots = _linked(links, pairs.select("node", F.col("drawn.node").alias("other")),
+                               rows, shingle_words, similarity)
+        placed = keep(_still_mixed(members.join(roots, "node", "left").select(
+            "band", "node", F.coalesce("root", "node").alias("root"), *_BRIEF)))
+        before, left = left or float("inf"), placed.groupBy("band").count().agg(F.sum(F.col("count") ** 2)).first()[0] or 0
+        if left <= n_texts or left > 0.9 * before:
+            break
+    if left:
+        # One side leaves out the class of the band's smallest root, so a large class meets few others.
+        main = placed.groupBy("band").agg(F.min("root").alias("main"))
+        minor = placed.join(main, "band").where("root > main").select(
+            "band", F.col("node").alias("other"), F.col("root").alias("other_root"),
+            *[F.col(c).alias(f"other_{c}") for c in _BRIEF])
+        pairs = placed.join(minor, "band").where(
+            (F.col("root") < F.col("other_root")) & _may_match("other_")).select("node", "other")
+        links, roots = _linked(links, pairs, rows, shingle_words, similarity)
     named = (texts.select("text_a", "text_b", F.col("first_id").alias("node")).join(roots, "node", "left")
              .select("text_a", "text_b", F.coalesce("root", "node").alias("class_id")))
     return sketches.join(named, ["text_a", "text_b"], "left").select(
