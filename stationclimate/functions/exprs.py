@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -90,6 +89,3 @@ def nearest_label(point, centers) -> Column:
         F.array_position(dists, best).cast("int").alias("label"),
         best.alias("distance"),
     )
-
-
-THETA_STEP = math.pi / 4

@@ -50,17 +50,6 @@ def quarterly_means(obs: DataFrame, by: Sequence[str] = POSITION) -> DataFrame:
                       ratio_half_even("_s", "_n", 2).alias("tmp_mean"))
 
 
-def daily_rollup(obs: DataFrame, by: Sequence[str] = POSITION) -> DataFrame:
-    """Per group and day: highest and lowest ``tmp``, its exact micro-unit sum and row count.
-
-    Daily, monthly and quarterly series can all be derived from this one
-    pass over the observations.
-    """
-    return obs.groupBy(*by, "year", "month", "day").agg(
-        F.max("tmp").alias("tmp_max"), F.min("tmp").alias("tmp_min"),
-        F.sum(micro_units("tmp")).alias("tmp_s"), F.count(F.lit(1)).alias("n"))
-
-
 def daily_from_rollup(roll: DataFrame, by: Sequence[str] = POSITION) -> DataFrame:
     """Daily extremes (2 decimals) from a daily roll-up."""
     return roll.select(*by, ymd_label("year", "month", "day").alias("ymd"),

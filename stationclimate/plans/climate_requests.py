@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationclimate.functions.exprs import micro_units, quarter_of, wind_sector
-from stationclimate.operators import climate, lookup
+from stationclimate.operators import clean, climate, lookup
 from stationclimate.plans import common
 from stationclimate.sources import store
 
@@ -44,6 +44,12 @@ def _obs_at(obs: DataFrame, resolved: DataFrame) -> DataFrame:
     return obs.join(resolved.select("lat", "lon").distinct(), ["lat", "lon"], "left_semi")
 
 
+def _requested_obs(spark: SparkSession, data_dir: str, resolved: DataFrame) -> DataFrame:
+    # The position is part of the key, so other positions are left out before
+    # repeated keys are resolved.
+    return clean.obs_by_station(_obs_at(common.valid_lines(spark, data_dir), resolved))
+
+
 def resolve_station_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests naming a station, with that station's position."""
     return lookup.station_by_name(common.stations(spark, data_dir),
@@ -70,56 +76,60 @@ def station_at_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation at each resolved request's position, all years."""
     resolved = _resolved(spark, data_dir).select("request_id", "lat", "lon")
-    obs = common.obs_by_station(spark, data_dir)
+    obs = _requested_obs(spark, data_dir, resolved)
     return (obs.join(resolved, ["lat", "lon"])
             .select("request_id", "time", "station", "tmp", "relh", "drct", "sknt"))
 
 
 def _daily(obs: DataFrame, resolved: DataFrame) -> DataFrame:
-    daily = climate.daily_extremes(_obs_at(obs, resolved), by=["lat", "lon", "year"])
+    daily = climate.daily_extremes(obs, by=["lat", "lon", "year"])
     return (resolved.join(daily, ["lat", "lon", "year"])
             .select("request_id", "station", "ymd", "tmp_max", "tmp_min"))
 
 
 def _quarterly(obs: DataFrame, resolved: DataFrame) -> DataFrame:
-    q = climate.quarterly_means(_obs_at(obs, resolved))
+    q = climate.quarterly_means(obs)
     return (resolved.drop("year").join(q, ["lat", "lon"])
             .select("request_id", "station", "year", "quarter", "tmp_mean"))
 
 
 def _monthly(obs: DataFrame, resolved: DataFrame) -> DataFrame:
-    m = climate.monthly_extremes(_obs_at(obs, resolved))
+    m = climate.monthly_extremes(obs)
     return (resolved.drop("year").join(m, ["lat", "lon"])
             .select("request_id", "station", "year", "month", "tmp_max", "tmp_min"))
 
 
 def _wind(obs: DataFrame, resolved: DataFrame) -> DataFrame:
-    w = climate.wind_rose(_obs_at(obs, resolved))
+    w = climate.wind_rose(obs)
     return (resolved.drop("year").join(w, ["lat", "lon"])
             .select("request_id", "station", "quarter", "sector", "n"))
 
 
 def request_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily extremes of the requested year at each resolved position."""
-    return _daily(common.obs_by_station(spark, data_dir), _resolved(spark, data_dir)).orderBy(
+    resolved = _resolved(spark, data_dir)
+    return _daily(_requested_obs(spark, data_dir, resolved), resolved).orderBy(
         "request_id", "ymd")
 
 
 def request_quarterly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly means over all years at each resolved position."""
-    return _quarterly(common.obs_by_station(spark, data_dir), _resolved(spark, data_dir)).orderBy(
+    resolved = _resolved(spark, data_dir)
+    return _quarterly(_requested_obs(spark, data_dir, resolved), resolved).orderBy(
         "request_id", "year", "quarter")
 
 
 def request_monthly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly extremes over all years at each resolved position."""
-    return _monthly(common.obs_by_station(spark, data_dir), _resolved(spark, data_dir)).orderBy(
+    resolved = _resolved(spark, data_dir)
+    return _monthly(_requested_obs(spark, data_dir, resolved), resolved).orderBy(
         "request_id", "year", "month")
 
 
 def request_wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind-rose counts over all years at each resolved position."""
-    return _wind(common.obs_by_station(spark, data_dir), _resolved(spark, data_dir)).orderBy(
+    resolved = _resolved(spark, data_dir)
+    return _wind(_requested_obs(spark, data_dir, resolved), resolved).orderBy(
         "request_id", "quarter", "sector")
 
 
@@ -147,7 +157,7 @@ def climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     the de-duplication or the shuffle of the observations.
     """
     resolved = _resolved(spark, data_dir)
-    obs = _obs_at(common.obs_by_station(spark, data_dir), resolved)
+    obs = _requested_obs(spark, data_dir, resolved)
     cells = (obs.withColumn("sector", wind_sector("drct"))
              .groupBy("lat", "lon", "year", "month", "day", "sector")
              .agg(F.max("tmp").alias("tmp_max"), F.min("tmp").alias("tmp_min"),
@@ -181,7 +191,6 @@ def nearest_quarterly_mean(spark: SparkSession, data_dir: str, lat: float = 42.0
     point = spark.createDataFrame([(0, float(lat), float(lon))],
                                   "request_id bigint, lat double, lon double")
     chosen = lookup.nearest_station(point, common.stations(spark, data_dir))
-    obs = common.obs_by_station(spark, data_dir)
-    q = climate.quarterly_means(obs.join(chosen.select("lat", "lon"), ["lat", "lon"], "left_semi"))
+    q = climate.quarterly_means(_requested_obs(spark, data_dir, chosen))
     return (q.join(chosen.select("lat", "lon", "station"), ["lat", "lon"])
             .select("station", "year", "quarter", "tmp_mean").orderBy("year", "quarter"))

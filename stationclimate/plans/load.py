@@ -41,7 +41,14 @@ def write_obs_by_station(valid: DataFrame, path: str) -> None:
 
 def read_obs(spark: SparkSession, path: str) -> DataFrame:
     """A stored observation table in the stored column order, without ``seq``."""
-    return spark.read.parquet(path).select(*clean.OBS_COLUMNS)
+    return read_obs_lines(spark, path).select(*clean.OBS_COLUMNS)
+
+
+def read_obs_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A stored observation table with ``seq``; one without any line has no rows."""
+    nothing = spark.createDataFrame([], ", ".join(
+        f"{name} string" for name in ["seq", *raw.REPORT_FIELDS])).withColumn("seq", F.col("seq").cast("bigint"))
+    return store.read_like(spark, path, clean.obs_by_time(clean.valid_reports(nothing), keep_seq=True))
 
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -57,11 +64,12 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     write_obs_by_time(valid, f"{out_dir}/obs_by_time")
     # The place-keyed table is derived from the stored time-keyed one: every
     # place-keyed winner is also the winner of its time key.
-    by_time = spark.read.parquet(f"{out_dir}/obs_by_time")
+    by_time = read_obs_lines(spark, f"{out_dir}/obs_by_time")
     store.write_table(clean.obs_by_station(by_time, keep_seq=True), f"{out_dir}/obs_by_station",
                       ["year"], BY_STATION_SORT)
-    counts = [(name, spark.read.parquet(f"{out_dir}/{name}").count())
-              for name in ("stations", "obs_by_time", "obs_by_station")]
+    counts = [("stations", store.read_like(spark, f"{out_dir}/stations", stations).count())]
+    counts += [(name, read_obs_lines(spark, f"{out_dir}/{name}").count())
+               for name in ("obs_by_time", "obs_by_station")]
     return spark.createDataFrame(counts, "table string, n_rows bigint")
 
 
@@ -167,7 +175,7 @@ def refresh_daily_extremes(spark: SparkSession, obs_path: str, extremes_path: st
     store.upsert_partitions(spark, obs_path, winners, clean.KEY_BY_STATION, "seq", "year",
                             columns=["seq", *clean.OBS_COLUMNS], sort_by=BY_STATION_SORT)
     touched = valid.select("lat", "lon", "year", "month", "day").distinct()
-    obs = spark.read.parquet(obs_path)
+    obs = read_obs_lines(spark, obs_path)
     fresh = _daily_with_year(obs.join(touched, ["lat", "lon", "year", "month", "day"], "left_semi"))
     affected = touched.select("lat", "lon", "year", ymd_label("year", "month", "day").alias("ymd"))
     store.replace_groups(spark, extremes_path, fresh, ["lat", "lon", "ymd"], affected, "year",
@@ -184,10 +192,11 @@ def refresh_daily_extremes_after_updates(spark: SparkSession, data_dir: str) ->
     base = store.job_dir(spark, "refresh_daily", data_dir)
     obs_path, ext_path = f"{base}/obs_by_station", f"{base}/daily_extremes"
     write_obs_by_station(common.valid_lines(spark, data_dir), obs_path)
-    store.write_table(_daily_with_year(spark.read.parquet(obs_path)), ext_path, ["year"],
+    store.write_table(_daily_with_year(read_obs_lines(spark, obs_path)), ext_path, ["year"],
                       ["lat", "lon", "ymd"])
     refresh_daily_extremes(spark, obs_path, ext_path, common.reports(spark, data_dir, "obs_updates"))
-    return spark.read.parquet(ext_path).select("lat", "lon", "ymd", "tmp_max", "tmp_min")
+    shape = _daily_with_year(read_obs_lines(spark, obs_path))
+    return store.read_like(spark, ext_path, shape).select("lat", "lon", "ymd", "tmp_max", "tmp_min")
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationclimate.functions.parsing import parse_time
-from stationclimate.operators import charts
+from stationclimate.operators import charts, clean
 from stationclimate.plans import common
 
 SNAPSHOT_COLUMNS = ["request_id", "time", "station", "lon", "lat", "temperature",
@@ -38,9 +38,15 @@ def snapshot(obs: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def weather_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every time-keyed observation at each requested instant."""
-    return snapshot(common.obs_by_time(spark, data_dir),
-                    common.table(spark, data_dir, "snapshot_requests"))
+    """Every time-keyed observation at each requested instant.
+
+    Time is part of the key, so lines of other times are left out before
+    repeated keys are resolved.
+    """
+    requests = common.table(spark, data_dir, "snapshot_requests")
+    times = requests.select(parse_time("instant").alias("time")).distinct()
+    lines = common.valid_lines(spark, data_dir).join(times, "time", "left_semi")
+    return snapshot(clean.obs_by_time(lines), requests)
 
 
 def snapshot_markers(spark: SparkSession, data_dir: str) -> DataFrame:

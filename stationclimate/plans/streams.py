@@ -15,7 +15,8 @@ from stationclimate.plans import common
 from stationclimate.sources import store
 from stationclimate.streaming import loaders
 
-REPORTS = "obs_reports.parquet"
+# A pattern, since a stream opens a plain path only if it is a folder.
+REPORTS = "obs_reports.parque[t]"
 REPORTS_THEN_UPDATES = "obs_{reports,updates}.parquet"
 
 

@@ -14,7 +14,7 @@ from stationclimate.sources.store import (
     job_dir,
     ensure_checkpoint_dir,
     write_table,
-    read_stored,
+    read_like,
     upsert_partitions,
     replace_groups,
 )
@@ -31,7 +31,7 @@ __all__ = [
     "job_dir",
     "ensure_checkpoint_dir",
     "write_table",
-    "read_stored",
+    "read_like",
     "upsert_partitions",
     "replace_groups",
 ]

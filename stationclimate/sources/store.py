@@ -48,13 +48,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder of one job over one input folder; the same inputs give the same folder."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    full = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(full.encode()).hexdigest()[:12]
     return f"{work_root(spark)}/{job}/{tag}"
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 sort_by: Sequence[str] = ()) -> None:
-    """Overwrite the table at ``path``, optionally partitioned and sorted within files."""
+    """Overwrite the table at ``path``, optionally partitioned and sorted.
+
+    The files of a partitioned table hold separate ranges of the sort columns,
+    so a lookup by them opens few files.
+    """
+    if sort_by and partition_by:
+        df = df.repartitionByRange(*partition_by, *sort_by)
     if sort_by:
         df = df.sortWithinPartitions(*partition_by, *sort_by)
     w = df.write.mode("overwrite")
@@ -63,8 +70,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     w.parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_like(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """The stored table with the columns of ``rows``; a folder without files is an empty table."""
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -100,7 +108,7 @@ def upsert_partitions(spark: SparkSession, path: str, new_rows: DataFrame,
         years = _partition_values(new_rows, partition_col)
         if not years:
             return
-        old = spark.read.parquet(path).filter(F.col(partition_col).isin(years)).select(*columns)
+        old = read_like(spark, path, new_rows).filter(F.col(partition_col).isin(years)).select(*columns)
         merged = latest_per_key(old.unionByName(new_rows), key, order)
     else:
         merged = latest_per_key(new_rows, key, order)
@@ -126,7 +134,7 @@ def replace_groups(spark: SparkSession, path: str, fresh: DataFrame, group: Sequ
         years = _partition_values(affected, partition_col)
         if not years:
             return
-        old = spark.read.parquet(path).filter(F.col(partition_col).isin(years)).select(*columns)
+        old = read_like(spark, path, fresh).filter(F.col(partition_col).isin(years)).select(*columns)
         kept = old.join(affected.select(*group).distinct(), list(group), "left_anti")
         merged = kept.unionByName(fresh)
     else:

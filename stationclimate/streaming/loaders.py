@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stationclimate.functions.exprs import quarter_of, wind_sector, ymd_label
 from stationclimate.operators import clean, climate
-from stationclimate.plans.load import BY_STATION_SORT, BY_TIME_SORT
+from stationclimate.plans.load import BY_STATION_SORT, BY_TIME_SORT, read_obs, read_obs_lines
 from stationclimate.plans.snapshot import snapshot
 from stationclimate.sources import raw, store
 
@@ -35,11 +35,13 @@ RAW_SCHEMA = "seq bigint, " + ", ".join(f"{f} string" for f in raw.REPORT_FIELDS
 
 def report_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                   files_per_batch: int = 1) -> DataFrame:
-    """A stream of report lines from Parquet files landing in ``source_dir``."""
+    """A stream of report lines from the Parquet tables in ``source_dir`` that match a pattern.
+
+    A table may be one file or a folder of part files.
+    """
     stream = (spark.readStream.schema(RAW_SCHEMA)
-              .option("pathGlobFilter", file_glob)
               .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
+              .parquet(f"{source_dir.rstrip('/')}/{file_glob}"))
     return stream.select("seq", *raw.REPORT_FIELDS)
 
 
@@ -96,7 +98,7 @@ def load_stream(spark: SparkSession, source_dir: str, out_dir: str, keyed: str =
     sink = ObservationSink(table, keyed, f"{out_dir}/quarantine" if quarantine else None)
     run_until_caught_up(report_stream(spark, source_dir, file_glob, files_per_batch), sink,
                         f"{out_dir}/checkpoint")
-    return spark.read.parquet(table).select(*clean.OBS_COLUMNS)
+    return read_obs(spark, table)
 
 
 def quarantine_stream(spark: SparkSession, source_dir: str, out_dir: str,
@@ -124,7 +126,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path`` in ``schema`` column order, or no rows when nothing was written."""
     names = [c.strip().split(" ")[0] for c in schema.split(",")]
     if store.table_exists(spark, path):
-        return spark.read.parquet(path).select(*names)
+        return spark.read.schema(schema).parquet(path).select(*names)
     return spark.createDataFrame([], schema)
 
 
@@ -139,7 +141,7 @@ def _maintained(spark: SparkSession, source_dir: str, out_dir: str, keyed: str,
     table = f"{out_dir}/obs_by_{keyed}"
 
     def after(winners: DataFrame) -> None:
-        refresh(winners, spark.read.parquet(table))
+        refresh(winners, read_obs_lines(spark, table))
 
     sink = ObservationSink(table, keyed, None, after)
     run_until_caught_up(report_stream(spark, source_dir, file_glob, files_per_batch), sink,

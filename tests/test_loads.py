@@ -1,8 +1,8 @@
 """Stored-table loads: reruns, repeated deliveries and upserts leave the right tables."""
 
 from compare import diff_rows
-from stationclimate.operators import clean
-from stationclimate.plans import common, load
+from stationclimate.operators import clean, features
+from stationclimate.plans import common, load, streams
 from stationclimate.sources import raw
 
 
@@ -64,3 +64,40 @@ def test_merge_rewrites_only_touched_years(spark, data_root, scratch_dir):
     for part, files in before.items():
         if part != f"year={one_year}":
             assert after[part] == files
+
+
+def _store_reports(spark, folder, rows):
+    fields = ", ".join(f"{f} string" for f in raw.REPORT_FIELDS)
+    spark.createDataFrame(rows, f"seq bigint, {fields}").write.mode("overwrite").parquet(
+        f"{folder}/obs_reports.parquet")
+
+
+def _line(seq, tmpf="50", valid="2012-03-04 10:20"):
+    # Made up for the test: one complete report.
+    values = dict.fromkeys(raw.REPORT_FIELDS, "1") | {"station": "AAAA", "valid": valid, "tmpf": tmpf}
+    return (seq, *[values[f] for f in raw.REPORT_FIELDS])
+
+
+def test_a_new_delivery_is_read_in_the_same_session(spark, scratch_dir):
+    for lines in (1, 3):
+        _store_reports(spark, scratch_dir, [_line(i, valid=f"2012-03-04 10:{i + 10}") for i in range(lines)])
+        assert common.valid_lines(spark, scratch_dir).count() == lines
+
+
+def test_a_delivery_without_valid_lines_gives_empty_tables(spark, scratch_dir):
+    _store_reports(spark, scratch_dir, [_line(1, valid="never")])
+    assert load.load_obs_by_time(spark, scratch_dir).count() == 0
+    assert load.load_obs_by_station(spark, scratch_dir).count() == 0
+    assert streams.stream_obs_by_time(spark, scratch_dir).count() == 0
+
+
+def test_a_stream_reads_a_folder_of_part_files(spark, scratch_dir):
+    _store_reports(spark, scratch_dir, [_line(i, valid=f"2012-03-04 10:{i + 10}") for i in range(5)])
+    assert streams.stream_obs_by_time(spark, scratch_dir).count() == 5
+
+
+def test_an_absurd_reading_does_not_stop_the_statistics(spark, scratch_dir):
+    _store_reports(spark, scratch_dir, [_line(1), _line(2, "9999", "2012-03-04 10:50")])
+    spark.sparkContext.setCheckpointDir(f"{scratch_dir}/checkpoints")
+    daily = features.rollups(common.obs_by_time(spark, scratch_dir)).where("level = 'D'").first()
+    assert daily.tmp_q == (50 * 10**6) ** 2 + (9999 * 10**6) ** 2
