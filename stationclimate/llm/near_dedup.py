@@ -123,45 +123,35 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 
 def _multisets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Shingles of each text as a set, in which every further copy of one has a value of its own."""
     for batch in batches:
         for part in ta.slices(batch):
             shingle, bounds = shingles(part, size)
             order = np.lexsort((shingle, ta.owners(bounds)))
+            texts, values = ta.owners(bounds)[order], shingle[order]
+            new = np.r_[True, (values[1:] != values[:-1]) | (texts[1:] != texts[:-1])][: len(values)]
+            at = np.arange(len(values))
+            copy = at - np.maximum.accumulate(np.where(new, at, 0))
+            values = np.where(copy > 0, ta.mix(values + copy.astype(np.uint64)), values)
             yield pa.RecordBatch.from_arrays([
                 part.rows.column("doc_id"),
-                pa.BinaryArray.from_buffers(pa.binary(), len(part), [
-                    None, pa.py_buffer((bounds * 8).astype(np.int32)), pa.py_buffer(shingle[order])]),
+                pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64))),
             ], names=["doc_id", "shingles"])
 
 
-def _overlap(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two sorted multisets."""
-    def numbered(x: np.ndarray) -> np.ndarray:
-        heads = np.flatnonzero(np.r_[True, x[1:] != x[:-1]])
-        repeat = np.arange(len(x)) - np.repeat(heads, np.diff(np.r_[heads, len(x)]))
-        return np.where(repeat > 0, ta.mix(x + repeat.astype(np.uint64)), x)
-
-    common = len(np.intersect1d(numbered(a), numbered(b), assume_unique=True))
-    return common / (len(a) + len(b) - common)
-
-
-def _verify(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sides = [[np.frombuffer(x, np.uint64) for x in batch.column(c).to_pylist()] for c in ("a", "b")]
-        similar = [min(len(a), len(b)) >= least * max(len(a), len(b)) and _overlap(a, b) >= least
-                   for a, b in zip(*sides)]
-        yield batch.select(["high", "low"]).filter(pa.array(similar, pa.bool_()))
-
-
 def _similar(pairs: DataFrame, docs: DataFrame, size: int, least: float) -> DataFrame:
     """The pairs whose multisets of shingles overlap enough; only their texts are read again."""
     pairs = keep(pairs)
     wanted = pairs.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct()
     sets = keep(docs.join(wanted, "doc_id", "left_semi").mapInArrow(
-        lambda b: _multisets(b, size), "doc_id bigint, shingles binary"))
+        lambda b: _multisets(b, size), "doc_id bigint, shingles array<bigint>"))
     both = (pairs.join(sets.select(F.col("doc_id").alias("high"), F.col("shingles").alias("a")), "high")
             .join(sets.select(F.col("doc_id").alias("low"), F.col("shingles").alias("b")), "low"))
-    return keep(both.mapInArrow(lambda b: _verify(b, least), "high bigint, low bigint"))
+    total, shorter = F.size("a") + F.size("b"), F.least(F.size("a"), F.size("b"))
+    # The sizes alone rule out many pairs.
+    close = F.when(shorter >= least * (total - shorter), F.size(F.array_intersect("a", "b"))).otherwise(0)
+    return keep(both.withColumn("common", close).where(F.col("common") >= least * (total - F.col("common")))
+                .select("high", "low"))
 
 
 def _linked(links: DataFrame | None, pairs: DataFrame, docs: DataFrame, size: int, least: float):
