@@ -47,32 +47,32 @@ def _looked_up(line: Column, length: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
-def _odd_letters(line: Column) -> Column:
-    """32 bits for the characters that stand an odd number of times in a line.
+def _odd_words(line: Column) -> Column:
+    """32 bits for the words that stand an odd number of times in a line.
 
-    Each character counts for the bit of its code modulo 32, which tells Latin
-    letters apart. An edit changes two bits at most.
+    Each word counts for one bit, chosen by its hash. An edit changes three bits
+    at most: a space more or less turns one word into two, or two into one.
     """
-    return F.aggregate(F.split(line, ""), F.lit(0).cast("bigint"), lambda bits, c: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(c) % _BITS)))
+    return F.aggregate(F.split(line, " "), F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(word).bitwiseAND(_BITS - 1))))
 
 
 def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """For each different line that has an earlier one within ``edits``: the earliest such place."""
     length = F.length("line")
     # This asks for every column, so that both sides and the texts below use one shuffle of the lines.
-    known = lines.where(F.col("place.doc_id").isNotNull() & F.col("odd_letters").isNotNull())
+    known = lines.where(F.col("place.doc_id").isNotNull() & F.col("odd_words").isNotNull())
 
     def side(name: str, segments: Column) -> DataFrame:
-        # Check and letters share one value, to keep these many rows short.
-        trait = F.shiftleft(F.col("check").cast("bigint"), _BITS).bitwiseOR(F.col("odd_letters"))
+        # Check and words share one value, to keep these many rows short.
+        trait = F.shiftleft(F.col("check").cast("bigint"), _BITS).bitwiseOR(F.col("odd_words"))
         return known.select(F.col("key").alias(f"{name}_key"), trait.alias(f"{name}_trait"),
                             F.explode(segments).alias("segment"))
 
     x, y = (F.struct(F.col(f"{n}_key").alias("key"), F.col(f"{n}_trait").alias("trait")) for n in "xy")
     changed = F.col("x_trait").bitwiseXOR(F.col("y_trait")).bitwiseAND((1 << _BITS) - 1)
     listed = _listed(F.col("line"), length, edits)
-    alike = (x != y) & (F.bit_count(changed) <= 2 * edits)
+    alike = (x != y) & (F.bit_count(changed) <= 3 * edits)
     same_place = side("x", listed).join(side("y", listed), "segment").where(alike & (x < y))
     moved = side("x", listed).join(side("y", _looked_up(F.col("line"), length, edits)), "segment").where(alike)
     pairs = (same_place.unionByName(moved)
@@ -110,7 +110,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> Data
              .withColumn("key", F.xxhash64("line")).withColumn("check", F.hash("line"))
              .withColumn("place", F.struct("doc_id", "line_no")))
     different = lines.groupBy("key", "check").agg(F.min("place").alias("place"), F.first("line").alias("line"),
-                                                 F.first(_odd_letters(F.col("line"))).alias("odd_letters"))
+                                                 F.first(_odd_words(F.col("line"))).alias("odd_words"))
     near = _near_lines(different, edits)
     copies = (lines.groupBy("key", "check").agg(F.min("place").alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
