@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BITS = 32
+#: Bits for the words of a line; the others of 64 help to tell equal keys apart.
+_BITS = 48
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -48,25 +49,24 @@ def _looked_up(line: Column, length: Column, edits: int) -> Column:
 
 
 def _odd_words(line: Column) -> Column:
-    """32 bits for the words that stand an odd number of times in a line.
+    """48 bits for the words that stand an odd number of times in a line.
 
     Each word counts for one bit, chosen by its hash. An edit changes three bits
     at most: a space more or less turns one word into two, or two into one.
     """
     return F.aggregate(F.split(line, " "), F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(word).bitwiseAND(_BITS - 1))))
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(word), F.lit(_BITS)))))
 
 
 def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """For each different line that has an earlier one within ``edits``: the earliest such place."""
     length = F.length("line")
     # This asks for every column, so that both sides and the texts below use one shuffle of the lines.
-    known = lines.where(F.col("place.doc_id").isNotNull() & F.col("odd_words").isNotNull())
+    known = lines.where(F.col("place.doc_id").isNotNull() & F.col("odd_words").isNotNull()).withColumn(
+        "trait", F.shiftleft(F.col("check").cast("bigint"), _BITS).bitwiseOR(F.col("odd_words")))
 
     def side(name: str, segments: Column) -> DataFrame:
-        # Check and words share one value, to keep these many rows short.
-        trait = F.shiftleft(F.col("check").cast("bigint"), _BITS).bitwiseOR(F.col("odd_words"))
-        return known.select(F.col("key").alias(f"{name}_key"), trait.alias(f"{name}_trait"),
+        return known.select(F.col("key").alias(f"{name}_key"), F.col("trait").alias(f"{name}_trait"),
                             F.explode(segments).alias("segment"))
 
     x, y = (F.struct(F.col(f"{n}_key").alias("key"), F.col(f"{n}_trait").alias("trait")) for n in "xy")
@@ -77,15 +77,12 @@ def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
     moved = side("x", listed).join(side("y", _looked_up(F.col("line"), length, edits)), "segment").where(alike)
     pairs = (same_place.unionByName(moved)
              .select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
-             .select(*[c for n in "ab" for c in (
-                 F.col(f"{n}.key").alias(f"{n}_key"),
-                 F.shiftright(f"{n}.trait", _BITS).cast("int").alias(f"{n}_check"))]))
+             .select(*[F.col(f"{n}.{c}").alias(f"{n}_{c}") for n in "ab" for c in ("key", "trait")]))
     found = pairs
     for name in "ab":
         found = found.join(
-            known.select(F.col("key").alias(f"{name}_key"), F.col("check").alias(f"{name}_check"),
-                         F.col("line").alias(f"{name}_line"), F.col("place").alias(f"{name}_place")),
-            [f"{name}_key", f"{name}_check"])
+            known.select(*[F.col(c).alias(f"{name}_{c}") for c in ("key", "trait", "check", "line", "place")]),
+            [f"{name}_key", f"{name}_trait"])
     found = found.where(F.levenshtein(F.col("a_line"), F.col("b_line"), edits) >= 0)
     a_first = F.col("a_place") < F.col("b_place")
     return found.select(
