@@ -173,6 +173,21 @@ def _may_match(prefix: str) -> F.Column:
     return different <= MAX_DIFFERENT
 
 
+def _own_shingles(nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """For each of some documents, how many of its shingles no other of them has."""
+    sets = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(
+        lambda b: _multisets(b, size), "doc_id bigint, shingles array<bigint>")
+    return (sets.select("doc_id", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("node"))
+            .where("holders = 1").groupBy("node").agg(F.count("*").alias("own")))
+
+
+def _may_overlap(least: float) -> F.Column:
+    """Whether two documents could be similar if they had all in common that is not their own."""
+    common = F.least("shared", "other_shared")
+    return common >= least * (F.col("n") + F.col("other_n") - common)
+
+
 def _still_mixed(placed: DataFrame) -> DataFrame:
     """Members of the bands in which documents of several classes meet."""
     mixed = placed.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
@@ -191,7 +206,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     random is compared with all others there, so a large group takes one
     comparison a document and band instead of one a pair. This is repeated with
     other draws while bands with several classes are large; then whatever
-    shares a band and is still in another class is compared pair by pair.
+    shares a band and is still in another class is compared pair by pair. There,
+    documents with too many shingles that no other one has are left out: the
+    outer members of a large group, which are similar to none of it.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower("text").alias("text"))
     sketches = keep(rows.mapInArrow(
@@ -200,9 +217,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
         + ", ".join(f"{c} bigint" for c in _BRIEF)))
     worded = sketches.where("n > 0")
     texts = keep(worded.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("first_id"),
-                                                       *[F.first(c).alias(c) for c in ("bands", *_BRIEF)]))
-    members = texts.select(F.col("first_id").alias("node"), F.explode("bands").alias("band"), *_BRIEF)
-    crowded = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+                                                       *[F.first(c).alias(c) for c in ("n", "bands", *_BRIEF)]))
+    members = texts.select(F.col("first_id").alias("node"), F.explode("bands").alias("band"), "n", *_BRIEF)
+    crowded = members.groupBy("band").count().where("count > 1").select("band")
     members = keep(members.join(crowded, "band"))
     n_texts, links = texts.count(), None
     placed, left = members.withColumn("root", F.col("node")), None
@@ -213,18 +230,21 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
         links, roots = _linked(links, pairs.select("node", F.col("drawn.node").alias("other")),
                                rows, shingle_words, similarity)
         placed = keep(_still_mixed(members.join(roots, "node", "left").select(
-            "band", "node", F.coalesce("root", "node").alias("root"), *_BRIEF)))
+            "band", "node", F.coalesce("root", "node").alias("root"), "n", *_BRIEF)))
         before, left = left or float("inf"), placed.groupBy("band").count().agg(F.sum(F.col("count") ** 2)).first()[0] or 0
         if left <= n_texts or left > 0.9 * before:
             break
     if left:
+        own = _own_shingles(placed, rows, shingle_words)
+        placed = keep(placed.join(own, "node", "left").withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0)))
+                      .where(F.col("shared") >= similarity * F.col("n")))
         # One side leaves out the class of the band's smallest root, so a large class meets few others.
         main = placed.groupBy("band").agg(F.min("root").alias("main"))
         minor = placed.join(main, "band").where("root > main").select(
             "band", F.col("node").alias("other"), F.col("root").alias("other_root"),
-            *[F.col(c).alias(f"other_{c}") for c in _BRIEF])
+            *[F.col(c).alias(f"other_{c}") for c in ("n", "shared", *_BRIEF)])
         pairs = placed.join(minor, "band").where(
-            (F.col("root") < F.col("other_root")) & _may_match("other_")).select("node", "other")
+            (F.col("root") < F.col("other_root")) & _may_match("other_") & _may_overlap(similarity)).select("node", "other")
         links, roots = _linked(links, pairs, rows, shingle_words, similarity)
     named = (texts.select("text_a", "text_b", F.col("first_id").alias("node")).join(roots, "node", "left")
              .select("text_a", "text_b", F.coalesce("root", "node").alias("class_id")))
