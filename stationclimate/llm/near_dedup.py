@@ -27,10 +27,14 @@ BANDS, BAND_SIZE = 20, 4
 MAX_DIFFERENT = 30
 #: Draws of a document to compare with its bands before pairs are taken one by one.
 MAX_DRAWS = 6
+#: Bits for the shingles that stand an odd number of times in a document.
+ODD_BITS = 512
 _PLACES = BANDS * BAND_SIZE
 
 
 _BRIEF = [f"brief_{i}" for i in range(_PLACES // 16)]
+_ODD = [f"odd_{i}" for i in range(ODD_BITS // 64)]
+_TRAITS = [*_BRIEF, *_ODD]
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -98,6 +102,16 @@ def signatures(shingle: np.ndarray, bounds: np.ndarray, places: int = _PLACES) -
     return result
 
 
+def _odd_shingles(shingle: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of bits for each text: a shingle flips the bit of its hash.
+
+    Bits that differ between two texts never outnumber the shingles that do.
+    """
+    places = ta.owners(bounds) * ODD_BITS + (shingle % np.uint64(ODD_BITS)).astype(np.int64)
+    flips = np.bincount(places, minlength=(len(bounds) - 1) * ODD_BITS)
+    return np.packbits((flips & 1).astype(np.uint8).reshape(-1, ODD_BITS), axis=1).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in ta.slices(batch):
@@ -119,7 +133,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                 pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * BANDS),
                                          pa.array(band.view(np.int64).ravel())),
                 *[pa.array(column.view(np.int64)) for column in np.ascontiguousarray(brief.T)],
-            ], names=["doc_id", "text_a", "text_b", "n", "bands", *_BRIEF])
+                *[pa.array(column) for column in np.ascontiguousarray(_odd_shingles(shingle, bounds).T)],
+            ], names=["doc_id", "text_a", "text_b", "n", "bands", *_TRAITS])
 
 
 def _multisets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -162,30 +177,19 @@ def _linked(links: DataFrame | None, pairs: DataFrame, docs: DataFrame, size: in
     return links, keep(components(links))
 
 
-def _may_match(prefix: str) -> F.Column:
-    """Whether few enough values of two signatures differ for the documents to be similar."""
-    different = F.lit(0)
+def _may_match(prefix: str, least: float) -> F.Column:
+    """Whether few enough signature values and odd shingles of two documents differ."""
+    different, odd = F.lit(0), F.lit(0)
     for column in _BRIEF:
         bits = F.col(column).bitwiseXOR(F.col(prefix + column))
         bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
         bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
         different += F.bit_count(bits.bitwiseAND(0x1111111111111111))
-    return different <= MAX_DIFFERENT
-
-
-def _own_shingles(nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """For each of some documents, how many of its shingles no other of them has."""
-    sets = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(
-        lambda b: _multisets(b, size), "doc_id bigint, shingles array<bigint>")
-    return (sets.select("doc_id", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("node"))
-            .where("holders = 1").groupBy("node").agg(F.count("*").alias("own")))
-
-
-def _may_overlap(least: float) -> F.Column:
-    """Whether two documents could be similar if they had all in common that is not their own."""
-    common = F.least("shared", "other_shared")
-    return common >= least * (F.col("n") + F.col("other_n") - common)
+    for column in _ODD:
+        odd += F.bit_count(F.col(column).bitwiseXOR(F.col(prefix + column)))
+    # Similar documents of n shingles together differ in at most (1 - least) / (1 + least) of n.
+    most = (F.col("n") + F.col(f"{prefix}n")) * ((1 - least) / (1 + least)) + 1e-6
+    return (odd <= most) & (different <= MAX_DIFFERENT)
 
 
 def _still_mixed(placed: DataFrame) -> DataFrame:
@@ -206,45 +210,42 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     random is compared with all others there, so a large group takes one
     comparison a document and band instead of one a pair. This is repeated with
     other draws while bands with several classes are large; then whatever
-    shares a band and is still in another class is compared pair by pair. There,
-    documents with too many shingles that no other one has are left out: the
-    outer members of a large group, which are similar to none of it.
+    shares a band and is still in another class is compared pair by pair. The
+    outer members of a large group are similar to none of it, so only pairs whose
+    signatures and odd shingles allow it are verified.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower("text").alias("text"))
     sketches = keep(rows.mapInArrow(
         lambda b: _sketch(b, shingle_words),
         "doc_id bigint, text_a bigint, text_b bigint, n bigint, bands array<bigint>, "
-        + ", ".join(f"{c} bigint" for c in _BRIEF)))
+        + ", ".join(f"{c} bigint" for c in _TRAITS)))
     worded = sketches.where("n > 0")
     texts = keep(worded.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("first_id"),
-                                                       *[F.first(c).alias(c) for c in ("n", "bands", *_BRIEF)]))
-    members = texts.select(F.col("first_id").alias("node"), F.explode("bands").alias("band"), "n", *_BRIEF)
+                                                       *[F.first(c).alias(c) for c in ("n", "bands", *_TRAITS)]))
+    members = texts.select(F.col("first_id").alias("node"), F.explode("bands").alias("band"), "n", *_TRAITS)
     crowded = members.groupBy("band").count().where("count > 1").select("band")
     members = keep(members.join(crowded, "band"))
     n_texts, links = texts.count(), None
     placed, left = members.withColumn("root", F.col("node")), None
     for draw in range(MAX_DRAWS):
         drawn = placed.groupBy("band").agg(F.min(F.struct(
-            F.xxhash64(F.lit(draw), "band", "node").alias("order"), "node", "root", *_BRIEF)).alias("drawn"))
-        pairs = placed.join(drawn, "band").where((F.col("root") != F.col("drawn.root")) & _may_match("drawn."))
+            F.xxhash64(F.lit(draw), "band", "node").alias("order"), "node", "root", "n", *_TRAITS)).alias("drawn"))
+        pairs = placed.join(drawn, "band").where((F.col("root") != F.col("drawn.root")) & _may_match("drawn.", similarity))
         links, roots = _linked(links, pairs.select("node", F.col("drawn.node").alias("other")),
                                rows, shingle_words, similarity)
         placed = keep(_still_mixed(members.join(roots, "node", "left").select(
-            "band", "node", F.coalesce("root", "node").alias("root"), "n", *_BRIEF)))
+            "band", "node", F.coalesce("root", "node").alias("root"), "n", *_TRAITS)))
         before, left = left or float("inf"), placed.groupBy("band").count().agg(F.sum(F.col("count") ** 2)).first()[0] or 0
         if left <= n_texts or left > 0.9 * before:
             break
     if left:
-        own = _own_shingles(placed, rows, shingle_words)
-        placed = keep(placed.join(own, "node", "left").withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0)))
-                      .where(F.col("shared") >= similarity * F.col("n")))
         # One side leaves out the class of the band's smallest root, so a large class meets few others.
         main = placed.groupBy("band").agg(F.min("root").alias("main"))
         minor = placed.join(main, "band").where("root > main").select(
             "band", F.col("node").alias("other"), F.col("root").alias("other_root"),
-            *[F.col(c).alias(f"other_{c}") for c in ("n", "shared", *_BRIEF)])
+            *[F.col(c).alias(f"other_{c}") for c in ("n", *_TRAITS)])
         pairs = placed.join(minor, "band").where(
-            (F.col("root") < F.col("other_root")) & _may_match("other_") & _may_overlap(similarity)).select("node", "other")
+            (F.col("root") < F.col("other_root")) & _may_match("other_", similarity)).select("node", "other")
         links, roots = _linked(links, pairs, rows, shingle_words, similarity)
     named = (texts.select("text_a", "text_b", F.col("first_id").alias("node")).join(roots, "node", "left")
              .select("text_a", "text_b", F.coalesce("root", "node").alias("class_id")))
