@@ -222,9 +222,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     worded = sketches.where("n > 0")
     texts = keep(worded.groupBy("text_a", "text_b").agg(F.min("doc_id").alias("first_id"),
                                                        *[F.first(c).alias(c) for c in ("n", "bands", *_TRAITS)]))
-    members = texts.select(F.col("first_id").alias("node"), F.explode("bands").alias("band"), "n", *_TRAITS)
+    members = texts.select(F.col("first_id").alias("node"), F.explode("bands").alias("band"))
     crowded = members.groupBy("band").count().where("count > 1").select("band")
-    members = keep(members.join(crowded, "band"))
+    traits = texts.select(F.col("first_id").alias("node"), "n", *_TRAITS)
+    members = keep(members.join(crowded, "band").join(traits, "node"))
     n_texts, links = texts.count(), None
     placed, left = members.withColumn("root", F.col("node")), None
     for draw in range(MAX_DRAWS):
