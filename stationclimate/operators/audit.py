@@ -109,3 +109,50 @@ def station_data_gaps(by_time: DataFrame) -> DataFrame:
                     (year_len - F.col("n_days")).cast("bigint").alias("missing_days"),
                     F.coalesce(-F.col("_longest.neg"), F.lit(0)).cast("int").alias("longest_gap"),
                     F.col("_longest.start").alias("longest_gap_start")))
+
+
+#: Lowest and highest possible reading of each measure; None leaves a side open.
+POSSIBLE = {"tmp": (-130, 135), "relh": (0, 100), "drct": (0, 360), "sknt": (0, 220),
+            "alti": (25, 33), "vsby": (0, None)}
+
+
+def implausible_readings(by_time: DataFrame) -> DataFrame:
+    """One row for each stored reading that is physically impossible.
+
+    Readings outside ``POSSIBLE`` are, and dew points above the temperature.
+    """
+    broken = {"dwp": F.col("dwp") > F.col("tmp")}
+    for measure, (low, high) in POSSIBLE.items():
+        broken[measure] = F.col(measure) < low
+        if high is not None:
+            broken[measure] |= F.col(measure) > high
+    found = F.array_compact(F.array(*[
+        F.when(rule, F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")))
+        for m, rule in broken.items()]))
+    return by_time.select("time", "station", "lon", "lat", F.explode(found).alias("_r")).select(
+        "time", "station", "lon", "lat", "_r.measure", "_r.value")
+
+
+def _stays(rows: DataFrame, within: list[str], order: list[str]) -> DataFrame:
+    """Join neighbouring rows of one position into stays, inside each ``within`` group."""
+    w = Window.partitionBy(*within).orderBy(*order)
+    same = (F.lag("lat").over(w) == F.col("lat")) & (F.lag("lon").over(w) == F.col("lon"))
+    marked = rows.withColumn("_new", F.when(same, 0).otherwise(1))
+    return (marked.withColumn("stay", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*within, "stay")
+            .agg(F.first("lat").alias("lat"), F.first("lon").alias("lon"),
+                 F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
+                 F.sum("n_obs").alias("n_obs")))
+
+
+def station_position_history(by_time: DataFrame) -> DataFrame:
+    """Where each station stood and when: one row per unbroken run of rows at a position.
+
+    Stays are found within each day first, then across days, so no task orders
+    all rows of a busy station.
+    """
+    rows = by_time.select("station", "date", "lat", "lon", F.col("time").alias("first_time"),
+                          F.col("time").alias("last_time"), F.lit(1).cast("bigint").alias("n_obs"))
+    days = _stays(rows, ["station", "date"], ["first_time", "lat", "lon"]).withColumnRenamed("stay", "part")
+    return _stays(days, ["station"], ["date", "part"]).select(
+        "station", "lat", "lon", "first_time", "last_time", "n_obs")

@@ -163,3 +163,48 @@ def enrich_observations(obs: DataFrame) -> DataFrame:
                       ymd_label("year", "month", "day").alias("ymd"),
                       quarter_of("month").alias("quarter"),
                       wind_sector("drct").alias("sector"))
+
+
+def heat_waves(daily: DataFrame, least_tmp: float = 90.0, min_days: int = 3) -> DataFrame:
+    """Unbroken runs of at least ``min_days`` calendar days that reach ``least_tmp``, per position.
+
+    Takes the rows of ``daily_extremes``. A day without data ends a run, as a
+    cooler one does. A position has one row a day, so its window stays small.
+    """
+    hot = daily.filter(F.col("tmp_max") >= least_tmp).select(
+        "lat", "lon", "tmp_max", F.regexp_replace("ymd", "/", "-").cast("date").alias("day"))
+    # Consecutive days keep the same distance to their rank.
+    rank = F.row_number().over(Window.partitionBy("lat", "lon").orderBy("day"))
+    return (hot.withColumn("run", F.date_sub("day", rank)).groupBy("lat", "lon", "run")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                 F.count(F.lit(1)).alias("n_days"), F.max("tmp_max").alias("tmp_peak"))
+            .filter(F.col("n_days") >= min_days).drop("run"))
+
+
+def monthly_means(obs: DataFrame) -> DataFrame:
+    """Exact mean of every ``tmp`` reading per position, year and month, to 2 decimals."""
+    return (obs.groupBy(*POSITION, "year", "month")
+            .agg(F.sum(micro_units("tmp")).alias("_s"), F.count(F.lit(1)).alias("_n"))
+            .select(*POSITION, "year", "month", ratio_half_even("_s", "_n", 2).alias("tmp_mean")))
+
+
+def monthly_normals(means: DataFrame, first_year: int = 2011, last_year: int = 2014) -> DataFrame:
+    """Mean of the monthly means of the given years per position and calendar month.
+
+    Every year weighs the same, however many readings it has.
+    """
+    return (means.filter(F.col("year").between(first_year, last_year)).groupBy(*POSITION, "month")
+            .agg(F.count(F.lit(1)).alias("n_years"), F.sum(micro_units("tmp_mean", 2)).alias("_s"))
+            .select(*POSITION, "month", "n_years",
+                    ratio_half_even("_s", "n_years", 2, scale=2).alias("tmp_normal")))
+
+
+def monthly_anomalies(means: DataFrame, first_year: int = 2011, last_year: int = 2014) -> DataFrame:
+    """Each monthly mean with the normal of its position and calendar month, and the difference.
+
+    Both are null beyond the mean where the given years have no reading of the month.
+    """
+    normals = monthly_normals(means, first_year, last_year).drop("n_years")
+    return means.join(normals, [*POSITION, "month"], "left").select(
+        *POSITION, "year", "month", "tmp_mean", "tmp_normal",
+        round_half_even(F.col("tmp_mean") - F.col("tmp_normal"), 2).alias("anomaly"))

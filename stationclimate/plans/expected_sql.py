@@ -453,6 +453,59 @@ STREAM_EQUIVALENTS = {
     "stream_weather_snapshot": "weather_snapshot",
 }
 
+HEAT_WAVES_SQL = f"""
+WITH d AS (SELECT lat, lon, strptime(ymd, '%Y/%m/%d')::DATE AS day, tmp_max
+           FROM ({DAILY_EXTREMES_SQL}) WHERE tmp_max >= 90),
+r AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY lat, lon ORDER BY day) AS INTEGER) AS run FROM d)
+SELECT lat, lon, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days, max(tmp_max) AS tmp_peak
+FROM r GROUP BY lat, lon, run HAVING count(*) >= 3
+"""
+
+_MONTHLY = f"""
+m AS (SELECT lat, lon, year, month, {exact_mean(f"sum({micro('tmp')})", "count(*)")} AS tmp_mean
+      FROM ({LOAD_OBS_BY_STATION_SQL}) GROUP BY lat, lon, year, month),
+n AS (SELECT lat, lon, month, count(*) AS n_years,
+             {exact_mean(f"sum({micro('tmp_mean')})", "count(*)")} AS tmp_normal
+      FROM m WHERE year BETWEEN 2011 AND 2014 GROUP BY lat, lon, month)
+"""
+
+MONTHLY_CLIMATE_NORMALS_SQL = f"WITH {_MONTHLY} SELECT lat, lon, month, n_years, tmp_normal FROM n"
+
+MONTHLY_TEMPERATURE_ANOMALIES_SQL = f"""
+WITH {_MONTHLY} SELECT lat, lon, year, month, tmp_mean, tmp_normal,
+       {r2('tmp_mean - tmp_normal')} AS anomaly
+FROM m LEFT JOIN n USING (lat, lon, month)
+"""
+
+IMPLAUSIBLE_READINGS_SQL = f"""
+WITH o AS ({LOAD_OBS_BY_TIME_SQL})
+SELECT time, station, lon, lat, 'tmp' AS measure, tmp AS value FROM o WHERE tmp < -130 OR tmp > 135
+UNION ALL SELECT time, station, lon, lat, 'dwp', dwp FROM o WHERE dwp > tmp
+UNION ALL SELECT time, station, lon, lat, 'relh', relh FROM o WHERE relh < 0 OR relh > 100
+UNION ALL SELECT time, station, lon, lat, 'drct', drct FROM o WHERE drct < 0 OR drct > 360
+UNION ALL SELECT time, station, lon, lat, 'sknt', sknt FROM o WHERE sknt < 0 OR sknt > 220
+UNION ALL SELECT time, station, lon, lat, 'alti', alti FROM o WHERE alti < 25 OR alti > 33
+UNION ALL SELECT time, station, lon, lat, 'vsby', vsby FROM o WHERE vsby < 0
+"""
+
+STATION_POSITION_HISTORY_SQL = f"""
+WITH o AS (SELECT station, lat, lon, time,
+                  row_number() OVER (PARTITION BY station ORDER BY time, lat, lon)
+                  - row_number() OVER (PARTITION BY station, lat, lon ORDER BY time) AS stay
+           FROM ({LOAD_OBS_BY_TIME_SQL}))
+SELECT station, lat, lon, min(time) AS first_time, max(time) AS last_time, count(*) AS n_obs
+FROM o GROUP BY station, lat, lon, stay
+"""
+
+LATEST_REPORTS_AT_INSTANT_SQL = f"""
+WITH q AS (SELECT row_number() OVER () AS line, request_id, {_time('instant')} AS instant FROM snapshot_requests)
+SELECT request_id, station, time, date_diff('minute', time, instant) AS age_minutes, lon, lat,
+       tmp AS temperature, relh AS relative_humidity, drct AS wind_direction, sknt AS wind_speed,
+       vsby AS visibility
+FROM q JOIN ({LOAD_OBS_BY_TIME_SQL}) o ON o.time <= q.instant
+QUALIFY row_number() OVER (PARTITION BY line, station ORDER BY time DESC, lat, lon) = 1
+"""
+
 # Query name -> SQL, for every job whose result the SQL above states.
 QUERIES = {
     "load_stations": LOAD_STATIONS_SQL,
@@ -499,6 +552,12 @@ QUERIES = {
     "seed_centers": SEED_CENTERS_SQL,
     "assign_to_seeds": ASSIGN_TO_SEEDS_SQL,
     "station_data_gaps": STATION_DATA_GAPS_SQL,
+    "heat_waves": HEAT_WAVES_SQL,
+    "monthly_climate_normals": MONTHLY_CLIMATE_NORMALS_SQL,
+    "monthly_temperature_anomalies": MONTHLY_TEMPERATURE_ANOMALIES_SQL,
+    "implausible_readings": IMPLAUSIBLE_READINGS_SQL,
+    "station_position_history": STATION_POSITION_HISTORY_SQL,
+    "latest_reports_at_instant": LATEST_REPORTS_AT_INSTANT_SQL,
 }
 
 

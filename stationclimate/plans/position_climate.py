@@ -80,3 +80,28 @@ def station_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days with and without data, and the longest gap, per station and year."""
     return audit.station_data_gaps(common.obs_by_time(spark, data_dir))
+
+
+def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three or more consecutive days that reach 90 degrees Fahrenheit, per position."""
+    return climate.heat_waves(daily_extremes(spark, data_dir))
+
+
+def monthly_climate_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal temperature of every calendar month per position, over 2011 to 2014."""
+    return climate.monthly_normals(climate.monthly_means(common.obs_by_station(spark, data_dir)))
+
+
+def monthly_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer or colder than normal each month was, per position."""
+    return climate.monthly_anomalies(climate.monthly_means(common.obs_by_station(spark, data_dir)))
+
+
+def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored readings that are physically impossible."""
+    return audit.implausible_readings(common.obs_by_time(spark, data_dir))
+
+
+def station_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each station stood and when."""
+    return audit.station_position_history(common.obs_by_time(spark, data_dir))

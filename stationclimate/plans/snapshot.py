@@ -7,7 +7,7 @@ to the partitions that can match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationclimate.functions.parsing import parse_time
@@ -57,3 +57,49 @@ def snapshot_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def heat_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heat-map points of each requested instant, weighted by temperature."""
     return charts.heat_points(weather_snapshot(spark, data_dir))
+
+
+def latest_at(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each readable requested minute, the latest row of every station up to then.
+
+    ``lines`` are kept report lines with ``seq``. Of several positions at that
+    time the smallest ``lat``, then ``lon`` counts, and of repeated keys the line
+    delivered last. Lines of the requested day are compared one by one; of
+    earlier days only the last line of each station and day is.
+    """
+    wanted = requests.select("request_id", parse_time("instant").alias("instant")).filter(
+        F.col("instant").isNotNull())
+    instants = wanted.select("instant", F.to_date("instant").alias("date")).distinct()
+    report = F.struct("time", (-F.col("lat")).alias("south"), (-F.col("lon")).alias("west"), "seq",
+                      "lon", "lat", "tmp", "relh", "drct", "sknt", "vsby")
+    rows = lines.select("station", "date", report.alias("report"))
+    same_day = (rows.join(instants, "date").filter(F.col("report.time") <= F.col("instant"))
+                .groupBy("station", "instant").agg(F.max("report").alias("report")))
+
+    # A station has one row a day here, and one for each requested day.
+    daily = rows.groupBy("station", "date").agg(F.max("report").alias("report"))
+    asked = daily.select("station").distinct().join(
+        instants.agg(F.collect_set("date").alias("dates")), how="cross").select(
+        "station", F.explode("dates").alias("date"))
+    before = Window.partitionBy("station").orderBy("date").rangeBetween(Window.unboundedPreceding, -1)
+    days = daily.withColumn("asked", F.lit(False)).unionByName(
+        asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    earlier = (days.withColumn("date", F.unix_date("date"))
+               .withColumn("report", F.max("report").over(before))
+               .filter(F.col("asked") & F.col("report").isNotNull())
+               .select("station", F.date_from_unix_date("date").alias("date"), "report")
+               .join(instants, "date").select("station", "instant", "report"))
+
+    latest = same_day.unionByName(earlier).groupBy("station", "instant").agg(F.max("report").alias("r"))
+    age = (F.datediff(F.to_date("instant"), F.to_date("r.time")) * 1440
+           + (F.hour("instant") - F.hour("r.time")) * 60 + F.minute("instant") - F.minute("r.time"))
+    return latest.join(wanted, "instant").select(
+        "request_id", "station", "r.time", age.cast("bigint").alias("age_minutes"), "r.lon", "r.lat",
+        F.col("r.tmp").alias("temperature"), F.col("r.relh").alias("relative_humidity"),
+        F.col("r.drct").alias("wind_direction"), F.col("r.sknt").alias("wind_speed"),
+        F.col("r.vsby").alias("visibility"))
+
+
+def latest_reports_at_instant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest report of every station up to each requested instant, with its age."""
+    return latest_at(common.valid_lines(spark, data_dir), common.table(spark, data_dir, "snapshot_requests"))
