@@ -198,6 +198,22 @@ def _still_mixed(placed: DataFrame) -> DataFrame:
     return placed.join(mixed.select("band"), "band", "left_semi")
 
 
+def _with_shared(placed: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Add ``shared``: of a member's shingles, how many any other member has too.
+
+    No pair can have more than that in common, however long the texts are.
+    """
+    sets = keep(docs.join(placed.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                .mapInArrow(lambda b: _multisets(b, size), "doc_id bigint, shingles array<bigint>"))
+    own = (sets.select("doc_id", F.explode("shingles").alias("shingle"))
+           .groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("node"))
+           .where("holders = 1").groupBy("node").agg(F.count("*").alias("own")))
+    total = sets.groupBy(F.col("doc_id").alias("node")).agg(F.sum(F.size("shingles")).alias("total"))
+    shared = total.join(own, "node", "left").select(
+        "node", (F.col("total") - F.coalesce("own", F.lit(0))).alias("shared"))
+    return placed.join(shared, "node")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """Group documents by near-equal text: ``doc_id`` and ``class_id``.
 
@@ -212,7 +228,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     other draws while bands with several classes are large; then whatever
     shares a band and is still in another class is compared pair by pair. The
     outer members of a large group are similar to none of it, so only pairs whose
-    signatures and odd shingles allow it are verified.
+    signatures, odd shingles and shingles of their own allow it are verified.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.lower("text").alias("text"))
     sketches = keep(rows.mapInArrow(
@@ -240,13 +256,17 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
         if left <= n_texts or left > 0.9 * before:
             break
     if left:
+        # A member with too many shingles of its own is similar to no other.
+        placed = keep(_with_shared(placed, rows, shingle_words).where(F.col("shared") >= similarity * F.col("n") - 1e-6))
         # One side leaves out the class of the band's smallest root, so a large class meets few others.
         main = placed.groupBy("band").agg(F.min("root").alias("main"))
         minor = placed.join(main, "band").where("root > main").select(
             "band", F.col("node").alias("other"), F.col("root").alias("other_root"),
-            *[F.col(c).alias(f"other_{c}") for c in ("n", *_TRAITS)])
+            *[F.col(c).alias(f"other_{c}") for c in ("n", "shared", *_TRAITS)])
+        enough = (F.least("shared", "other_shared") * (1 + similarity)
+                  >= similarity * (F.col("n") + F.col("other_n")) - 1e-6)
         pairs = placed.join(minor, "band").where(
-            (F.col("root") < F.col("other_root")) & _may_match("other_", similarity)).select("node", "other")
+            (F.col("root") < F.col("other_root")) & enough & _may_match("other_", similarity)).select("node", "other")
         links, roots = _linked(links, pairs, rows, shingle_words, similarity)
     named = (texts.select("text_a", "text_b", F.col("first_id").alias("node")).join(roots, "node", "left")
              .select("text_a", "text_b", F.coalesce("root", "node").alias("class_id")))
