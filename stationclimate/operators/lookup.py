@@ -1,27 +1,17 @@
 """Station lookups: by exact name, by position, and nearest to a point.
 
 The nearest-station search is exact without comparing every point with
-every station. Positions are bucketed into square grid cells; each point
-looks at the block of cells around its own, and is settled once the best
-distance found is certainly smaller than the distance to anything outside
-the block. Unsettled points widen their block and try again, so only
-far-away points ever look at many cells.
+every station. Positions are divided into a fixed number of cells; for each
+point, only cells whose bounding box could hold the nearest position are
+opened.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationclimate.functions.exprs import degree_distance
-from stationclimate.sources.store import ensure_checkpoint_dir
-
-# Slack added to the rounded distance before a point counts as settled: half
-# a unit of the fourth decimal, plus a margin for floating-point error.
-_SETTLE_SLACK = 0.5e-4 + 1e-9
-
+from stationclimate.functions.exprs import degree_distance, round_half_even
 
 def station_at_location(stations: DataFrame) -> DataFrame:
     """One row per distinct position: the smallest station text there and the station count."""
@@ -56,77 +46,58 @@ def location_distances(points: DataFrame, stations: DataFrame) -> DataFrame:
                     degree_distance("lat", "lon", "p_lat", "p_lon").alias("dist2")))
 
 
-def _cell_size(stations: DataFrame) -> float:
-    # Spread of the positions and their count: one row, whatever the size.
-    b = stations.agg(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon"),
-                     F.countDistinct("lat", "lon")).first()
-    if b[0] is None or b[4] < 2:
-        return 1.0
-    area = max((b[1] - b[0]) * (b[3] - b[2]), 1e-6)
-    return max(math.sqrt(area / b[4]), 1e-3)
+def _in_cells(positions: DataFrame, cells: int) -> DataFrame:
+    """Number the cell of each position in a grid of ``cells`` by ``cells``.
+
+    The grid spans all but the outermost hundredths, so that a few misplaced
+    stations don't stretch it; they go to its edge.
+    """
+    spans = positions.agg(*[F.percentile_approx(c, [0.01, 0.99]) for c in ("lat", "lon")]).first()
+    steps = []
+    for name, span in zip(("lat", "lon"), spans):
+        low, high = span or (0.0, 0.0)
+        step = (F.col(name) - low) / ((high - low) / cells or 1.0)
+        steps.append(F.floor(F.greatest(F.lit(0.0), F.least(F.lit(cells - 1.0), step))))
+    return positions.withColumn("cell", steps[0] * cells + steps[1])
 
 
-def nearest_station(points: DataFrame, stations: DataFrame, cell: float | None = None,
-                    max_rounds: int = 64) -> DataFrame:
+def nearest_station(points: DataFrame, stations: DataFrame, cells: int = 64) -> DataFrame:
     """For every point, the position with the smallest rounded squared distance.
 
     Ties go to the smaller lat, then the smaller lon; ``station`` is the
     smallest station text at the chosen position. Returns
-    ``(request_id, station, lat, lon, dist2)``. ``cell`` is the grid step in
-    degrees; by default it is sized so that a cell holds about one position.
+    ``(request_id, station, lat, lon, dist2)``.
+
+    The bounding boxes of the cells, at most ``cells`` squared, go to every
+    point. A cell is opened if its nearest corner or edge is no farther than
+    the farthest corner of any cell, both rounded as the distances are.
     """
-    spark = points.sparkSession
-    ensure_checkpoint_dir(spark)
-    if cell is None:
-        cell = _cell_size(stations)
-    positions = station_at_location(stations).select(
-        "lat", "lon", "station",
-        F.floor(F.col("lon") / cell).cast("long").alias("cx"),
-        F.floor(F.col("lat") / cell).cast("long").alias("cy"))
-    # The extent of the grid: four numbers, whatever the number of stations.
-    b = positions.agg(F.min("cx"), F.max("cx"), F.min("cy"), F.max("cy")).first()
-    if b[0] is None:
-        return points.sparkSession.createDataFrame(
-            [], "request_id bigint, station string, lat double, lon double, dist2 double")
-    min_cx, max_cx, min_cy, max_cy = (F.lit(v) for v in b)
-    pending = (points.select("request_id", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
-               .withColumn("pcx", F.floor(F.col("p_lon") / cell).cast("long"))
-               .withColumn("pcy", F.floor(F.col("p_lat") / cell).cast("long"))
-               .withColumn("reach", F.greatest(
-                   F.abs(F.col("pcx") - min_cx), F.abs(F.col("pcx") - max_cx),
-                   F.abs(F.col("pcy") - min_cy), F.abs(F.col("pcy") - max_cy))))
-    settled_parts = []
-    radius = 1
-    for _ in range(max_rounds):
-        r = F.least(F.lit(radius), F.col("reach"))
-        offsets = F.sequence(-r, r)
-        probes = (pending.withColumn("r", r)
-                  .withColumn("dx", F.explode(offsets))
-                  .withColumn("dy", F.explode(offsets))
-                  .withColumn("cx", F.col("pcx") + F.col("dx"))
-                  .withColumn("cy", F.col("pcy") + F.col("dy")))
-        found = (probes.join(positions, ["cx", "cy"], "inner")
-                 .withColumn("dist2", degree_distance("lat", "lon", "p_lat", "p_lon"))
-                 .groupBy("request_id")
-                 .agg(F.min(F.struct("dist2", "lat", "lon", "station")).alias("best")))
-        state = pending.withColumn("r", r).join(found, "request_id", "left")
-        # Distance from the point to the edge of the block of cells searched.
-        edge = F.least(
-            F.col("p_lon") - (F.col("pcx") - F.col("r")) * cell,
-            (F.col("pcx") + F.col("r") + 1) * cell - F.col("p_lon"),
-            F.col("p_lat") - (F.col("pcy") - F.col("r")) * cell,
-            (F.col("pcy") + F.col("r") + 1) * cell - F.col("p_lat"))
-        done = (F.col("r") >= F.col("reach")) | (
-            F.col("best").isNotNull() & (edge * edge > F.col("best.dist2") + F.lit(_SETTLE_SLACK)))
-        state = state.withColumn("done", done).checkpoint(eager=True)
-        settled_parts.append(state.filter("done").select(
-            "request_id", F.col("best.station").alias("station"), F.col("best.lat").alias("lat"),
-            F.col("best.lon").alias("lon"), F.col("best.dist2").alias("dist2")))
-        pending = state.filter(~F.col("done")).drop("r", "best", "done")
-        if pending.isEmpty():
-            break
-        radius = radius * 2 + 1
-    out = settled_parts[0]
-    for part in settled_parts[1:]:
-        out = out.unionByName(part)
-    return out.filter(F.col("station").isNotNull())
+    positions = _in_cells(station_at_location(stations), cells)
+    boxes = (positions.groupBy("cell").agg(
+                F.min("lat").alias("south"), F.max("lat").alias("north"),
+                F.min("lon").alias("west"), F.max("lon").alias("east"))
+             .agg(F.collect_list(F.struct("cell", "south", "north", "west", "east")).alias("boxes")))
+
+    def least(box) -> F.Column:
+        lat = F.greatest(box["south"] - F.col("p_lat"), F.col("p_lat") - box["north"], F.lit(0.0))
+        lon = F.greatest(box["west"] - F.col("p_lon"), F.col("p_lon") - box["east"], F.lit(0.0))
+        return round_half_even(lat * lat + lon * lon, 4)
+
+    def most(box) -> F.Column:
+        lat = F.greatest(F.abs(box["south"] - F.col("p_lat")), F.abs(box["north"] - F.col("p_lat")))
+        lon = F.greatest(F.abs(box["west"] - F.col("p_lon")), F.abs(box["east"] - F.col("p_lon")))
+        return round_half_even(lat * lat + lon * lon, 4)
+
+    asked = points.select(F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon")).distinct()
+    opened = (asked.crossJoin(boxes)
+              .withColumn("limit", F.array_min(F.transform("boxes", most)))
+              .select("p_lat", "p_lon", "limit", F.explode("boxes").alias("box"))
+              .filter(least(F.col("box")) <= F.col("limit"))
+              .select("p_lat", "p_lon", "box.cell"))
+    best = (opened.join(positions, "cell")
+            .withColumn("dist2", degree_distance("lat", "lon", "p_lat", "p_lon"))
+            .groupBy("p_lat", "p_lon")
+            .agg(F.min(F.struct("dist2", "lat", "lon", "station")).alias("best")))
+    named = points.select("request_id", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
+    return named.join(best, ["p_lat", "p_lon"]).select(
+        "request_id", "best.station", "best.lat", "best.lon", "best.dist2")

@@ -1,6 +1,7 @@
 """Hand-made rows that pin boundaries, ties, rounding and parsing rules."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -78,7 +79,7 @@ def test_nearest_station_ties_and_shared_places(spark):
     points = spark.createDataFrame([(1, 42.0, 13.0), (2, 45.0, 9.0), (3, -40.0, 170.0)],
                                    "request_id bigint, lat double, lon double")
     got = {r.request_id: (r.station, r.lat, r.lon, r.dist2)
-           for r in lookup.nearest_station(points, stations, cell=0.5).collect()}
+           for r in lookup.nearest_station(points, stations).collect()}
     assert got[1] == ("AAAA", 42.0, 12.0, 1.0)
     assert got[2] == ("ABCD", 45.5, 9.25, 0.3125)
     # A far point is still answered exactly, by widening the search.
@@ -109,3 +110,20 @@ def test_station_data_gaps(spark):
            for r in audit.station_data_gaps(obs).collect()}
     assert got[2011] == (2, 363, 360, dt.date(2011, 1, 6))
     assert got[2012] == (366, 0, 0, None)
+
+
+def test_nearest_station_equals_plain_comparison(spark):
+    # Made-up positions on a coarse raster, so that ties occur, and one far from all others.
+    rng = random.Random(5)
+    places = [(f"S{i:04d}", rng.randrange(600) / 40, rng.randrange(400) / 40 + 36) for i in range(3000)]
+    places.append(("FAR", 4000.0, -900.0))
+    asked = [(i, rng.uniform(34, 48), rng.uniform(-2, 17)) for i in range(60)]
+    asked += [(60, 12.5, 42.0), (61, -5000.0, 9000.0), (62, 40.0125, 7.0125), (63, -900.0, 3999.0)]
+    stations = spark.createDataFrame(places, "station string, lon double, lat double")
+    points = spark.createDataFrame(asked, "request_id bigint, lat double, lon double")
+    got = {r.request_id: (r.dist2, r.lat, r.lon, r.station)
+           for r in lookup.nearest_station(points, stations).collect()}
+    for number, lat, lon in asked:
+        assert got[number] == min(
+            (round(((y - lat) * (y - lat) + (x - lon) * (x - lon)) * 1e4) / 1e4, y, x, name)
+            for name, x, y in places)
