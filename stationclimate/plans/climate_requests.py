@@ -154,7 +154,8 @@ def climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     at the requested positions are cleaned and aggregated once, by position,
     day and wind sector; that roll-up is written to the checkpoint folder
     and the four series are derived from it, so no series repeats the scan,
-    the de-duplication or the shuffle of the observations.
+    the de-duplication or the shuffle of the observations. The answers are
+    stored in the job's folder and read from there.
     """
     resolved = _resolved(spark, data_dir)
     obs = _requested_obs(spark, data_dir, resolved)
@@ -182,7 +183,9 @@ def climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    path = store.job_dir(spark, "climate_report", data_dir) + "/series"
+    store.write_table(out, path)
+    return store.read_like(spark, path, out)
 
 
 def nearest_quarterly_mean(spark: SparkSession, data_dir: str, lat: float = 42.0,
