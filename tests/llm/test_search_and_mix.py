@@ -46,6 +46,18 @@ def test_raked_weights_meet_their_targets(spark):
             assert abs(sum(r.weight for r in raked if r[name] == value) - share) < 1e-3
 
 
+def test_a_rare_cell_leaves_the_chances_of_others(spark):
+    rows = [(i, "word " * (60 + i % 50), f"s{i % 3 * (i % 2)}", "en" if i % 5 else "de") for i in range(600)]
+    columns = "doc_id bigint, text string, source string, lang string"
+    found = []
+    for more in ([], [(600, "word " * 10, "rare", "en")]):
+        mixed = source_mix.mix_documents(spark.createDataFrame(rows + more, columns)).collect()
+        assert abs(sum(r.n_tokens * r.chance for r in mixed) / sum(r.n_tokens for r in mixed) - 0.5) < 0.01
+        found.append({r.row.doc_id: r.chance for r in mixed})
+    assert found[1][600] == 1
+    assert all(abs(found[1][i] - chance) < 0.02 for i, chance in found[0].items())
+
+
 def test_odd_documents(odd_documents, no_documents):
     mixed = source_mix.mix_documents(odd_documents)
     assert mixed.count() == odd_documents.count()
