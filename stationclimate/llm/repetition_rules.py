@@ -107,8 +107,7 @@ def _rules(batches: Iterator[pa.RecordBatch], window: int, min_words: int,
             top = np.zeros(len(part), np.int64)
             np.maximum.at(top, texts, longest)
             failed = (n_words < min_words) | (100 * n_repeat > max_repeat_percent * n_words)
-            good = (n_covered <= max_covered * n_words) & (top <= np.maximum(max_passage,
-                                                                            max_covered * n_words))
+            good = (n_covered <= max_covered * n_words) & (top <= max_passage)
             yield pa.RecordBatch.from_arrays([
                 part.rows.column("doc_id").cast(pa.int64()), pa.array(n_words),
                 pa.array(ta.sums_by_text(word_bytes, offsets)),
@@ -131,16 +130,17 @@ def _repeated_lines(data: np.ndarray, offsets: np.ndarray, words: np.ndarray) ->
 
 
 def repetition_quality(docs: DataFrame, window: int = 5, min_words: int = 10,
-                       max_repeat_percent: int = 20, min_passage: int = 5,
-                       max_covered: float = 0.2, max_passage: int = 50) -> DataFrame:
+                       max_repeat_percent: int = 20, min_passage: int = 10,
+                       max_covered: float = 0.1, max_passage: int = 50) -> DataFrame:
     """Word and repetition counts of every document, and whether it passes.
 
     Words are runs of anything but ASCII white space. ``base_failed``: fewer
     than ``min_words`` words, or more than ``max_repeat_percent`` of them in
     ``window``-word windows that occur twice or more. ``kept`` also asks that
     repeated passages of ``min_passage`` words or more cover at most the share
-    ``max_covered``, and that the longest is at most ``max_passage`` words or
-    that share of the text. A null or empty text has no words and fails.
+    ``max_covered``, and that the longest has at most ``max_passage`` words, however
+    long the text is. Good prose repeats set phrases, so short windows may cover
+    more of it than long passages. A null or empty text has no words and fails.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     return rows.mapInArrow(

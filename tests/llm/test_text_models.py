@@ -72,3 +72,14 @@ def test_repetition_counts(spark, odd_documents, no_documents):
                 r.longest_repeat) == _plain(dict(rows)[r.doc_id])
     assert repetition_rules.repetition_quality(odd_documents).count() == odd_documents.count()
     assert repetition_rules.repetition_quality(no_documents).count() == 0
+
+
+def test_long_passages_fail_where_short_windows_pass(spark):
+    words = [f"w{i}" for i in range(1000)]
+    spread = [w for i in range(6) for w in [f"x{i}", *words[20 * i:20 * i + 12]]]
+    texts = [words, words[:910] + words[:90], words[:922] + spread, words[:960] + words[:40]]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in repetition_rules.repetition_quality(frame).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert [found[i].longest_repeat for i in range(4)] == [0, 90, 12, 40]
+    assert [found[i].kept for i in range(4)] == [True, False, False, True]
