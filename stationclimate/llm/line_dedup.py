@@ -102,15 +102,18 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> Data
     document id, then a smaller line number (from 0). ``like_doc_id`` has the
     earliest equal line or, for a line seen for the first time, the earliest
     one within ``edits``; ``n_links`` counts the different earlier lines within
-    ``edits``. Lines shorter than ``min_chars`` never count as repeated.
+    ``edits``. Lines shorter than ``min_chars`` are edits apart by chance, so they
+    only count where they are equal and hold a letter or digit.
     """
+    long = F.length("line") >= min_chars
     lines = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                          F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .withColumn("line", F.btrim("line", F.lit(" \t\r"))).where(F.length("line") >= min_chars)
+             .withColumn("line", F.btrim("line", F.lit(" \t\r"))).where(long | F.col("line").rlike(r"[\p{L}\p{N}]"))
              .withColumn("key", F.xxhash64("line")).withColumn("check", F.hash("line"))
              .withColumn("place", F.struct("doc_id", "line_no")))
-    different = lines.groupBy("key", "check").agg(F.min("place").alias("place"), F.first("line").alias("line"),
-                                                 F.first(_odd_words(F.col("line"))).alias("odd_words"))
+    different = lines.where(long).groupBy("key", "check").agg(
+        F.min("place").alias("place"), F.first("line").alias("line"),
+        F.first(_odd_words(F.col("line"))).alias("odd_words"))
     near = _near_lines(different, edits)
     copies = (lines.groupBy("key", "check").agg(F.min("place").alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))

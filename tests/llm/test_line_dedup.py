@@ -43,6 +43,13 @@ def test_repeated_lines_equal_a_comparison_of_all_lines(spark, edits):
     assert {(r.doc_id, r.line_no): (r.like_doc_id, r.n_links) for r in found} == expected
 
 
+def test_short_lines_repeat_where_they_are_equal(spark):
+    texts = ["All rights reserved.\n}\none", " All rights reserved.\n}\ntwo", "All rights reserved!\n}\n3", "3\n\n"]
+    frame = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    found = {(r.doc_id, r.line_no, r.like_doc_id) for r in line_dedup.repeated_lines(frame).collect()}
+    assert found == {(1, 0, 0), (3, 0, 2)}
+
+
 def test_odd_documents(odd_documents, no_documents):
     left = line_dedup.drop_repeated_lines(odd_documents)
     assert left.columns == odd_documents.columns
