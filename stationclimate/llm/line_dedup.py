@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationclimate.llm.components import components
+from stationclimate.llm.storage import keep
+
 _BITS = 32
 
 
@@ -58,7 +61,7 @@ def _odd_words(line: Column) -> Column:
 
 
 def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """For each different line that has an earlier one within ``edits``: the earliest such place."""
+    """For each different line with earlier ones within ``edits``: the earliest place and all documents."""
     length = F.length("line")
     # This asks for every column, so that both sides and the texts below use one shuffle of the lines.
     known = lines.where(F.col("place.doc_id").isNotNull() & F.col("odd_words").isNotNull())
@@ -92,17 +95,19 @@ def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
         F.when(a_first, F.col("b_key")).otherwise(F.col("a_key")).alias("key"),
         F.when(a_first, F.col("b_check")).otherwise(F.col("a_check")).alias("check"),
         F.least("a_place", "b_place").alias("like")).groupBy("key", "check").agg(
-        F.min("like").alias("like"), F.count("*").alias("n_links"))
+        F.min("like").alias("like"), F.count("*").alias("n_links"),
+        F.collect_set("like.doc_id").alias("near_doc_ids"))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> DataFrame:
-    """Every line that repeats an earlier one: ``doc_id``, ``line_no``, ``like_doc_id``, ``n_links``.
+    """Every line that repeats an earlier one, with ``like_doc_id``, ``n_links`` and ``near_doc_ids``.
 
-    Lines are compared without white space around them; earlier means a smaller
+    ``doc_id`` and ``line_no`` say where it is. Lines are compared without white space around them; earlier means a smaller
     document id, then a smaller line number (from 0). ``like_doc_id`` has the
     earliest equal line or, for a line seen for the first time, the earliest
     one within ``edits``; ``n_links`` counts the different earlier lines within
-    ``edits``. Lines shorter than ``min_chars`` are edits apart by chance, so they
+    ``edits``, and ``near_doc_ids`` has the documents of these where the line is seen
+    for the first time. Lines shorter than ``min_chars`` are edits apart by chance, so they
     only count where they are equal and hold a letter or digit.
     """
     long = F.length("line") >= min_chars
@@ -123,7 +128,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> Data
     return repeated.where(is_copy | F.col("like").isNotNull()).select(
         "place.doc_id", "place.line_no",
         F.when(is_copy, F.col("first.doc_id")).otherwise(F.col("like.doc_id")).alias("like_doc_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.when(~is_copy, F.col("near_doc_ids")).alias("near_doc_ids"))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> DataFrame:
@@ -142,13 +147,23 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) ->
 
 
 def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every stored document, its repeated lines and the first document that they repeat."""
+    """For every stored document, its repeated lines, the document each repeats, and its class.
+
+    A class is connected by equal or nearly equal lines; its id is the smallest
+    document id in it. ``like_doc_ids`` goes with ``repeated_lines``, place by place.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    found = repeated_lines(docs).groupBy("doc_id").agg(
+    repeated = keep(repeated_lines(docs))
+    earlier = F.explode(F.array_union(F.array("like_doc_id"), F.coalesce(
+        "near_doc_ids", F.array().cast("array<bigint>"))))
+    classes = components(repeated.select(F.col("doc_id").alias("high"), earlier.alias("low")).where("high > low"))
+    found = repeated.groupBy("doc_id").agg(
         F.count("*").alias("n_repeated"), F.sum("n_links").alias("n_links"),
-        F.min("like_doc_id").alias("first_doc_id"), F.sort_array(F.collect_list("line_no")).alias("lines"))
+        F.sort_array(F.collect_list(F.struct("line_no", "like_doc_id"))).alias("lines"))
     everyone = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"))
-    return everyone.join(found, "doc_id", "left").select(
-        "doc_id", F.coalesce("first_doc_id", "doc_id").alias("class_id"),
+    classes = classes.select(F.col("node").alias("doc_id"), "root")
+    return everyone.join(found, "doc_id", "left").join(classes, "doc_id", "left").select(
+        "doc_id", F.coalesce("root", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"),
-        F.coalesce("lines", F.array().cast("array<int>")).alias("repeated_lines"))
+        F.coalesce("lines.line_no", F.array().cast("array<int>")).alias("repeated_lines"),
+        F.coalesce("lines.like_doc_id", F.array().cast("array<bigint>")).alias("like_doc_ids"))

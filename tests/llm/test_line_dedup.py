@@ -50,6 +50,16 @@ def test_short_lines_repeat_where_they_are_equal(spark):
     assert found == {(1, 0, 0), (3, 0, 2)}
 
 
+def test_classes_join_all_documents_with_like_lines(spark, tmp_path):
+    first, other = "the first line of a text that others take over", "another line that has nothing in common with it"
+    near = first.replace("text", "test")
+    texts = {1: first, 3: near, 5: near, 9: other, 11: f"{near}\nnew\n{other}", 12: "alone"}
+    spark.createDataFrame([*texts.items()], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in line_dedup.document_repeated_lines(spark, str(tmp_path)).collect()}
+    assert {i: r.class_id for i, r in found.items()} == {1: 1, 3: 1, 5: 1, 9: 1, 11: 1, 12: 12}
+    assert (found[11].repeated_lines, found[11].like_doc_ids) == ([0, 2], [3, 9])
+
+
 def test_odd_documents(odd_documents, no_documents):
     left = line_dedup.drop_repeated_lines(odd_documents)
     assert left.columns == odd_documents.columns
