@@ -35,7 +35,21 @@ def test_quality_of_labelled_documents(spark):
         spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").groupBy("quality").agg(
         F.avg(F.col("kept").cast("int")).alias("share"))
     share = {r.quality: r.share for r in kept.collect()}
-    assert share[1] > 0.98 and share[0] < 0.5
+    assert share[1] > 0.98 and share[0] < 0.05
+
+
+def test_every_kind_of_bad_text_is_rejected(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    model = perplexity.fit_quality_model(docs, labels)
+    good = docs.join(labels.where("quality = 1"), "doc_id").where("lang = 'en' and n_chars > 1000").orderBy("doc_id").first().text
+    words = good.split()[:120]
+    # Made up for the test: the words of a good text, spoiled in different ways.
+    texts = [good, "The " * 300, "the and " * 200, " ".join(w for w in words for _ in range(6)),
+             " ".join(f"{w}###" for w in words), " ".join(f"{w.upper()}!!" for w in words), " | ".join(words)]
+    frame = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id int, text string, lang string")
+    kept = frame.where(perplexity.is_good(F.col("text"), F.col("lang"), model)).collect()
+    assert [r.doc_id for r in kept] == [0]
 
 
 def test_odd_documents_for_quality(odd_documents, no_documents):
