@@ -25,6 +25,8 @@ DIMENSIONS, BITS = 10, 6
 STRETCH = 512
 #: Vectors in a block of the exact search, and queries compared with it at once.
 BLOCK, QUERY_BLOCK = 4096, 1024
+#: Products of matrices round by their shape; relative to the lengths of two vectors, by less than this.
+ROUNDING = 1e-11
 
 _PAIRS = "query_id bigint, vec_id bigint, score double"
 
@@ -77,16 +79,31 @@ def _place(batches: Iterator[pa.RecordBatch], curves: int, seed: int) -> Iterato
                  *batch.columns], names=["curve", "place", *batch.schema.names])
 
 
-def _best(scores: np.ndarray, queries: np.ndarray, ids: np.ndarray, k: int, least: np.ndarray):
-    """The k best candidates of each query that score at least ``least``, itself left out."""
-    scores = np.where(queries[:, None] == ids, -np.inf, scores)
+def _slack(asked: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """How far rounding may move the scores of each query."""
+    return ROUNDING * np.linalg.norm(asked, axis=1) * np.linalg.norm(vectors, axis=1).max()
+
+
+def _best(asked: np.ndarray, vectors: np.ndarray, queries: np.ndarray, ids: np.ndarray, k: int, least: np.ndarray):
+    """The k best candidates of each query that score at least ``least``, itself left out.
+
+    What may be among them but for rounding is scored again pair by pair, so that
+    two vectors have the same score wherever they meet.
+    """
+    scores = np.where(queries[:, None] == ids, -np.inf, asked @ vectors.T)
     cut = least
     if scores.shape[1] > k:
         cut = np.maximum(least, -np.partition(-scores, k - 1, 1)[:, k - 1])
-    # Everything that ties with the last place is kept for the final order.
-    row, column = np.nonzero((scores >= cut[:, None]) & (scores > -np.inf))
+    row, column = np.nonzero((scores >= (cut - _slack(asked, vectors))[:, None]) & (scores > -np.inf))
+    score = np.empty(len(row))
+    for start in range(0, len(row), 1 << 16):
+        part = slice(start, start + (1 << 16))
+        score[part] = (asked[row[part]] * vectors[column[part]]).sum(1)
+    order = np.lexsort((ids[column], -score, row))
+    row, column, score = row[order], column[order], score[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
     return pa.RecordBatch.from_arrays(
-        [pa.array(queries[row]), pa.array(ids[column]), pa.array(scores[row, column])],
+        [pa.array(queries[row[first]]), pa.array(ids[column[first]]), pa.array(score[first])],
         names=["query_id", "vec_id", "score"])
 
 
@@ -97,7 +114,7 @@ def _along_curve(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
             asked = part.column("is_query").to_numpy(zero_copy_only=False)
             if asked.any():
                 ids, vectors = part.column("vec_id").to_numpy(), _matrix(part.column("vector"))
-                yield _best(vectors[asked] @ vectors.T, ids[asked], ids, k, np.full(asked.sum(), -np.inf))
+                yield _best(vectors[asked], vectors, ids[asked], ids, k, np.full(asked.sum(), -np.inf))
 
 
 def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -126,9 +143,9 @@ def _search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Rec
             centre = vectors.mean(0)
             radius = np.sqrt(((vectors - centre) ** 2).sum(1).max())
             bound = asked @ centre + radius * np.linalg.norm(asked, axis=1)
-            near = bound >= least - 1e-9 * np.abs(bound)
+            near = bound >= least - _slack(asked, vectors)
             if near.any():
-                yield _best(asked[near] @ vectors.T, queries[near], ids, k, least[near])
+                yield _best(asked[near], vectors, queries[near], ids, k, least[near])
 
 
 def nearest_neighbours(embeddings: DataFrame, is_query: F.Column, k: int = 20, curves: int = 4,
@@ -152,7 +169,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: F.Column, k: int = 20, c
         lambda b: _place(b, curves, seed),
         "curve int, place bigint, vec_id bigint, vector array<double>, is_query boolean")
         .repartitionByRange("curve", "place", "vec_id").sortWithinPartitions("curve", "place", "vec_id"))
-    found = placed.mapInArrow(lambda b: _along_curve(b, k), _PAIRS).distinct()
+    found = placed.mapInArrow(lambda b: _along_curve(b, k), _PAIRS).dropDuplicates(["query_id", "vec_id"])
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     reached = (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k)
                .select(F.col("query_id").alias("vec_id"), F.col("score").alias("least")))

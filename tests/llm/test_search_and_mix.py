@@ -20,6 +20,21 @@ def test_neighbours_equal_brute_force(spark):
     assert hilbert_neighbours.nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_clustered_vectors_keep_all_neighbours(spark):
+    draw = np.random.default_rng(8)
+    vectors = np.repeat(draw.standard_normal((250, 64)) * 5, 24, 0) + draw.standard_normal((6000, 64)) * 0.01
+    vectors[1::24] = vectors[2::24] = vectors[3::24]
+    vectors = vectors[draw.permutation(6000)]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {}
+    for r in hilbert_neighbours.nearest_neighbours(frame, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    for query in range(0, 6000, 20):
+        scores = (vectors * vectors[query]).sum(1)
+        order = np.lexsort((np.arange(6000), -scores))
+        assert found[query] == order[order != query][:20].tolist()
+
+
 def test_url_rules(spark):
     expected = {
         "http://a.example.org/en/12": ("a.example.org", "/en/12", "example.org/en/1", "block"),
