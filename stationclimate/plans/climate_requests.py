@@ -147,18 +147,16 @@ def _tagged(df: DataFrame, series: str) -> DataFrame:
     return df.select(*cols)
 
 
-def climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, quarterly, monthly and wind-rose series of every request in one long table.
-
-    Only the daily series is limited to the request's year. The observations
-    at the requested positions are cleaned and aggregated once, by position,
-    day and wind sector; that roll-up is written to the checkpoint folder
-    and the four series are derived from it, so no series repeats the scan,
-    the de-duplication or the shuffle of the observations. The answers are
-    stored in the job's folder and read from there.
+def report_series(obs: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Daily, quarterly, monthly and wind-rose series of resolved requests in one long table.
+
+    ``obs`` has at least the observations at the resolved positions, one for each key.
+    They are aggregated once, by position, day and wind sector; that roll-up is
+    written to the checkpoint folder and the four series are derived from it, so
+    no series repeats the scan or the shuffle of the observations. Only the
+    daily series is limited to the request's year.
     """
-    resolved = _resolved(spark, data_dir)
-    obs = _requested_obs(spark, data_dir, resolved)
+    store.ensure_checkpoint_dir(obs.sparkSession)
     cells = (obs.withColumn("sector", wind_sector("drct"))
              .groupBy("lat", "lon", "year", "month", "day", "sector")
              .agg(F.max("tmp").alias("tmp_max"), F.min("tmp").alias("tmp_min"),
@@ -183,7 +181,14 @@ def climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    path = store.job_dir(spark, "climate_report", data_dir) + "/series"
+    return out
+
+
+def climate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The climate history of every request; the answers are stored in a folder of this run and read from there."""
+    resolved = _resolved(spark, data_dir)
+    out = report_series(_requested_obs(spark, data_dir, resolved), resolved)
+    path = store.run_dir(spark, "climate_report") + "/series"
     store.write_table(out, path)
     return store.read_like(spark, path, out)
 

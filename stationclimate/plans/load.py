@@ -9,14 +9,15 @@ Stored tables:
   sorted by position then time, for station-history questions.
 
 The observation tables keep ``seq`` so that later deliveries can be merged:
-for every key the line with the largest ``seq`` wins, so merging is
-order independent and applying a delivery twice changes nothing. Writes
-overwrite (whole tables on load, only the touched years on merge), so a
-restart after a stop repeats the write instead of doubling rows.
+for every key the line with the largest ``seq`` wins, so merging is order
+independent and applying a delivery twice changes nothing. Every job stores
+its tables in a new folder, so results of earlier runs stay readable.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +32,12 @@ BY_STATION_SORT = ["lat", "lon", "time"]
 
 def write_obs_by_time(valid: DataFrame, path: str) -> None:
     """Store the time-keyed observations (with ``seq``) partitioned by year."""
-    store.write_table(clean.obs_by_time(valid, keep_seq=True), path, ["year"], BY_TIME_SORT)
+    store.write_years(clean.obs_by_time(valid, keep_seq=True), path, BY_TIME_SORT)
 
 
 def write_obs_by_station(valid: DataFrame, path: str) -> None:
     """Store the place-keyed observations (with ``seq``) partitioned by year."""
-    store.write_table(clean.obs_by_station(valid, keep_seq=True), path, ["year"], BY_STATION_SORT)
+    store.write_years(clean.obs_by_station(valid, keep_seq=True), path, BY_STATION_SORT)
 
 
 def read_obs(spark: SparkSession, path: str) -> DataFrame:
@@ -48,7 +49,25 @@ def read_obs_lines(spark: SparkSession, path: str) -> DataFrame:
     """A stored observation table with ``seq``; one without any line has no rows."""
     nothing = spark.createDataFrame([], ", ".join(
         f"{name} string" for name in ["seq", *raw.REPORT_FIELDS])).withColumn("seq", F.col("seq").cast("bigint"))
-    return store.read_like(spark, path, clean.obs_by_time(clean.valid_reports(nothing), keep_seq=True))
+    return store.read_years(spark, path, clean.obs_by_time(clean.valid_reports(nothing), keep_seq=True))
+
+
+def store_deliveries(stations: DataFrame, lines: DataFrame, out_dir: str, since: int | None = None) -> None:
+    """Put a station file and report lines into ``stations``, ``obs_by_time`` and ``obs_by_station``.
+
+    The station file is replaced, observations are added to the stored ones. Where
+    ``lines`` all have a ``seq`` of ``since`` or more, older ones are not looked at again.
+    """
+    spark = lines.sparkSession
+    store.write_table(clean.load_stations(stations), f"{out_dir}/stations", sort_by=["station"])
+    store.upsert_years(clean.obs_by_time(clean.valid_reports(lines), keep_seq=True), f"{out_dir}/obs_by_time",
+                       clean.KEY_BY_TIME, BY_TIME_SORT)
+    # The place-keyed table is derived from the stored time-keyed one: every
+    # place-keyed winner is also the winner of its time key.
+    by_time = read_obs_lines(spark, f"{out_dir}/obs_by_time")
+    fresh = by_time if since is None else by_time.filter(F.col("seq") >= since)
+    store.upsert_years(clean.obs_by_station(fresh, keep_seq=True), f"{out_dir}/obs_by_station",
+                       clean.KEY_BY_STATION, BY_STATION_SORT)
 
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -57,58 +76,68 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     Returns ``(table, n_rows)`` for each written table, counted from the
     written files.
     """
-    store.ensure_checkpoint_dir(spark)
-    stations = common.stations(spark, data_dir)
-    store.write_table(stations, f"{out_dir}/stations", sort_by=["station"])
-    valid = common.valid_lines(spark, data_dir)
-    write_obs_by_time(valid, f"{out_dir}/obs_by_time")
-    # The place-keyed table is derived from the stored time-keyed one: every
-    # place-keyed winner is also the winner of its time key.
-    by_time = read_obs_lines(spark, f"{out_dir}/obs_by_time")
-    store.write_table(clean.obs_by_station(by_time, keep_seq=True), f"{out_dir}/obs_by_station",
-                      ["year"], BY_STATION_SORT)
-    counts = [("stations", store.read_like(spark, f"{out_dir}/stations", stations).count())]
+    store_deliveries(raw.read_stations(spark, data_dir), common.reports(spark, data_dir), out_dir)
+    counts = [("stations", read_stations(spark, f"{out_dir}/stations").count())]
     counts += [(name, read_obs_lines(spark, f"{out_dir}/{name}").count())
                for name in ("obs_by_time", "obs_by_station")]
     return spark.createDataFrame(counts, "table string, n_rows bigint")
 
 
+def read_stations(spark: SparkSession, path: str) -> DataFrame:
+    """The stored station table."""
+    return spark.read.schema("station string, lon double, lat double").parquet(path)
+
+
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw station file and report lines of ``data_dir`` into the stored tables."""
-    return ingest(spark, data_dir, store.job_dir(spark, "ingest", data_dir))
+    return ingest(spark, data_dir, store.run_dir(spark, "ingest"))
+
+
+def load_csv_deliveries(spark: SparkSession, stations: str, deliveries: dict[int, str], out_dir: str) -> DataFrame:
+    """Load CSV files into the stored tables under ``out_dir`` and return the time-keyed one.
+
+    ``stations`` is the path of the station file. ``deliveries`` has the path of each
+    report delivery, a file or a folder, under its number: lines of a larger number
+    are later, whatever the files are called. Deliveries may be loaded one by
+    one or together, and again.
+    """
+    lines = [raw.read_reports_csv(spark, path, number) for number, path in deliveries.items()]
+    store_deliveries(raw.read_stations_csv(spark, stations), reduce(DataFrame.unionByName, lines), out_dir,
+                     raw.delivery_start(min(deliveries)))
+    return read_obs(spark, f"{out_dir}/obs_by_time")
 
 
 def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the station file into the stored ``stations`` table and return it."""
-    path = store.job_dir(spark, "load_stations", data_dir) + "/stations"
+    path = store.run_dir(spark, "load_stations") + "/stations"
     store.write_table(common.stations(spark, data_dir), path, sort_by=["station"])
     return spark.read.parquet(path).select("station", "lon", "lat")
 
 
 def load_obs_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and de-duplicate report lines into the stored time-keyed table and return it."""
-    path = store.job_dir(spark, "load_obs_by_time", data_dir) + "/obs_by_time"
+    path = store.run_dir(spark, "load_obs_by_time") + "/obs_by_time"
     write_obs_by_time(common.valid_lines(spark, data_dir), path)
     return read_obs(spark, path)
 
 
 def load_obs_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean report lines into the stored place-keyed table and return it."""
-    path = store.job_dir(spark, "load_obs_by_station", data_dir) + "/obs_by_station"
+    path = store.run_dir(spark, "load_obs_by_station") + "/obs_by_station"
     write_obs_by_station(common.valid_lines(spark, data_dir), path)
     return read_obs(spark, path)
 
 
 def quarantine_bad_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rejected report lines, with their first failing check, and return them."""
-    path = store.job_dir(spark, "quarantine_reports", data_dir) + "/rejected"
+    path = store.run_dir(spark, "quarantine_reports") + "/rejected"
     store.write_table(clean.rejected_reports(common.reports(spark, data_dir)), path, sort_by=["seq"])
     return spark.read.parquet(path)
 
 
 def quarantine_bad_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dropped station-file lines, with the reason, and return them."""
-    path = store.job_dir(spark, "quarantine_stations", data_dir) + "/rejected"
+    path = store.run_dir(spark, "quarantine_stations") + "/rejected"
     store.write_table(clean.rejected_stations(raw.read_stations(spark, data_dir)), path,
                       sort_by=["seq"])
     return spark.read.parquet(path)
@@ -139,14 +168,12 @@ def merge_updates(spark: SparkSession, table_path: str, updates: DataFrame, key:
                   sort_by: list[str]) -> None:
     """Upsert the valid lines of a later delivery into a stored observation table."""
     valid = clean.valid_reports(updates)
-    winners = store.latest_per_key(valid, key)
-    store.upsert_partitions(spark, table_path, winners, key, "seq", "year",
-                            columns=["seq", *clean.OBS_COLUMNS], sort_by=sort_by)
+    store.upsert_years(store.latest_per_key(valid, key), table_path, key, sort_by)
 
 
 def merge_updates_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the reports, upsert the later delivery into the time-keyed table, return it."""
-    path = store.job_dir(spark, "merge_by_time", data_dir) + "/obs_by_time"
+    path = store.run_dir(spark, "merge_by_time") + "/obs_by_time"
     write_obs_by_time(common.valid_lines(spark, data_dir), path)
     merge_updates(spark, path, common.reports(spark, data_dir, "obs_updates"),
                   clean.KEY_BY_TIME, BY_TIME_SORT)
@@ -155,7 +182,7 @@ def merge_updates_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_updates_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the reports, upsert the later delivery into the place-keyed table, return it."""
-    path = store.job_dir(spark, "merge_by_station", data_dir) + "/obs_by_station"
+    path = store.run_dir(spark, "merge_by_station") + "/obs_by_station"
     write_obs_by_station(common.valid_lines(spark, data_dir), path)
     merge_updates(spark, path, common.reports(spark, data_dir, "obs_updates"),
                   clean.KEY_BY_STATION, BY_STATION_SORT)
@@ -171,15 +198,12 @@ def refresh_daily_extremes(spark: SparkSession, obs_path: str, extremes_path: st
     replace the stored ones, year partition by year partition.
     """
     valid = clean.valid_reports(updates)
-    winners = store.latest_per_key(valid, clean.KEY_BY_STATION)
-    store.upsert_partitions(spark, obs_path, winners, clean.KEY_BY_STATION, "seq", "year",
-                            columns=["seq", *clean.OBS_COLUMNS], sort_by=BY_STATION_SORT)
+    store.upsert_years(store.latest_per_key(valid, clean.KEY_BY_STATION), obs_path, clean.KEY_BY_STATION, BY_STATION_SORT)
     touched = valid.select("lat", "lon", "year", "month", "day").distinct()
     obs = read_obs_lines(spark, obs_path)
     fresh = _daily_with_year(obs.join(touched, ["lat", "lon", "year", "month", "day"], "left_semi"))
     affected = touched.select("lat", "lon", "year", ymd_label("year", "month", "day").alias("ymd"))
-    store.replace_groups(spark, extremes_path, fresh, ["lat", "lon", "ymd"], affected, "year",
-                         sort_by=["lat", "lon", "ymd"])
+    store.replace_groups(fresh, extremes_path, ["lat", "lon", "ymd"], affected, ["lat", "lon", "ymd"])
 
 
 def _daily_with_year(obs: DataFrame) -> DataFrame:
@@ -189,14 +213,13 @@ def _daily_with_year(obs: DataFrame) -> DataFrame:
 
 def refresh_daily_extremes_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily extremes per position after a correction delivery has been merged."""
-    base = store.job_dir(spark, "refresh_daily", data_dir)
+    base = store.run_dir(spark, "refresh_daily")
     obs_path, ext_path = f"{base}/obs_by_station", f"{base}/daily_extremes"
     write_obs_by_station(common.valid_lines(spark, data_dir), obs_path)
-    store.write_table(_daily_with_year(read_obs_lines(spark, obs_path)), ext_path, ["year"],
-                      ["lat", "lon", "ymd"])
+    store.write_years(_daily_with_year(read_obs_lines(spark, obs_path)), ext_path, ["lat", "lon", "ymd"])
     refresh_daily_extremes(spark, obs_path, ext_path, common.reports(spark, data_dir, "obs_updates"))
     shape = _daily_with_year(read_obs_lines(spark, obs_path))
-    return store.read_like(spark, ext_path, shape).select("lat", "lon", "ymd", "tmp_max", "tmp_min")
+    return store.read_years(spark, ext_path, shape).select("lat", "lon", "ymd", "tmp_max", "tmp_min")
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,13 @@ from stationclimate.sources.raw import (
 from stationclimate.sources.store import (
     work_root,
     job_dir,
+    run_dir,
     ensure_checkpoint_dir,
     write_table,
     read_like,
-    upsert_partitions,
+    read_years,
+    write_years,
+    upsert_years,
     replace_groups,
 )
 
@@ -29,9 +32,12 @@ __all__ = [
     "read_stations_csv",
     "work_root",
     "job_dir",
+    "run_dir",
     "ensure_checkpoint_dir",
     "write_table",
     "read_like",
-    "upsert_partitions",
+    "read_years",
+    "write_years",
+    "upsert_years",
     "replace_groups",
 ]

@@ -2,19 +2,26 @@
 
 Tables live under the shared folder the cluster names in
 ``spark.checkpoint.dir`` (or, when that is unset, the SQL warehouse folder),
-never on a machine-local path. Writes overwrite whole tables or, for upserts,
-only the ``year`` partitions that change, so a rerun or a restart after a
-stop leaves the same table.
+never on a machine-local path.
+
+Tables that change are kept by year. A write only ever adds files, in folders
+``year=.../batch=...``, and then a small version that names the current batch
+of every year. So a stop at any point leaves the last complete version, and
+rows read before a later write stay readable. One writer at a time may change
+a table. Superseded batches stay until an operator of the cluster removes them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def work_root(spark: SparkSession) -> str:
@@ -47,27 +54,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Folder of one job over one input folder; the same inputs give the same folder."""
+    """Folder of a job that goes on where it stopped; the same inputs give the same folder."""
     full = source if "://" in source else os.path.abspath(source)
     tag = hashlib.sha1(full.encode()).hexdigest()[:12]
     return f"{work_root(spark)}/{job}/{tag}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                sort_by: Sequence[str] = ()) -> None:
-    """Overwrite the table at ``path``, optionally partitioned and sorted.
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job, so that results of earlier runs stay readable."""
+    return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
-    The files of a partitioned table hold separate ranges of the sort columns,
-    so a lookup by them opens few files.
-    """
-    if sort_by and partition_by:
-        df = df.repartitionByRange(*partition_by, *sort_by)
+
+def write_table(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:
+    """Write the table at ``path``, sorted within its files; one that is there is replaced."""
     if sort_by:
-        df = df.sortWithinPartitions(*partition_by, *sort_by)
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        df = df.sortWithinPartitions(*sort_by)
+    df.write.mode("overwrite").parquet(path)
 
 
 def read_like(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
@@ -76,73 +78,105 @@ def read_like(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return bool(_folders(spark, path))
 
 
-def _partition_values(df: DataFrame, col: str) -> list:
-    # The distinct values of a calendar partition column: a handful of years.
-    return [r[0] for r in df.select(col).distinct().collect()]
+@dataclass(frozen=True)
+class Version:
+    """The current batch of every year, and the last delivery that the table has taken in."""
 
+    number: int = 0
+    batches: dict[int, str] = field(default_factory=dict)
+    through: int = -1
 
-def upsert_partitions(spark: SparkSession, path: str, new_rows: DataFrame,
-                      key: Sequence[str], order: str = "seq",
-                      partition_col: str = "year", columns: Sequence[str] | None = None,
-                      sort_by: Sequence[str] = ()) -> None:
-    """Upsert ``new_rows`` into the table at ``path``; the largest ``order`` wins each key.
 
-    Only the partitions that receive rows are read, merged and rewritten, by
-    dynamic partition overwrite: new files are staged and replace the touched
-    partitions at job commit, after every read of the old files has finished,
-    so a retried task still finds its input. The merge is order independent,
-    so applying the same rows twice, or replaying a batch after a restart,
-    changes nothing. The stored table keeps the ``order`` column so later
-    upserts can compare.
-    """
-    ensure_checkpoint_dir(spark)
-    columns = list(columns or new_rows.columns)
-    new_rows = new_rows.select(*columns)
-    if table_exists(spark, path):
-        years = _partition_values(new_rows, partition_col)
-        if not years:
-            return
-        old = read_like(spark, path, new_rows).filter(F.col(partition_col).isin(years)).select(*columns)
-        merged = latest_per_key(old.unionByName(new_rows), key, order)
-    else:
-        merged = latest_per_key(new_rows, key, order)
-    if sort_by:
-        merged = merged.sortWithinPartitions(partition_col, *sort_by)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+def _folders(spark: SparkSession, pattern: str) -> list:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath() for f in found or []]
 
 
-def replace_groups(spark: SparkSession, path: str, fresh: DataFrame, group: Sequence[str],
-                   affected: DataFrame, partition_col: str = "year",
-                   sort_by: Sequence[str] = ()) -> None:
-    """Replace the rows of the ``affected`` groups in a derived table by ``fresh`` rows.
+def version(spark: SparkSession, path: str) -> Version:
+    """The last complete version of a table kept by year."""
+    complete = [int(f.getParent().getName()) for f in _folders(spark, f"{path}/_versions/*/_SUCCESS")]
+    if not complete:
+        return Version()
+    rows = spark.read.schema("year int, batch string, through bigint").parquet(f"{path}/_versions/{max(complete)}").collect()
+    return Version(max(complete), {r.year: r.batch for r in rows if r.batch}, max(r.through for r in rows))
 
-    ``affected`` lists group keys (plus ``partition_col``) whose source rows
-    changed; ``fresh`` holds their recomputed rows. Groups that vanished are
-    removed, untouched groups keep their rows, and only the touched
-    partitions are rewritten.
+
+def read_years(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """The current rows of a table kept by year, with the columns of ``rows``; none if it was never written."""
+    now = version(spark, path)
+    if not now.batches:
+        return spark.createDataFrame([], rows.schema)
+    stored = spark.read.schema(StructType([*rows.schema, StructField("batch", StringType())])).parquet(path)
+    current = F.concat_ws("/", "year", "batch").isin([f"{year}/{batch}" for year, batch in now.batches.items()])
+    return stored.filter(current).select(*rows.columns)
+
+
+def write_years(rows: DataFrame, path: str, sort_by: Sequence[str], replaced: Iterable[int] | None = None,
+                through: int | None = None) -> None:
+    """Make ``rows`` the content of the ``replaced`` years or, without these, of the whole table.
+
+    The files of a year hold separate ranges of the sort columns, so a lookup by
+    them opens few files. ``through`` goes into the new version.
     """
+    spark, batch = rows.sparkSession, uuid.uuid4().hex
+    before = version(spark, path)
+    (rows.withColumn("batch", F.lit(batch)).repartitionByRange("year", *sort_by).sortWithinPartitions("year", *sort_by)
+     .write.mode("append").partitionBy("year", "batch").parquet(path))
+    written = [int(f.getParent().getName().split("=")[1]) for f in _folders(spark, f"{path}/year=*/batch={batch}")]
+    gone = set(before.batches if replaced is None else replaced)
+    batches = {year: b for year, b in before.batches.items() if year not in gone} | dict.fromkeys(written, batch)
+    through = before.through if through is None else through
+    # A stopped write may have left the next number behind.
+    used = [int(f.getName()) for f in _folders(spark, f"{path}/_versions/*")]
+    entries = [(year, b, through) for year, b in batches.items()] or [(None, None, through)]
+    (spark.createDataFrame(entries, "year int, batch string, through bigint").coalesce(1)
+     .write.parquet(f"{path}/_versions/{max(used, default=0) + 1}"))
+
+
+def _years(rows: DataFrame) -> list[int]:
+    # A calendar handful of values.
+    return [r.year for r in rows.select("year").distinct().collect()]
+
+
+def upsert_years(new_rows: DataFrame, path: str, key: Sequence[str], sort_by: Sequence[str], order: str = "seq",
+                 through: int | None = None) -> None:
+    """Put ``new_rows``, one for each ``key``, into a table kept by year; the largest ``order`` wins.
+
+    Rows that do not beat the stored one are dropped first, and only years with
+    others are written anew. So deliveries may come in any order, and one that
+    comes twice changes nothing.
+    """
+    spark = new_rows.sparkSession
+    if not version(spark, path).number:
+        write_years(new_rows, path, sort_by, through=through)
+        return
     ensure_checkpoint_dir(spark)
-    columns = fresh.columns
-    if table_exists(spark, path):
-        years = _partition_values(affected, partition_col)
-        if not years:
-            return
-        old = read_like(spark, path, fresh).filter(F.col(partition_col).isin(years)).select(*columns)
-        kept = old.join(affected.select(*group).distinct(), list(group), "left_anti")
-        merged = kept.unionByName(fresh)
-    else:
-        merged = fresh
-    if sort_by:
-        merged = merged.sortWithinPartitions(partition_col, *sort_by)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    stored = read_years(spark, path, new_rows)
+    known = stored.select(*key, F.col(order).alias("_stored"))
+    changes = (new_rows.join(known, list(key), "left").filter(F.col("_stored").isNull() | (F.col(order) > F.col("_stored")))
+               .select(*new_rows.columns).checkpoint())
+    years = _years(changes)
+    if years or (through is not None and through != version(spark, path).through):
+        kept = stored.filter(F.col("year").isin(years)).join(changes.select(*key), list(key), "left_anti")
+        write_years(kept.select(*new_rows.columns).unionByName(changes), path, sort_by, years, through)
+
+
+def replace_groups(fresh: DataFrame, path: str, group: Sequence[str], affected: DataFrame, sort_by: Sequence[str],
+                   through: int | None = None) -> None:
+    """Replace the rows of the ``affected`` groups in a derived table kept by year by ``fresh`` rows.
+
+    ``affected`` lists the ``group`` and ``year`` of those whose source rows changed.
+    Groups that vanished are removed, and only their years are written anew.
+    """
+    years = _years(affected)
+    old = read_years(fresh.sparkSession, path, fresh).filter(F.col("year").isin(years))
+    kept = old.join(affected.select(*group).distinct(), list(group), "left_anti").select(*fresh.columns)
+    write_years(kept.unionByName(fresh), path, sort_by, years, through)
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: str = "seq") -> DataFrame:

@@ -1,20 +1,18 @@
 """Structured Streaming jobs over report lines arriving as Parquet files.
 
-Every stream reads the report fields by name from a landing folder and
-applies each micro-batch with ``foreachBatch``. Batch handlers only perform
-idempotent steps:
-
-* upserts into the stored observation tables, where the largest ``seq``
-  wins each key, so the order of batches and a replayed batch do not
-  matter and late lines are never dropped;
-* recomputation of derived tables for the groups a batch touched, from the
+Every stream reads the report fields by name from a landing folder. Each
+micro-batch goes through ``foreachBatch`` into a folder of its own, named by the
+batch id, so a replay writes it again instead of adding to it. Once the stream
+has caught up, all waiting batches are merged into the stored tables at once:
+
+* observations by upsert, where the largest ``seq`` wins each key, so the order
+  of batches does not matter and late lines are never dropped;
+* derived tables by recomputing the groups that the batches touched from the
   stored observations, so a replaced reading moves a count or lowers an
-  extreme instead of adding to it;
-* quarantine output written per batch id, so a replay rewrites the same
-  folder instead of appending twice.
+  extreme instead of adding to it.
 
-Progress is kept in the stream checkpoint, so a restart after a stop
-neither loses nor repeats lines.
+Every table remembers the last batch that it has taken in. A stop at any point
+neither loses nor repeats lines: the next run goes on with what is waiting.
 """
 
 from __future__ import annotations
@@ -26,10 +24,15 @@ from pyspark.sql import functions as F
 
 from stationclimate.functions.exprs import quarter_of, wind_sector, ymd_label
 from stationclimate.operators import clean, climate
-from stationclimate.plans.load import BY_STATION_SORT, BY_TIME_SORT, read_obs, read_obs_lines
+from stationclimate.plans.load import BY_STATION_SORT, BY_TIME_SORT, read_obs_lines
 from stationclimate.plans.snapshot import snapshot
 from stationclimate.sources import raw, store
 
+#: Valid lines as batches keep them.
+LINE_SCHEMA = ("seq bigint, station string, time timestamp_ntz, date date, year int, month int, day int, hour int, "
+               "minute int, lon double, lat double, "
+               + ", ".join(f"{m} double" for m in clean.MEASURE_COLUMNS) + ", "
+               + ", ".join(f"{t} string" for t in clean.TEXT_COLUMNS))
 RAW_SCHEMA = "seq bigint, " + ", ".join(f"{f} string" for f in raw.REPORT_FIELDS)
 
 
@@ -55,50 +58,64 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
     query.awaitTermination()
 
 
-class ObservationSink:
-    """Batch handler that upserts valid lines into a stored observation table.
+class BatchSink:
+    """Batch handler that keeps the valid lines of each batch in ``folder``, the latest for every key.
 
-    ``keyed`` is ``'time'`` (key time, station, lon, lat) or ``'station'``
-    (key lat, lon, time). Rejected lines go to ``quarantine`` when given.
-    ``after`` runs with the batch's winning lines once the table is updated.
+    Rejected lines go to ``quarantine`` when given.
     """
 
-    def __init__(self, table: str, keyed: str = "time", quarantine: str | None = None,
-                 after: Callable[[DataFrame], None] | None = None):
-        self.table = table
-        self.key = clean.KEY_BY_TIME if keyed == "time" else clean.KEY_BY_STATION
-        self.sort = BY_TIME_SORT if keyed == "time" else BY_STATION_SORT
-        self.quarantine = quarantine
-        self.after = after
+    def __init__(self, folder: str, key: list[str], quarantine: str | None = None):
+        self.folder, self.key, self.quarantine = folder, key, quarantine
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
             if self.quarantine:
-                store.write_table(clean.rejected_reports(batch),
-                                  f"{self.quarantine}/batch={batch_id}", sort_by=["seq"])
-            winners = store.latest_per_key(clean.valid_reports(batch), self.key).persist()
-            store.upsert_partitions(spark, self.table, winners, self.key, "seq", "year",
-                                    columns=["seq", *clean.OBS_COLUMNS], sort_by=self.sort)
-            if self.after is not None:
-                self.after(winners)
-            winners.unpersist()
+                store.write_table(clean.rejected_reports(batch), f"{self.quarantine}/batch={batch_id}", sort_by=["seq"])
+            store.write_table(store.latest_per_key(clean.valid_reports(batch), self.key), f"{self.folder}/batch={batch_id}")
         finally:
             batch.unpersist()
 
 
+class StreamedTable:
+    """The stored observations of a stream under ``out_dir``, keyed by ``'time'`` or ``'station'``."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, keyed: str):
+        self.spark, self.out_dir = spark, out_dir
+        self.path, self.waiting = f"{out_dir}/obs_by_{keyed}", f"{out_dir}/batches"
+        self.key = clean.KEY_BY_TIME if keyed == "time" else clean.KEY_BY_STATION
+        self.sort = BY_TIME_SORT if keyed == "time" else BY_STATION_SORT
+
+    def collect(self, source_dir: str, file_glob: str, files_per_batch: int, quarantine: bool = False) -> None:
+        """Keep all new lines of the landing folder as batches."""
+        sink = BatchSink(self.waiting, self.key, f"{self.out_dir}/quarantine" if quarantine else None)
+        run_until_caught_up(report_stream(self.spark, source_dir, file_glob, files_per_batch), sink,
+                            f"{self.out_dir}/checkpoint")
+
+    def new_lines(self, path: str) -> tuple[DataFrame | None, int]:
+        """The lines of all batches that the table at ``path`` has not taken in, and the last batch."""
+        if not store.table_exists(self.spark, self.waiting):
+            return None, -1
+        batches = self.spark.read.schema(f"{LINE_SCHEMA}, batch bigint").parquet(self.waiting).filter(
+            F.col("batch") > store.version(self.spark, path).through)
+        last = batches.agg(F.max("batch")).first()[0]
+        return (None, -1) if last is None else (store.latest_per_key(batches.drop("batch"), self.key), last)
+
+    def merge(self) -> DataFrame:
+        """Merge the waiting batches into the stored observations, and return these with ``seq``."""
+        lines, last = self.new_lines(self.path)
+        if lines is not None:
+            store.upsert_years(lines, self.path, self.key, self.sort, through=last)
+        return read_obs_lines(self.spark, self.path)
+
+
 def load_stream(spark: SparkSession, source_dir: str, out_dir: str, keyed: str = "time",
                 file_glob: str = "*.parquet", files_per_batch: int = 1,
                 quarantine: bool = True) -> DataFrame:
     """Continuously load report lines into ``out_dir/obs_by_<keyed>``; returns the table."""
-    table = f"{out_dir}/obs_by_{keyed}"
-    sink = ObservationSink(table, keyed, f"{out_dir}/quarantine" if quarantine else None)
-    run_until_caught_up(report_stream(spark, source_dir, file_glob, files_per_batch), sink,
-                        f"{out_dir}/checkpoint")
-    return read_obs(spark, table)
+    table = StreamedTable(spark, out_dir, keyed)
+    table.collect(source_dir, file_glob, files_per_batch, quarantine)
+    return table.merge().select(*clean.OBS_COLUMNS)
 
 
 def quarantine_stream(spark: SparkSession, source_dir: str, out_dir: str,
@@ -122,51 +139,42 @@ SNAPSHOT_SCHEMA = ("request_id bigint, time timestamp_ntz, station string, lon d
                    "wind_speed double, visibility double")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path`` in ``schema`` column order, or no rows when nothing was written."""
-    names = [c.strip().split(" ")[0] for c in schema.split(",")]
-    if store.table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path).select(*names)
-    return spark.createDataFrame([], schema)
-
-
-def _years_of(df: DataFrame) -> list[int]:
-    # A calendar handful of values, whatever the batch size.
-    return [r[0] for r in df.select("year").distinct().collect()]
+def _maintained(spark: SparkSession, source_dir: str, out_dir: str, keyed: str, name: str, schema: str,
+                group: list[str], touched_by: Callable[[DataFrame], DataFrame],
+                recompute: Callable[[DataFrame, DataFrame], DataFrame], file_glob: str, files_per_batch: int) -> DataFrame:
+    """Keep a table derived from streamed observations current, and return it with the columns of ``schema``.
 
-
-def _maintained(spark: SparkSession, source_dir: str, out_dir: str, keyed: str,
-                refresh: Callable[[DataFrame, DataFrame], None], file_glob: str,
-                files_per_batch: int) -> None:
-    table = f"{out_dir}/obs_by_{keyed}"
-
-    def after(winners: DataFrame) -> None:
-        refresh(winners, read_obs_lines(spark, table))
-
-    sink = ObservationSink(table, keyed, None, after)
-    run_until_caught_up(report_stream(spark, source_dir, file_glob, files_per_batch), sink,
-                        f"{out_dir}/checkpoint")
+    ``touched_by`` gives the groups, with their ``year``, that some lines belong to;
+    ``recompute`` makes the rows of such groups from the stored observations.
+    """
+    table, result = StreamedTable(spark, out_dir, keyed), f"{out_dir}/{name}"
+    table.collect(source_dir, file_glob, files_per_batch)
+    obs = table.merge()
+    lines, last = table.new_lines(result)
+    if lines is not None:
+        store.ensure_checkpoint_dir(spark)
+        touched = touched_by(lines).distinct().checkpoint()
+        years = [r.year for r in touched.select("year").distinct().collect()]
+        fresh = recompute(obs.filter(F.col("year").isin(years)), touched)
+        store.replace_groups(fresh, result, group, touched, group, through=last)
+    stored = spark.createDataFrame([], schema if "year int" in schema else f"{schema}, year int")
+    return store.read_years(spark, result, stored).select(*spark.createDataFrame([], schema).columns)
 
 
 def daily_extremes_stream(spark: SparkSession, source_dir: str, out_dir: str,
                           file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """Keep daily extremes per position current; changed days are recomputed from the table."""
-    result = f"{out_dir}/daily_extremes"
+    def touched_by(lines: DataFrame) -> DataFrame:
+        return lines.select("lat", "lon", "year", ymd_label("year", "month", "day").alias("ymd"))
 
-    def refresh(winners: DataFrame, obs: DataFrame) -> None:
-        touched = winners.select("lat", "lon", "year", "month", "day").distinct()
-        years = _years_of(touched)
-        rows = obs.filter(F.col("year").isin(years)).join(
-            touched, ["lat", "lon", "year", "month", "day"], "left_semi")
-        fresh = climate.daily_extremes(rows, by=["lat", "lon", "year"])
-        affected = touched.select("lat", "lon", "year", ymd_label("year", "month", "day").alias("ymd"))
-        store.replace_groups(spark, result, fresh.select("lat", "lon", "ymd", "tmp_max", "tmp_min",
-                                                         "year"),
-                             ["lat", "lon", "ymd"], affected, "year")
+    def recompute(obs: DataFrame, touched: DataFrame) -> DataFrame:
+        rows = obs.withColumn("ymd", ymd_label("year", "month", "day")).join(touched, ["lat", "lon", "year", "ymd"], "left_semi")
+        return climate.daily_extremes(rows.drop("ymd"), by=["lat", "lon", "year"]).select(
+            "lat", "lon", "ymd", "tmp_max", "tmp_min", "year")
 
-    _maintained(spark, source_dir, out_dir, "station", refresh, file_glob, files_per_batch)
-    return _read_or_empty(spark, result, "lat double, lon double, ymd string, tmp_max double, "
-                          "tmp_min double")
+    return _maintained(spark, source_dir, out_dir, "station", "daily_extremes",
+                       "lat double, lon double, ymd string, tmp_max double, tmp_min double",
+                       ["lat", "lon", "ymd"], touched_by, recompute, file_glob, files_per_batch)
 
 
 def wind_rose_stream(spark: SparkSession, source_dir: str, out_dir: str,
@@ -174,27 +182,22 @@ def wind_rose_stream(spark: SparkSession, source_dir: str, out_dir: str,
     """Keep wind-rose counts per position current.
 
     Counts are kept per year (partial counts) and recomputed for the
-    position, year and quarter groups a batch touched; the answer sums the
+    position, year and quarter groups that new lines touch; the answer sums the
     years.
     """
-    partial = f"{out_dir}/wind_by_year"
-
-    def refresh(winners: DataFrame, obs: DataFrame) -> None:
-        touched = (winners.select("lat", "lon", "year", quarter_of("month").alias("quarter"))
-                   .distinct())
-        years = _years_of(touched)
-        rows = (obs.filter(F.col("year").isin(years))
-                .withColumn("quarter", quarter_of("month"))
-                .join(touched, ["lat", "lon", "year", "quarter"], "left_semi"))
-        fresh = (rows.select("lat", "lon", "year", "quarter", wind_sector("drct").alias("sector"))
-                 .groupBy("lat", "lon", "year", "quarter", "sector")
-                 .agg(F.count(F.lit(1)).alias("n")))
-        store.replace_groups(spark, partial, fresh, ["lat", "lon", "year", "quarter"], touched,
-                             "year")
-
-    _maintained(spark, source_dir, out_dir, "station", refresh, file_glob, files_per_batch)
-    counts = _read_or_empty(spark, partial, "lat double, lon double, quarter int, sector int, "
-                            "n bigint")
+    group = ["lat", "lon", "year", "quarter"]
+
+    def touched_by(lines: DataFrame) -> DataFrame:
+        return lines.select("lat", "lon", "year", quarter_of("month").alias("quarter"))
+
+    def recompute(obs: DataFrame, touched: DataFrame) -> DataFrame:
+        rows = obs.withColumn("quarter", quarter_of("month")).join(touched, group, "left_semi")
+        return (rows.groupBy(*group, wind_sector("drct").alias("sector")).agg(F.count(F.lit(1)).alias("n"))
+                .select("lat", "lon", "quarter", "sector", "n", "year"))
+
+    counts = _maintained(spark, source_dir, out_dir, "station", "wind_by_year",
+                         "lat double, lon double, quarter int, sector int, n bigint",
+                         group, touched_by, recompute, file_glob, files_per_batch)
     return (counts.groupBy("lat", "lon", "quarter", "sector")
             .agg(F.sum("n").cast("bigint").alias("n")))
 
@@ -202,37 +205,28 @@ def wind_rose_stream(spark: SparkSession, source_dir: str, out_dir: str,
 def station_year_coverage_stream(spark: SparkSession, source_dir: str, out_dir: str,
                                  file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """Keep per-station yearly coverage current; touched station-years are recomputed."""
-    result = f"{out_dir}/coverage"
-
-    def refresh(winners: DataFrame, obs: DataFrame) -> None:
-        touched = winners.select("station", "year").distinct()
-        years = _years_of(touched)
-        rows = obs.filter(F.col("year").isin(years)).join(touched, ["station", "year"], "left_semi")
-        fresh = climate.station_year_coverage(rows)
-        store.replace_groups(spark, result, fresh, ["station", "year"], touched, "year")
+    def recompute(obs: DataFrame, touched: DataFrame) -> DataFrame:
+        return climate.station_year_coverage(obs.join(touched, ["station", "year"], "left_semi"))
 
-    _maintained(spark, source_dir, out_dir, "time", refresh, file_glob, files_per_batch)
-    return _read_or_empty(spark, result, "station string, year int, n_obs bigint, n_days bigint, "
-                          "first_time timestamp_ntz, last_time timestamp_ntz")
+    return _maintained(spark, source_dir, out_dir, "time", "coverage",
+                       "station string, year int, n_obs bigint, n_days bigint, "
+                       "first_time timestamp_ntz, last_time timestamp_ntz",
+                       ["station", "year"], lambda lines: lines.select("station", "year"), recompute,
+                       file_glob, files_per_batch)
 
 
 def snapshot_stream(spark: SparkSession, source_dir: str, requests: DataFrame, out_dir: str,
                     file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
     """Answer fixed instant requests while lines stream in; touched instants are recomputed."""
-    result = f"{out_dir}/snapshot"
     requests = requests.select("request_id", "instant")
 
-    def refresh(winners: DataFrame, obs: DataFrame) -> None:
-        # Requests whose instant one of the batch's lines falls on.
-        affected = (snapshot(winners, requests)
-                    .select("request_id", F.year("time").alias("year")).distinct())
-        years = _years_of(affected)
-        if not years:
-            return
-        wanted = requests.join(affected.select("request_id"), "request_id", "left_semi")
-        fresh = snapshot(obs.filter(F.col("year").isin(years)), wanted).withColumn(
-            "year", F.year("time"))
-        store.replace_groups(spark, result, fresh, ["request_id"], affected, "year")
-
-    _maintained(spark, source_dir, out_dir, "time", refresh, file_glob, files_per_batch)
-    return _read_or_empty(spark, result, SNAPSHOT_SCHEMA)
+    def touched_by(lines: DataFrame) -> DataFrame:
+        # Requests whose instant one of the lines falls on.
+        return snapshot(lines, requests).select("request_id", F.year("time").alias("year"))
+
+    def recompute(obs: DataFrame, touched: DataFrame) -> DataFrame:
+        wanted = requests.join(touched, "request_id", "left_semi")
+        return snapshot(obs, wanted).withColumn("year", F.year("time"))
+
+    return _maintained(spark, source_dir, out_dir, "time", "snapshot", SNAPSHOT_SCHEMA, ["request_id"],
+                       touched_by, recompute, file_glob, files_per_batch)

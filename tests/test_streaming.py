@@ -1,9 +1,11 @@
 """Streaming loads in several batches end at the same tables as the batch loads."""
 
+import pytest
+
 from compare import diff_rows
 from stationclimate.operators import clean
 from stationclimate.plans import load, position_climate
-from stationclimate.sources import raw
+from stationclimate.sources import raw, store
 from stationclimate.streaming import loaders
 
 
@@ -66,12 +68,41 @@ def test_quarantine_once_and_order_independent_merge(spark, data_root, scratch_d
     out = f"{scratch_dir}/one"
     first = loaders.load_stream(spark, f"{files}/updates", out, "time")
     assert first.count() > 0
-    loaders.ObservationSink(f"{out}/obs_by_time", "time")(
-        spark.read.parquet(f"{files}/reports"), 1)
-    got = load.read_obs(spark, f"{out}/obs_by_time")
+    table = loaders.StreamedTable(spark, out, "time")
+    loaders.BatchSink(table.waiting, table.key)(spark.read.parquet(f"{files}/reports"), 1)
+    got = table.merge().select(*clean.OBS_COLUMNS)
     want = load.merge_updates_by_time(spark, data_dir)
     assert diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) == []
     # The quarantine sink keeps every rejected line once, also when restarted.
     q1 = loaders.quarantine_stream(spark, f"{files}/reports", f"{scratch_dir}/q").count()
     q2 = loaders.quarantine_stream(spark, f"{files}/reports", f"{scratch_dir}/q").count()
     assert q1 == q2 == clean.rejected_reports(reports).count()
+
+
+def test_a_stop_between_any_two_steps_loses_nothing(spark, data_root, scratch_dir, monkeypatch):
+    data_dir, landing, out = f"{data_root}/odd", f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    _land_in_batches(spark, data_dir, landing, 3)
+    want = [tuple(r) for r in position_climate.daily_extremes(spark, data_dir).collect()]
+    real, calls = store.write_years, []
+
+    def stops(*args, **kwargs):
+        # The first write of each table stops after its files are there, but before they count.
+        calls.append(args[1])
+        if calls.count(args[1]) == 1:
+            monkeypatch.setattr(spark, "createDataFrame", None)
+        try:
+            real(*args, **kwargs)
+        finally:
+            monkeypatch.undo()
+            monkeypatch.setattr(store, "write_years", stops)
+
+    monkeypatch.setattr(store, "write_years", stops)
+    for _ in range(2):
+        with pytest.raises(TypeError):
+            loaders.daily_extremes_stream(spark, landing, out)
+    got = loaders.daily_extremes_stream(spark, landing, out)
+    assert diff_rows([tuple(r) for r in got.collect()], want) == []
+    # Three files were merged at once: one write for each table that stopped, and one that went through.
+    assert len(calls) == 4
+    # A run without new files writes nothing.
+    assert loaders.daily_extremes_stream(spark, landing, out).count() == len(want) and len(calls) == 4
