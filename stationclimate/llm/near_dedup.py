@@ -20,6 +20,8 @@ from stationclimate.llm import textarrays as ta
 from stationclimate.llm.components import components
 from stationclimate.llm.storage import keep
 
+#: Bytes of text that a task looks at together; its arrays take over a hundred times as much.
+SLICE_BYTES = 1 << 18
 #: Twenty bands of four values miss a pair of similarity 0.8 once in 37,000 times.
 BANDS, BAND_SIZE = 20, 4
 #: Of each signature value, four bits go along to tell apart what shares a band by
@@ -114,7 +116,7 @@ def _odd_shingles(shingle: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in ta.slices(batch):
+        for part in ta.slices(batch, max_bytes=SLICE_BYTES):
             shingle, bounds = shingles(part, size)
             values = signatures(shingle, bounds).view(np.uint64).reshape(-1, BANDS, BAND_SIZE)
             band = np.full((len(part), BANDS), np.arange(BANDS), np.uint64)
@@ -140,7 +142,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 def _multisets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Shingles of each text as a set, in which every further copy of one has a value of its own."""
     for batch in batches:
-        for part in ta.slices(batch):
+        for part in ta.slices(batch, max_bytes=SLICE_BYTES):
             shingle, bounds = shingles(part, size)
             order = np.lexsort((shingle, ta.owners(bounds)))
             texts, values = ta.owners(bounds)[order], shingle[order]

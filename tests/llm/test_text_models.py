@@ -1,8 +1,10 @@
 """Language, quality and repetition on held-out text, and repetition against plain counting."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 from stationclimate.llm import language_mix, perplexity, repetition_rules
@@ -48,7 +50,7 @@ def test_every_kind_of_bad_text_is_rejected(spark):
     texts = [good, "The " * 300, "the and " * 200, " ".join(w for w in words for _ in range(6)),
              " ".join(f"{w}###" for w in words), " ".join(f"{w.upper()}!!" for w in words), " | ".join(words)]
     frame = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id int, text string, lang string")
-    kept = frame.where(perplexity.is_good(F.col("text"), F.col("lang"), model)).collect()
+    kept = perplexity.keep_good(frame, model).collect()
     assert [r.doc_id for r in kept] == [0]
 
 
@@ -56,11 +58,49 @@ def test_odd_documents_for_quality(odd_documents, no_documents):
     labels = odd_documents.select("doc_id", F.lit(1).alias("quality"))
     for docs, marks in ((odd_documents, labels), (no_documents, labels), (odd_documents, labels.limit(0))):
         model = perplexity.fit_quality_model(docs, marks)
-        kept = odd_documents.where(perplexity.is_good(F.col("text"), F.col("lang"), model))
+        kept = perplexity.keep_good(odd_documents, model)
         assert not {3, 4} & {r.doc_id for r in kept.collect()}
     assert kept.count() == odd_documents.count() - 2
 
 
+def test_the_model_equals_plain_kneser_ney(spark):
+    random.seed(3)
+    texts = ["".join(random.choices("abc ", [5, 3, 1, 2], k=300)) for _ in range(20)]
+    got = perplexity.fit_trusted_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    code = lambda text: [0] * 3 + [int(perplexity._CLASS[b]) for b in text.encode()]
+    counts = {4: Counter(tuple(c[i: i + 4]) for c in map(code, texts) for i in range(len(c) - 3))}
+    for order in (3, 2, 1):
+        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
+
+    def discount(order, n):
+        of = Counter(counts[order].values())
+        if not (of[min(n, 3)] and of[min(n, 3) + 1]):
+            return 0.5
+        y, i = of[1] / max(of[1] + 2 * of[2], 1), min(n, 3)
+        return min(max(i - (i + 1) * y * of[i + 1] / of[i], 0.1), 0.95 * i)
+
+    def chance(gram):
+        order = len(gram)
+        if not order:
+            return 1 / perplexity.CLASSES
+        same = {g: n for g, n in counts[order].items() if g[:-1] == gram[:-1]}
+        if not same:
+            return chance(gram[1:])
+        n, total = same.get(gram, 0), sum(same.values())
+        left = sum(discount(order, m) for m in same.values()) / total
+        return (n - discount(order, n) if n else 0) / total + left * chance(gram[1:])
+
+    for gram in [*random.sample(sorted(counts[4]), 30), (2, 3, 4, 30), (0, 0, 0, 4), (9, 9, 9, 9)]:
+        place = sum(c * perplexity.CLASSES ** i for i, c in enumerate(reversed(gram)))
+        assert abs(got[place] - math.log(chance(gram))) < 1e-4
+
+
+def test_fitting_takes_a_bounded_number_of_documents(spark, odd_documents):
+    labels = odd_documents.select("doc_id", F.lit(1).alias("quality"))
+    some = perplexity.fit_quality_model(odd_documents, labels, most_trusted=2)
+    assert 0 < perplexity.keep_good(odd_documents.withColumn("trusted", F.lit(1)), some).count() <= odd_documents.count()
+
+
 def _plain(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     longest = [max((next((k for k in range(len(words)) if max(i, j) + k >= len(words)
