@@ -10,7 +10,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stationclimate.llm import bpe_codec, line_dedup, near_dedup, perplexity, source_mix
 
@@ -18,7 +17,7 @@ from stationclimate.llm import bpe_codec, line_dedup, near_dedup, perplexity, so
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that do not read like text labelled as good."""
     model = perplexity.fit_quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return docs.where(perplexity.is_good(F.col("text"), F.col("lang"), model))
+    return perplexity.keep_good(docs, model)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
