@@ -23,6 +23,8 @@ from tokenizers import Tokenizer
 from stationclimate.llm import textarrays as ta
 from stationclimate.llm import wordends
 
+#: Bytes of text that a task looks at together.
+SLICE_BYTES = 1 << 18
 #: Bytes of an unsplit word that are encoded as one leaf.
 LEAF = 32
 
@@ -38,7 +40,7 @@ class BpeCodec:
         spec["pre_tokenizer"] = {"type": "WhitespaceSplit"}
         self._ending = Tokenizer.from_str(json.dumps(spec))
         spec["model"]["end_of_word_suffix"] = None
-        self._inner = Tokenizer.from_str(json.dumps(spec))
+        self._inner_content = json.dumps(spec)
         letters = wordends.byte_letters()
         self._letters = {b: c for b, c in enumerate(letters)}
         names = {i: t for t, i in (vocab.ids | vocab.specials).items()}
@@ -48,6 +50,11 @@ class BpeCodec:
         self._written = np.frombuffer(b"".join(written), np.uint8)
         self._written_at = np.r_[0, np.cumsum([len(w) for w in written])]
 
+    @functools.cached_property
+    def _inner(self) -> Tokenizer:
+        """Encodes parts that don't end a word; only long words need it."""
+        return Tokenizer.from_str(self._inner_content)
+
     def _spell(self, word: str) -> str:
         return word.encode().decode("latin-1").translate(self._letters)
 
@@ -74,11 +81,12 @@ class BpeCodec:
     def _encode_parts(self, parts: list[tuple[str, bool]]) -> list[list[int]]:
         """Ids of parts of words; the flag tells whether a part ends its word."""
         found: list[list[int]] = [[] for _ in parts]
-        for tokenizer, ending in ((self._ending, True), (self._inner, False)):
+        for ending in (True, False):
             at = [i for i, (_, last) in enumerate(parts) if last == ending]
-            for i, e in zip(at, tokenizer.encode_batch([parts[i][0] for i in at],
-                                                       add_special_tokens=False)):
-                found[i] = e.ids
+            if at:
+                tokenizer = self._ending if ending else self._inner
+                for i, e in zip(at, tokenizer.encode_batch([parts[i][0] for i in at], add_special_tokens=False)):
+                    found[i] = e.ids
         return found
 
     def concatenate(self, words: list[str]) -> list[list[int]]:
@@ -153,7 +161,7 @@ def _codec(content: str) -> BpeCodec:
 def _round_trip(batches: Iterator[pa.RecordBatch], content: str) -> Iterator[pa.RecordBatch]:
     codec = _codec(content)
     for batch in batches:
-        for part in ta.slices(batch):
+        for part in ta.slices(batch, max_bytes=SLICE_BYTES):
             ids, bounds = codec.encode([t or "" for t in part.rows.column("text").to_pylist()])
             text, text_bounds = codec.decode(ids, bounds)
             packed = ids.astype("<u4")

@@ -35,7 +35,6 @@ class Vocabulary:
     specials: dict[str, int]
 
 
-@functools.lru_cache(maxsize=2)
 def vocabulary(content: str) -> Vocabulary:
     """Parse the JSON text of a tokenizer file; refuse one of another kind."""
     spec = json.loads(content)
