@@ -277,10 +277,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """The documents with only the one of the smallest id left of every class; all columns stay."""
+    """The documents with only the one of the smallest id left of every class; all columns stay.
+
+    Rows that share that id all stay, and so do rows without an id.
+    """
     copies = near_duplicates(docs, similarity, shingle_words).where("doc_id != class_id").select(
         F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, F.col("doc_id").cast("bigint") == F.col("copy_id"), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.join(copies, F.col("row.doc_id").cast("bigint") == F.col("copy_id"), "left_anti").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

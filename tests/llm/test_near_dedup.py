@@ -59,3 +59,12 @@ def test_odd_documents(odd_documents, no_documents):
     assert kept.columns == odd_documents.columns
     assert not {1, 2} & {r.doc_id for r in kept.collect()}
     assert near_dedup.near_duplicates(no_documents).count() == 0
+
+
+def test_dropping_keeps_columns_of_any_name_and_rows_without_an_id(spark):
+    text = "one text of more than five words that stands here twice"
+    docs = spark.createDataFrame([(1, text, 7), (2, text, 7), (None, text, 7), (1, text, 7), (3, "another text", 7)],
+                                 "doc_id int, text string, copy_id int")
+    left = near_dedup.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(r.doc_id or 0 for r in left.collect()) == [0, 1, 1, 3]
