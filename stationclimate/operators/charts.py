@@ -46,14 +46,14 @@ def wind_rose_grid(rose: DataFrame, by: Sequence[str] = ("lat", "lon")) -> DataF
 
     ``theta`` is the polar angle ``sector * pi / 4`` of the cell.
     """
-    by = list(by)
-    cells = (rose.select(*by).distinct()
-             .withColumn("quarter", F.explode(F.sequence(F.lit(1), F.lit(4))))
+    cell = F.struct(F.col("quarter").cast("int").alias("quarter"), F.col("sector").cast("int").alias("sector"))
+    # A group has one count for each cell, so its map is small.
+    counts = rose.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct(cell.alias("cell"), "n"))).alias("counts"))
+    cells = (counts.withColumn("quarter", F.explode(F.sequence(F.lit(1), F.lit(4))))
              .withColumn("sector", F.explode(F.sequence(F.lit(1), F.lit(8)))))
-    keys = [*by, "quarter", "sector"]
-    return (cells.join(rose.select(*keys, "n"), keys, "left")
-            .select(*keys, F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-                    (F.col("sector") * F.lit(math.pi / 4)).alias("theta")))
+    return cells.select(*by, "quarter", "sector",
+                        F.coalesce(F.try_element_at("counts", cell), F.lit(0)).cast("bigint").alias("n"),
+                        (F.col("sector") * F.lit(math.pi / 4)).alias("theta"))
 
 
 def snapshot_markers(snapshot: DataFrame) -> DataFrame:

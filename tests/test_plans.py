@@ -44,3 +44,9 @@ def test_snapshot_prunes_year_partitions(spark, data_root, scratch_dir):
     assert scans and all("year" in line.split("PartitionFilters: ")[1].split("]")[0]
                          and "2012" in line.split("PartitionFilters: ")[1].split("]")[0]
                          for line in scans)
+
+
+def test_wind_rose_grid_reads_and_cleans_the_reports_once(spark, data_root):
+    plan = _plan(position_climate.wind_rose_grid(spark, f"{data_root}/sf0.001"))
+    # The initial plan, before anything runs.
+    assert plan.count("FileScan") == 1 and "Join" not in plan
