@@ -4,18 +4,19 @@ Two lines at most ``e`` edits apart, of which one is cut in ``e + 1`` segments,
 have one of these segments in common, shifted by no more than the edits allow.
 Every different line is therefore listed under its segments and looks up the
 segments that lines of its length, or a little shorter, could share with it.
-What meets is verified with a banded edit distance.
+What meets is verified with a banded edit distance and joined to classes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationclimate.llm.components import components
 from stationclimate.llm.storage import keep
 
-_BITS = 32
+#: Draws of a line to compare with all that share its segments before pairs are taken one by one.
+MAX_DRAWS = 6
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -50,96 +51,130 @@ def _looked_up(line: Column, length: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
-def _odd_words(line: Column) -> Column:
-    """32 bits for the words that stand an odd number of times in a line.
+def _odd(parts: Column) -> Column:
+    """64 bits for the parts that stand an odd number of times in a line, each at a bit of its hash."""
+    return F.aggregate(parts, F.lit(0).cast("bigint"), lambda bits, part: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(part).bitwiseAND(63))))
 
-    Each word counts for one bit, chosen by its hash. An edit changes three bits
-    at most: a space more or less turns one word into two, or two into one.
+
+def _may_match(other: str, edits: int) -> Column:
+    """Whether a line could be within ``edits`` of another one.
+
+    An edit changes two characters at most, and three words: a space more or
+    less turns one word into two, or two into one.
+    """
+    def changed(column: str) -> Column:
+        return F.bit_count(F.col(column).bitwiseXOR(F.col(other + column)))
+
+    return (changed("characters") <= 2 * edits) & (changed("words") <= 3 * edits)
+
+
+def _meeting_lines(lines: DataFrame, edits: int) -> DataFrame:
+    """The different lines that share a segment with another one, and these segments."""
+    # This asks for every column, so that segments and texts use one shuffle of the lines.
+    known = lines.where(F.col("place").isNotNull() & F.col("line").isNotNull())
+    line, length = F.col("line"), F.length("line")
+    entries = known.select("key", "check", F.posexplode(
+        F.concat(_listed(line, length, edits), _looked_up(line, length, edits))).alias("number", "segment"))
+    # A line that only looks a segment up meets those listed there, not others that look it up.
+    together = Window.partitionBy("segment")
+    met = (entries.withColumn("n", F.count("*").over(together)).withColumn("least", F.min("number").over(together))
+           .where((F.col("n") > 1) & (F.col("least") <= edits)).groupBy("key", "check")
+           .agg(F.collect_list(F.struct("segment", (F.col("number") <= edits).alias("listed"))).alias("segments")))
+    return known.join(met, ["key", "check"]).select(
+        F.struct("place", "key", "check").alias("node"), "line", "segments",
+        _odd(F.split("line", " ")).alias("words"), _odd(F.split("line", "")).alias("characters"))
+
+
+def _linked(links: DataFrame | None, pairs: DataFrame, lines: DataFrame, edits: int) -> tuple[DataFrame, DataFrame]:
+    """All links so far with those among new pairs, and the class of each linked line."""
+    found = pairs.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")).distinct()
+    for side in ("high", "low"):
+        found = found.join(lines.select(F.col("node").alias(side), F.col("line").alias(f"{side}_line")), side)
+    found = keep(found.where(F.levenshtein(F.col("high_line"), F.col("low_line"), edits) >= 0).select("high", "low"))
+    links = found if links is None else links.unionByName(found)
+    return links, keep(components(links))
+
+
+def _near_lines(different: DataFrame, edits: int) -> DataFrame:
+    """For each different line within ``edits`` of others, the place of the first line of its class.
+
+    Of the lines listed under a segment, one drawn at random is compared with all
+    that meet there, so many variants of a line take one comparison each. After
+    some draws, those that are still in different classes are compared in pairs.
     """
-    return F.aggregate(F.split(line, " "), F.lit(0).cast("bigint"), lambda bits, word: bits.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(word).bitwiseAND(_BITS - 1))))
-
-
-def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """For each different line with earlier ones within ``edits``: the earliest place and all documents."""
-    length = F.length("line")
-    # This asks for every column, so that both sides and the texts below use one shuffle of the lines.
-    known = lines.where(F.col("place.doc_id").isNotNull() & F.col("odd_words").isNotNull())
-
-    def side(name: str, segments: Column) -> DataFrame:
-        # Check and words share one value, to keep these many rows short.
-        trait = F.shiftleft(F.col("check").cast("bigint"), _BITS).bitwiseOR(F.col("odd_words"))
-        return known.select(F.col("key").alias(f"{name}_key"), trait.alias(f"{name}_trait"),
-                            F.explode(segments).alias("segment"))
-
-    x, y = (F.struct(F.col(f"{n}_key").alias("key"), F.col(f"{n}_trait").alias("trait")) for n in "xy")
-    changed = F.col("x_trait").bitwiseXOR(F.col("y_trait")).bitwiseAND((1 << _BITS) - 1)
-    listed = _listed(F.col("line"), length, edits)
-    alike = (x != y) & (F.bit_count(changed) <= 3 * edits)
-    same_place = side("x", listed).join(side("y", listed), "segment").where(alike & (x < y))
-    moved = side("x", listed).join(side("y", _looked_up(F.col("line"), length, edits)), "segment").where(alike)
-    pairs = (same_place.unionByName(moved)
-             .select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
-             .select(*[c for n in "ab" for c in (
-                 F.col(f"{n}.key").alias(f"{n}_key"),
-                 F.shiftright(f"{n}.trait", _BITS).cast("int").alias(f"{n}_check"))]))
-    found = pairs
-    for name in "ab":
-        found = found.join(
-            known.select(F.col("key").alias(f"{name}_key"), F.col("check").alias(f"{name}_check"),
-                         F.col("line").alias(f"{name}_line"), F.col("place").alias(f"{name}_place")),
-            [f"{name}_key", f"{name}_check"])
-    found = found.where(F.levenshtein(F.col("a_line"), F.col("b_line"), edits) >= 0)
-    a_first = F.col("a_place") < F.col("b_place")
-    return found.select(
-        F.when(a_first, F.col("b_key")).otherwise(F.col("a_key")).alias("key"),
-        F.when(a_first, F.col("b_check")).otherwise(F.col("a_check")).alias("check"),
-        F.least("a_place", "b_place").alias("like")).groupBy("key", "check").agg(
-        F.min("like").alias("like"), F.count("*").alias("n_links"),
-        F.collect_set("like.doc_id").alias("near_doc_ids"))
+    lines = keep(_meeting_lines(different, edits))
+    members = lines.select("node", "words", "characters", F.explode("segments").alias("at")).select(
+        "at.*", "node", "words", "characters")
+    n_lines, links, left = lines.count(), None, None
+    placed = members.withColumn("root", F.col("node"))
+    for draw in range(MAX_DRAWS):
+        drawn = placed.where("listed").groupBy("segment").agg(F.min(F.struct(
+            F.xxhash64(F.lit(draw), "node").alias("order"), "node", "root", "words", "characters")).alias("drawn"))
+        pairs = placed.join(drawn, "segment").where(
+            (F.col("root") != F.col("drawn.root")) & _may_match("drawn.", edits))
+        links, roots = _linked(links, pairs.select("node", F.col("drawn.node").alias("other")), lines, edits)
+        placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        mixed = placed.groupBy("segment").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
+        placed = keep(placed.join(mixed.select("segment"), "segment", "left_semi"))
+        before, left = left or float("inf"), placed.groupBy("segment").count().agg(F.sum(F.col("count") ** 2)).first()[0] or 0
+        if left <= n_lines or left > 0.9 * before:
+            break
+    if left:
+        others = placed.where("listed").select("segment", F.col("node").alias("other"), *[
+            F.col(c).alias(f"other_{c}") for c in ("root", "words", "characters")])
+        pairs = placed.join(others, "segment").where(
+            (F.col("root") != F.col("other_root")) & _may_match("other_", edits))
+        links, roots = _linked(links, pairs.select("node", "other"), lines, edits)
+    return roots.where("root < node").select("node.key", "node.check", F.col("root.place").alias("near"))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> DataFrame:
-    """Every line that repeats an earlier one, with ``like_doc_id``, ``n_links`` and ``near_doc_ids``.
-
-    ``doc_id`` and ``line_no`` say where it is. Lines are compared without white space around them; earlier means a smaller
-    document id, then a smaller line number (from 0). ``like_doc_id`` has the
-    earliest equal line or, for a line seen for the first time, the earliest
-    one within ``edits``; ``n_links`` counts the different earlier lines within
-    ``edits``, and ``near_doc_ids`` has the documents of these where the line is seen
-    for the first time. Lines shorter than ``min_chars`` are edits apart by chance, so they
-    only count where they are equal and hold a letter or digit.
+    """Every line that repeats an earlier one: ``doc_id``, ``line_no``, ``key`` and ``like_doc_id``.
+
+    Lines that are equal, or connected by steps of at most ``edits``, are a class.
+    The earliest of a class is no repetition, and ``like_doc_id`` is its document.
+    Lines are compared without white space around them; earlier means a smaller
+    document id, then a smaller line number (from 0). ``key`` is a hash of the line.
+    Lines shorter than ``min_chars`` are edits apart by chance, so they only count
+    where they are equal and hold a letter or digit.
+
+    Documents without an id come last: their lines count, but repeat nothing that
+    has an id. Rows that share an id are one document: at equal line numbers, neither repeats the other.
     """
     long = F.length("line") >= min_chars
     lines = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                          F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .withColumn("line", F.btrim("line", F.lit(" \t\r"))).where(long | F.col("line").rlike(r"[\p{L}\p{N}]"))
              .withColumn("key", F.xxhash64("line")).withColumn("check", F.hash("line"))
-             .withColumn("place", F.struct("doc_id", "line_no")))
-    different = lines.where(long).groupBy("key", "check").agg(
-        F.min("place").alias("place"), F.first("line").alias("line"),
-        F.first(_odd_words(F.col("line"))).alias("odd_words"))
+             .withColumn("place", F.struct(F.col("doc_id").isNull().alias("unnamed"),
+                                           F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "line_no")))
+    different = lines.where(long).groupBy("key", "check").agg(F.min("place").alias("place"), F.first("line").alias("line"))
     near = _near_lines(different, edits)
     copies = (lines.groupBy("key", "check").agg(F.min("place").alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
-    marked = copies.join(near, ["key", "check"], "full_outer")
-    repeated = lines.select("key", "check", "place").join(marked, ["key", "check"])
-    is_copy = F.coalesce(F.col("place") > F.col("first"), F.lit(False))
-    return repeated.where(is_copy | F.col("like").isNotNull()).select(
-        "place.doc_id", "place.line_no",
-        F.when(is_copy, F.col("first.doc_id")).otherwise(F.col("like.doc_id")).alias("like_doc_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.when(~is_copy, F.col("near_doc_ids")).alias("near_doc_ids"))
+    marked = copies.join(near, ["key", "check"], "full_outer").select(
+        "key", "check", F.coalesce("near", "first").alias("first"))
+    return (lines.select("key", "check", "place").join(marked, ["key", "check"])
+            .where((F.col("place") > F.col("first")) & ~F.col("place.unnamed"))
+            .select("place.doc_id", "place.line_no", "key", F.col("first.doc_id").alias("like_doc_id")))
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> DataFrame:
     """The documents without lines that repeat an earlier one; all columns stay.
 
     Of equal or nearly equal lines, the first stays. A document that loses all
-    its words goes; one that had none stays as it is.
+    its words goes; one that had none stays as it is, and so does one without an id.
     """
-    gone = repeated_lines(docs, edits, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
+    def mark(number: Column, key: Column) -> Column:
+        return F.xxhash64(number, key)
+
+    gone = repeated_lines(docs, edits, min_chars).groupBy("doc_id").agg(
+        F.collect_set(mark(F.col("line_no"), F.col("key"))).alias("gone"))
     rows = docs.select(F.struct("*").alias("row"))
-    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
+    # The hash of the line is part of the mark, as rows that share an id may have other texts.
+    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains(
+        "gone", mark(i, F.xxhash64(F.btrim(line, F.lit(" \t\r")))))), "\n")
     cleaned = (rows.join(gone, F.col("row.doc_id").cast("bigint") == F.col("doc_id"), "left")
                .withColumn("left", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(left)))
     return cleaned.where(F.col("gone").isNull() | F.col("left").rlike(r"\S")).select(
@@ -150,20 +185,21 @@ def document_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored document, its repeated lines, the document each repeats, and its class.
 
     A class is connected by equal or nearly equal lines; its id is the smallest
-    document id in it. ``like_doc_ids`` goes with ``repeated_lines``, place by place.
+    document id in it. ``like_doc_ids`` goes with ``repeated_lines``, place by place:
+    it has the document with the first line of the line's class. ``n_links`` counts
+    the different other documents among them.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     repeated = keep(repeated_lines(docs))
-    earlier = F.explode(F.array_union(F.array("like_doc_id"), F.coalesce(
-        "near_doc_ids", F.array().cast("array<bigint>"))))
-    classes = components(repeated.select(F.col("doc_id").alias("high"), earlier.alias("low")).where("high > low"))
+    classes = components(repeated.select(F.col("doc_id").alias("high"), F.col("like_doc_id").alias("low")).where("high > low"))
     found = repeated.groupBy("doc_id").agg(
-        F.count("*").alias("n_repeated"), F.sum("n_links").alias("n_links"),
-        F.sort_array(F.collect_list(F.struct("line_no", "like_doc_id"))).alias("lines"))
+        F.sort_array(F.collect_set(F.struct("line_no", "like_doc_id"))).alias("lines"))
     everyone = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"))
     classes = classes.select(F.col("node").alias("doc_id"), "root")
     return everyone.join(found, "doc_id", "left").join(classes, "doc_id", "left").select(
         "doc_id", F.coalesce("root", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_repeated", F.lit(0)).alias("n_repeated"),
+        F.coalesce(F.size(F.array_remove(F.array_distinct("lines.like_doc_id"), F.col("doc_id"))), F.lit(0))
+        .cast("bigint").alias("n_links"),
+        F.coalesce(F.size("lines"), F.lit(0)).cast("bigint").alias("n_repeated"),
         F.coalesce("lines.line_no", F.array().cast("array<int>")).alias("repeated_lines"),
         F.coalesce("lines.like_doc_id", F.array().cast("array<bigint>")).alias("like_doc_ids"))

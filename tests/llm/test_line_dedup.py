@@ -23,24 +23,47 @@ def _edited(text, edits):
     return "".join(text).strip()
 
 
+def _expected(documents, edits, min_chars):
+    """Repeated lines by comparing all pairs of different lines and following every link."""
+    lines = [(i, n, x) for i, t in documents for n, x in enumerate(t.split("\n")) if len(x) >= min_chars]
+    first = {}
+    for i, n, x in lines:
+        first.setdefault(x, (i, n))
+    root = dict(first)
+    links = [(x, y) for x in first for y in first if x < y and _distance(x, y) <= edits]
+    while any(root[x] != root[y] for x, y in links):
+        for x, y in links:
+            root[x] = root[y] = min(root[x], root[y])
+    return {(i, n): root[x][0] for i, n, x in lines if root[x] < (i, n)}
+
+
+def _found(spark, documents, edits, min_chars):
+    frame = spark.createDataFrame(documents, "doc_id bigint, text string")
+    return {(r.doc_id, r.line_no): r.like_doc_id for r in line_dedup.repeated_lines(frame, edits, min_chars).collect()}
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_repeated_lines_equal_a_comparison_of_all_lines(spark, edits):
     random.seed(edits)
     base = ["".join(random.choice("abcde ") for _ in range(12)).strip() for _ in range(8)]
     documents = [(i, "\n".join(_edited(random.choice(base), random.randrange(4)) for _ in range(4)))
                  for i in range(60)]
-    lines = [(i, n, x) for i, t in documents for n, x in enumerate(t.split("\n")) if len(x) >= 6]
-    first = {}
-    for i, n, x in lines:
-        first.setdefault(x, (i, n))
-    expected = {}
-    for i, n, x in lines:
-        near = [p for y, p in first.items() if y != x and p < first[x] and _distance(x, y) <= edits]
-        if first[x] < (i, n) or near:
-            expected[i, n] = (first[x] if first[x] < (i, n) else min(near))[0], len(near)
-    frame = spark.createDataFrame(documents, "doc_id bigint, text string")
-    found = line_dedup.repeated_lines(frame, edits, 6).collect()
-    assert {(r.doc_id, r.line_no): (r.like_doc_id, r.n_links) for r in found} == expected
+    assert _found(spark, documents, edits, 6) == _expected(documents, edits, 6)
+
+
+def test_many_variants_of_one_line(spark):
+    random.seed(3)
+    base = "".join(random.choice("abcdefghij ") for _ in range(60)).strip()
+    documents = [(i, _edited(base, random.randrange(7))) for i in range(300)]
+    assert _found(spark, documents, 2, 40) == _expected(documents, 2, 40)
+
+
+def test_documents_without_an_id_or_with_a_shared_one(spark):
+    line, other = "a line that stands in several of these invented documents", "a quite different line under the same id"
+    rows = [(None, line), (2, line), (3, line), (3, other), (None, f"{line}\n{other}")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = line_dedup.drop_repeated_lines(frame).collect()
+    assert sorted(left, key=str) == sorted([r for r in frame.collect() if r != (3, line)], key=str)
 
 
 def test_short_lines_repeat_where_they_are_equal(spark):
@@ -57,7 +80,7 @@ def test_classes_join_all_documents_with_like_lines(spark, tmp_path):
     spark.createDataFrame([*texts.items()], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = {r.doc_id: r for r in line_dedup.document_repeated_lines(spark, str(tmp_path)).collect()}
     assert {i: r.class_id for i, r in found.items()} == {1: 1, 3: 1, 5: 1, 9: 1, 11: 1, 12: 12}
-    assert (found[11].repeated_lines, found[11].like_doc_ids) == ([0, 2], [3, 9])
+    assert (found[11].repeated_lines, found[11].like_doc_ids) == ([0, 2], [1, 9])
 
 
 def test_odd_documents(odd_documents, no_documents):
