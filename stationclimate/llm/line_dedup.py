@@ -19,36 +19,32 @@ from stationclimate.llm.storage import keep
 MAX_DRAWS = 6
 
 
-def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
-    start = F.floor(length * i / parts)
-    return start, F.floor(length * (i + 1) / parts) - start
+def _places(edits: int) -> list[tuple[int, int, int]]:
+    """Where a line has segments to list and to look up: ``(shorter, i, shift)``.
 
-
-def _listed(line: Column, length: Column, edits: int) -> Column:
-    """Keys of the segments of a line."""
-    keys = []
-    for i in range(edits + 1):
-        start, size = _segment(length, i, edits + 1)
-        keys.append(F.xxhash64(length, F.lit(i), F.substring(line, start + 1, size)))
-    return F.array(*keys)
-
-
-def _looked_up(line: Column, length: Column, edits: int) -> Column:
-    """Keys of the segments that lines up to ``edits`` shorter could share with this one.
-
-    With ``i`` segments before it, a shared segment has moved by at most ``i``
-    from the front and by at most ``edits - i`` from the back. Lines of the same
-    length that share one in the same place meet under their listed keys.
+    Each is segment ``i`` of a line that is ``shorter`` by so many characters,
+    moved by ``shift``. With ``i`` segments before it, a shared segment has moved
+    by at most ``i`` from the front and by at most ``edits - i`` from the back.
+    The first ``edits + 1`` are the segments of the line itself, which it lists.
     """
-    keys = []
-    for shorter in range(edits + 1):
-        other = length - shorter
-        for i in range(edits + 1):
-            start, size = _segment(other, i, edits + 1)
-            for shift in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1):
-                if shorter or shift:
-                    keys.append(F.xxhash64(other, F.lit(i), F.substring(line, start + shift + 1, size)))
-    return F.array(*keys)
+    listed = [(0, i, 0) for i in range(edits + 1)]
+    return listed + [(shorter, i, shift) for shorter in range(edits + 1) for i in range(edits + 1)
+                     for shift in range(max(-i, shorter - edits + i), min(i, shorter + edits - i) + 1)
+                     if shorter or shift]
+
+
+def _segments(lines: DataFrame, edits: int) -> DataFrame:
+    """``key, check, segment, listed`` for all segments that each line lists or looks up."""
+    places = F.array(*[F.struct(*[F.lit(x).alias(n) for n, x in zip(("shorter", "i", "shift"), place)])
+                       for place in _places(edits)])
+    # With four bytes for every character, a segment is found without reading the line up to it.
+    each = lines.select("key", "check", F.encode("line", "UTF-32").alias("line")).select(
+        "key", "check", "line", F.inline(places))
+    other, i, parts = F.shiftright(F.octet_length("line"), 2) - F.col("shorter"), F.col("i"), edits + 1
+    start, end = F.floor(other * i / parts), F.floor(other * (i + 1) / parts)
+    return each.select(
+        "key", "check", F.xxhash64(other, i, F.substring("line", (start + F.col("shift")) * 4 + 1, (end - start) * 4)).alias("segment"),
+        ((F.col("shorter") == 0) & (F.col("shift") == 0)).alias("listed"))
 
 
 def _odd(parts: Column) -> Column:
@@ -73,14 +69,11 @@ def _meeting_lines(lines: DataFrame, edits: int) -> DataFrame:
     """The different lines that share a segment with another one, and these segments."""
     # This asks for every column, so that segments and texts use one shuffle of the lines.
     known = lines.where(F.col("place").isNotNull() & F.col("line").isNotNull())
-    line, length = F.col("line"), F.length("line")
-    entries = known.select("key", "check", F.posexplode(
-        F.concat(_listed(line, length, edits), _looked_up(line, length, edits))).alias("number", "segment"))
     # A line that only looks a segment up meets those listed there, not others that look it up.
     together = Window.partitionBy("segment")
-    met = (entries.withColumn("n", F.count("*").over(together)).withColumn("least", F.min("number").over(together))
-           .where((F.col("n") > 1) & (F.col("least") <= edits)).groupBy("key", "check")
-           .agg(F.collect_list(F.struct("segment", (F.col("number") <= edits).alias("listed"))).alias("segments")))
+    met = (_segments(known, edits).withColumn("n", F.count("*").over(together))
+           .withColumn("any_listed", F.max("listed").over(together)).where("n > 1 and any_listed")
+           .groupBy("key", "check").agg(F.collect_list(F.struct("segment", "listed")).alias("segments")))
     return known.join(met, ["key", "check"]).select(
         F.struct("place", "key", "check").alias("node"), "line", "segments",
         _odd(F.split("line", " ")).alias("words"), _odd(F.split("line", "")).alias("characters"))
