@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationclimate.operators.clean import KEY_BY_TIME, MEASURE_COLUMNS, TEXT_COLUMNS
+from stationclimate.sources.store import latest_per_key
 
 
 def duplicate_key_audit(valid: DataFrame) -> DataFrame:
@@ -156,3 +157,33 @@ def station_position_history(by_time: DataFrame) -> DataFrame:
     days = _stays(rows, ["station", "date"], ["first_time", "lat", "lon"]).withColumnRenamed("stay", "part")
     return _stays(days, ["station"], ["date", "part"]).select(
         "station", "lat", "lon", "first_time", "last_time", "n_obs")
+
+
+def delivery_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Every value that a later delivery changes in the time-keyed observations.
+
+    Both are kept report lines with ``seq``. ``change`` is ``corrected`` where the key
+    was stored before, else ``added``. Only stored lines whose key is
+    delivered again are de-duplicated and compared.
+    """
+    new = latest_per_key(delivered, KEY_BY_TIME)
+    old = latest_per_key(stored.join(new.select(*KEY_BY_TIME), KEY_BY_TIME, "left_semi"), KEY_BY_TIME)
+    values = [*MEASURE_COLUMNS, *TEXT_COLUMNS]
+    both = (new.select(*KEY_BY_TIME, "seq", F.struct(*values).alias("new"))
+            .join(old.select(*KEY_BY_TIME, F.col("seq").alias("old_seq"), F.struct(*values).alias("old")),
+                  KEY_BY_TIME, "left")
+            .filter(F.col("old_seq").isNull() | (F.col("seq") > F.col("old_seq"))))
+
+    def field(name: str) -> F.Column:
+        number = name in MEASURE_COLUMNS
+        nothing = F.lit(None).cast("string" if number else "double")
+        sides = [F.col(f"{side}.{name}") for side in ("old", "new")]
+        numbers, texts = (sides, [nothing] * 2) if number else ([nothing] * 2, sides)
+        return F.struct(F.lit(name).alias("field"), numbers[0].alias("old_number"), numbers[1].alias("new_number"),
+                        texts[0].alias("old_text"), texts[1].alias("new_text"))
+
+    change = F.when(F.col("old_seq").isNull(), "added").otherwise("corrected")
+    return (both.select(*KEY_BY_TIME, change.alias("change"), F.inline(F.array(*map(field, values))))
+            .filter(~(F.col("old_number").eqNullSafe(F.col("new_number"))
+                      & F.col("old_text").eqNullSafe(F.col("new_text"))))
+            .select(*KEY_BY_TIME, "field", "change", "old_number", "new_number", "old_text", "new_text"))

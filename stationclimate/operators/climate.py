@@ -23,6 +23,8 @@ from stationclimate.functions.exprs import (
     wind_sector,
     ymd_label,
 )
+from stationclimate.operators.lookup import nearest_in_group
+from stationclimate.sources.store import ensure_checkpoint_dir
 
 POSITION = ("lat", "lon")
 
@@ -208,3 +210,80 @@ def monthly_anomalies(means: DataFrame, first_year: int = 2011, last_year: int =
     return means.join(normals, [*POSITION, "month"], "left").select(
         *POSITION, "year", "month", "tmp_mean", "tmp_normal",
         round_half_even(F.col("tmp_mean") - F.col("tmp_normal"), 2).alias("anomaly"))
+
+
+#: Present-weather codes that tell of each kind of weather.
+WEATHER_CODES = {"rain": ("RA", "DZ"), "snow": ("SN",), "thunder": ("TS",), "fog": ("FG",)}
+
+
+def daily_weather(obs: DataFrame) -> DataFrame:
+    """The weather record of each position and day with readings, rounded to 2 decimals.
+
+    ``sector`` is the most frequent wind sector, the smallest of several, and null if
+    no direction lies within 0 to 360. Weather in the vicinity (codes that begin
+    with ``VC``) doesn't count as rain, snow, thunder or fog.
+    """
+    means = {"tmp": "tmp_mean", "dwp": "dwp_mean", "relh": "relh_mean", "alti": "alti_mean", "sknt": "sknt_mean"}
+    sectors = range(1, 9)
+
+    def seen(codes: tuple[str, ...]) -> F.Column:
+        here = F.col("wxcodes").rlike(rf"(?<!\S)(?!VC)\S*(?:{'|'.join(codes)})")
+        return F.coalesce(F.bool_or(here), F.lit(False))
+
+    days = obs.withColumn("sector", wind_sector("drct")).groupBy(*POSITION, "date").agg(
+        F.count(F.lit(1)).alias("n_obs"),
+        *[F.sum(micro_units(c)).alias(c) for c in means],
+        F.max("tmp").alias("tmp_max"), F.min("tmp").alias("tmp_min"),
+        F.min("vsby").alias("vsby_min"), F.max("sknt").alias("sknt_max"),
+        F.array(*[F.count_if(F.col("sector") == i) for i in sectors]).alias("sectors"),
+        *[seen(codes).alias(name) for name, codes in WEATHER_CODES.items()])
+    most = F.array_max("sectors")
+    exact = {name: ratio_half_even(c, "n_obs", 2).alias(name) for c, name in means.items()}
+    ends = {c: round_half_even(c, 2).alias(c) for c in ("tmp_max", "tmp_min", "vsby_min", "sknt_max")}
+    return days.select(
+        *POSITION, "date", "n_obs", exact["tmp_mean"], ends["tmp_max"], ends["tmp_min"], exact["dwp_mean"],
+        exact["relh_mean"], exact["alti_mean"], ends["vsby_min"], exact["sknt_mean"], ends["sknt_max"],
+        F.when(most > 0, F.array_position("sectors", most)).cast("int").alias("sector"), *WEATHER_CODES)
+
+
+def complete_days(obs: DataFrame, first_year: int = 2011, last_year: int = 2014) -> DataFrame:
+    """Daily extremes of every position on every day of the given years, gaps filled from nearby.
+
+    A day without readings takes those of the nearest position that has some
+    (``donor_lat, donor_lon``), shifted by the difference between the normal
+    temperatures of both positions in that month. It stays ``missing`` if no position
+    has readings that day, or the position never has any in that month.
+
+    Observations are read once, into a stored table of days.
+    """
+    ensure_checkpoint_dir(obs.sparkSession)
+    days = (obs.filter(F.col("year").between(first_year, last_year))
+            .groupBy(*POSITION, "date", "year", "month").agg(
+                F.max("tmp").alias("tmp_max"), F.min("tmp").alias("tmp_min"),
+                F.sum(micro_units("tmp")).alias("tmp_s"), F.count(F.lit(1)).alias("n"))
+            .checkpoint(eager=True))
+    means = days.groupBy(*POSITION, "year", "month").agg(
+        ratio_half_even(F.sum("tmp_s"), F.sum("n"), 2).alias("tmp_mean"))
+    normals = monthly_normals(means, first_year, last_year).drop("n_years")
+    every_day = F.explode(F.sequence(F.make_date(F.lit(first_year), F.lit(1), F.lit(1)),
+                                     F.make_date(F.lit(last_year), F.lit(12), F.lit(31)))).alias("date")
+    known = days.select(*POSITION, "date", round_half_even("tmp_max", 2).alias("tmp_max"),
+                        round_half_even("tmp_min", 2).alias("tmp_min"))
+    series = (days.select(*POSITION).distinct().select(*POSITION, every_day).withColumn("month", F.month("date"))
+              .join(known, [*POSITION, "date"], "left").join(normals, [*POSITION, "month"], "left")
+              .drop("month").checkpoint(eager=True))
+
+    observed = F.col("tmp_max").isNotNull()
+    gaps = series.filter(~observed & F.col("tmp_normal").isNotNull()).select(
+        "date", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
+    donors = nearest_in_group(gaps, series.filter(observed), "date").select(
+        "date", F.col("p_lat").alias("lat"), F.col("p_lon").alias("lon"), "nearest")
+
+    def filled(c: str) -> F.Column:
+        moved = F.col(f"nearest.{c}") + F.col("tmp_normal") - F.col("nearest.tmp_normal")
+        return F.coalesce(c, round_half_even(moved, 2)).alias(c)
+
+    source = F.when(observed, "observed").when(F.col("nearest").isNotNull(), "filled").otherwise("missing")
+    return series.join(donors, [*POSITION, "date"], "left").select(
+        *POSITION, "date", filled("tmp_max"), filled("tmp_min"), source.alias("source"),
+        F.col("nearest.lat").alias("donor_lat"), F.col("nearest.lon").alias("donor_lon"))

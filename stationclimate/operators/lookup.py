@@ -8,7 +8,7 @@ opened.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationclimate.functions.exprs import degree_distance, round_half_even
@@ -61,6 +61,28 @@ def _in_cells(positions: DataFrame, cells: int) -> DataFrame:
     return positions.withColumn("cell", steps[0] * cells + steps[1])
 
 
+def _boxes(positions: DataFrame, *group: str) -> DataFrame:
+    """The bounding boxes of all cells that hold positions, in one row per group."""
+    return (positions.groupBy(*group, "cell").agg(
+                F.min("lat").alias("south"), F.max("lat").alias("north"),
+                F.min("lon").alias("west"), F.max("lon").alias("east"))
+            .groupBy(*group).agg(F.collect_list(F.struct("cell", "south", "north", "west", "east")).alias("boxes")))
+
+
+def _least(box: Column) -> Column:
+    """The rounded distance from a point to the nearest corner or edge of a box."""
+    lat = F.greatest(box["south"] - F.col("p_lat"), F.col("p_lat") - box["north"], F.lit(0.0))
+    lon = F.greatest(box["west"] - F.col("p_lon"), F.col("p_lon") - box["east"], F.lit(0.0))
+    return round_half_even(lat * lat + lon * lon, 4)
+
+
+def _most(box: Column) -> Column:
+    """The rounded distance from a point to the farthest corner of a box."""
+    lat = F.greatest(F.abs(box["south"] - F.col("p_lat")), F.abs(box["north"] - F.col("p_lat")))
+    lon = F.greatest(F.abs(box["west"] - F.col("p_lon")), F.abs(box["east"] - F.col("p_lon")))
+    return round_half_even(lat * lat + lon * lon, 4)
+
+
 def nearest_station(points: DataFrame, stations: DataFrame, cells: int = 64) -> DataFrame:
     """For every point, the position with the smallest rounded squared distance.
 
@@ -73,26 +95,13 @@ def nearest_station(points: DataFrame, stations: DataFrame, cells: int = 64) ->
     the farthest corner of any cell, both rounded as the distances are.
     """
     positions = _in_cells(station_at_location(stations), cells)
-    boxes = (positions.groupBy("cell").agg(
-                F.min("lat").alias("south"), F.max("lat").alias("north"),
-                F.min("lon").alias("west"), F.max("lon").alias("east"))
-             .agg(F.collect_list(F.struct("cell", "south", "north", "west", "east")).alias("boxes")))
-
-    def least(box) -> F.Column:
-        lat = F.greatest(box["south"] - F.col("p_lat"), F.col("p_lat") - box["north"], F.lit(0.0))
-        lon = F.greatest(box["west"] - F.col("p_lon"), F.col("p_lon") - box["east"], F.lit(0.0))
-        return round_half_even(lat * lat + lon * lon, 4)
-
-    def most(box) -> F.Column:
-        lat = F.greatest(F.abs(box["south"] - F.col("p_lat")), F.abs(box["north"] - F.col("p_lat")))
-        lon = F.greatest(F.abs(box["west"] - F.col("p_lon")), F.abs(box["east"] - F.col("p_lon")))
-        return round_half_even(lat * lat + lon * lon, 4)
+    boxes = _boxes(positions)
 
     asked = points.select(F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon")).distinct()
     opened = (asked.crossJoin(boxes)
-              .withColumn("limit", F.array_min(F.transform("boxes", most)))
+              .withColumn("limit", F.array_min(F.transform("boxes", _most)))
               .select("p_lat", "p_lon", "limit", F.explode("boxes").alias("box"))
-              .filter(least(F.col("box")) <= F.col("limit"))
+              .filter(_least(F.col("box")) <= F.col("limit"))
               .select("p_lat", "p_lon", "box.cell"))
     best = (opened.join(positions, "cell")
             .withColumn("dist2", degree_distance("lat", "lon", "p_lat", "p_lon"))
@@ -101,3 +110,27 @@ def nearest_station(points: DataFrame, stations: DataFrame, cells: int = 64) ->
     named = points.select("request_id", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
     return named.join(best, ["p_lat", "p_lon"]).select(
         "request_id", "best.station", "best.lat", "best.lon", "best.dist2")
+
+
+def nearest_in_group(points: DataFrame, candidates: DataFrame, group: str, cells: int = 16) -> DataFrame:
+    """For every point, the nearest of the candidates that belong to the same group, such as a day.
+
+    ``points`` has ``group, p_lat, p_lon`` and ``candidates`` has ``group, lat, lon``
+    and any other columns. The result has one row per different point whose group has
+    candidates, with the chosen one in ``nearest``: its rounded ``dist2``, ``lat``,
+    ``lon`` and the other columns in their order, which is also the order for ties.
+
+    Each group has its own bounding boxes, at most ``cells`` squared, so only
+    candidates of the few cells that could be nearest are compared. ``candidates``
+    is read several times and should be a stored table.
+    """
+    others = [c for c in candidates.columns if c not in (group, "lat", "lon")]
+    placed = _in_cells(candidates, cells)
+    opened = (points.select(group, "p_lat", "p_lon").distinct().join(_boxes(placed, group), group)
+              .withColumn("limit", F.array_min(F.transform("boxes", _most)))
+              .select(group, "p_lat", "p_lon", F.explode(F.filter(
+                  "boxes", lambda box: _least(box) <= F.col("limit"))["cell"]).alias("cell")))
+    return (opened.join(placed, [group, "cell"])
+            .withColumn("dist2", degree_distance("lat", "lon", "p_lat", "p_lon"))
+            .groupBy(group, "p_lat", "p_lon")
+            .agg(F.min(F.struct("dist2", "lat", "lon", *others)).alias("nearest")))

@@ -506,6 +506,90 @@ FROM q JOIN ({LOAD_OBS_BY_TIME_SQL}) o ON o.time <= q.instant
 QUALIFY row_number() OVER (PARTITION BY line, station ORDER BY time DESC, lat, lon) = 1
 """
 
+WEATHER_AT_PLACES_SQL = f"""
+WITH latest AS ({LATEST_REPORTS_AT_INSTANT_SQL}),
+pairs AS (
+  SELECT p.request_id AS place_id, l.* RENAME (request_id AS instant_id),
+         {r2('(l.lat - p.lat) * (l.lat - p.lat) + (l.lon - p.lon) * (l.lon - p.lon)', 4)} AS dist2
+  FROM report_requests p, latest l
+  WHERE p.station IS NULL AND isfinite(p.lat) AND isfinite(p.lon) AND l.age_minutes <= 60)
+SELECT place_id, instant_id, station, time, age_minutes, lon, lat, dist2, temperature, relative_humidity,
+       wind_direction, wind_speed, visibility
+FROM pairs QUALIFY row_number() OVER (PARTITION BY place_id, instant_id ORDER BY dist2, lat, lon, station) = 1
+"""
+
+COMPLETE_DAILY_SERIES_SQL = f"""
+WITH d AS (
+  SELECT lat, lon, CAST(replace(ymd, '/', '-') AS DATE) AS date, tmp_max, tmp_min
+  FROM ({DAILY_EXTREMES_SQL}) WHERE ymd BETWEEN '2011/01/01' AND '2014/12/31'),
+n AS ({MONTHLY_CLIMATE_NORMALS_SQL}),
+days AS (SELECT CAST(unnest(generate_series(DATE '2011-01-01', DATE '2014-12-31', INTERVAL 1 DAY)) AS DATE) AS date),
+places AS (SELECT DISTINCT lat, lon FROM d),
+gaps AS (
+  SELECT p.lat, p.lon, days.date, n.tmp_normal FROM places p CROSS JOIN days
+  LEFT JOIN n ON n.lat = p.lat AND n.lon = p.lon AND n.month = month(days.date)
+  WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.lat = p.lat AND d.lon = p.lon AND d.date = days.date)),
+filled AS (
+  SELECT g.lat, g.lon, g.date, {r2('d.tmp_max + g.tmp_normal - n.tmp_normal')} AS tmp_max,
+         {r2('d.tmp_min + g.tmp_normal - n.tmp_normal')} AS tmp_min, d.lat AS donor_lat, d.lon AS donor_lon
+  FROM gaps g JOIN d USING (date) JOIN n ON n.lat = d.lat AND n.lon = d.lon AND n.month = month(d.date)
+  WHERE g.tmp_normal IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY g.lat, g.lon, g.date ORDER BY
+    {r2('(g.lat - d.lat) * (g.lat - d.lat) + (g.lon - d.lon) * (g.lon - d.lon)', 4)}, d.lat, d.lon) = 1)
+SELECT lat, lon, date, tmp_max, tmp_min, 'observed' AS source,
+       CAST(NULL AS DOUBLE) AS donor_lat, CAST(NULL AS DOUBLE) AS donor_lon FROM d
+UNION ALL SELECT g.lat, g.lon, g.date, f.tmp_max, f.tmp_min,
+       CASE WHEN f.date IS NULL THEN 'missing' ELSE 'filled' END, f.donor_lat, f.donor_lon
+FROM gaps g LEFT JOIN filled f ON f.lat = g.lat AND f.lon = g.lon AND f.date = g.date
+"""
+
+
+def _any_code(*codes: str) -> str:
+    found = " OR ".join(f"contains(c, '{code}')" for code in codes)
+    return (r"coalesce(bool_or(len(list_filter(string_split_regex(wxcodes, '\s+'), "
+            f"lambda c: NOT starts_with(c, 'VC') AND ({found}))) > 0), false)")
+
+
+DAILY_WEATHER_SUMMARY_SQL = f"""
+WITH o AS ({LOAD_OBS_BY_STATION_SQL}),
+s AS (
+  SELECT lat, lon, date, CASE WHEN drct = 0 THEN 8 ELSE CAST(ceil(drct / 45) AS INTEGER) END AS sector, count(*) AS n
+  FROM o WHERE drct BETWEEN 0 AND 360 GROUP BY lat, lon, date, sector),
+top AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY lat, lon, date ORDER BY n DESC, sector) = 1),
+a AS (
+  SELECT lat, lon, date, count(*) AS n_obs, {exact_mean(f"sum({micro('tmp')})", 'count(*)')} AS tmp_mean,
+    {r2('max(tmp)')} AS tmp_max, {r2('min(tmp)')} AS tmp_min,
+    {exact_mean(f"sum({micro('dwp')})", 'count(*)')} AS dwp_mean,
+    {exact_mean(f"sum({micro('relh')})", 'count(*)')} AS relh_mean,
+    {exact_mean(f"sum({micro('alti')})", 'count(*)')} AS alti_mean, {r2('min(vsby)')} AS vsby_min,
+    {exact_mean(f"sum({micro('sknt')})", 'count(*)')} AS sknt_mean, {r2('max(sknt)')} AS sknt_max,
+    {_any_code('RA', 'DZ')} AS rain, {_any_code('SN')} AS snow, {_any_code('TS')} AS thunder, {_any_code('FG')} AS fog
+  FROM o GROUP BY lat, lon, date)
+SELECT lat, lon, date, n_obs, tmp_mean, tmp_max, tmp_min, dwp_mean, relh_mean, alti_mean, vsby_min, sknt_mean,
+       sknt_max, sector, rain, snow, thunder, fog
+FROM a LEFT JOIN top USING (lat, lon, date)
+"""
+
+
+def _changed(field: str, number: bool) -> str:
+    sides, nothing = f"o.{field}, n.{field}", "NULL, NULL"
+    return f"""
+SELECT n.time, n.station, n.lon, n.lat, '{field}' AS field,
+       CASE WHEN o.time IS NULL THEN 'added' ELSE 'corrected' END AS change, {sides if number else nothing},
+       {nothing if number else sides}
+FROM n LEFT JOIN o ON o.time = n.time AND o.station = n.station AND o.lon = n.lon AND o.lat = n.lat
+WHERE o.{field} IS DISTINCT FROM n.{field}"""
+
+
+DELIVERY_CHANGES_SQL = f"""
+WITH o AS MATERIALIZED ({LOAD_OBS_BY_TIME_SQL}), n AS MATERIALIZED ({MERGE_UPDATES_BY_TIME_SQL}),
+c(time, station, lon, lat, field, change, old_number, new_number, old_text, new_text) AS (
+{" UNION ALL ".join(
+    [_changed(c, True) for c in ("tmp", "dwp", "relh", "drct", "sknt", "alti", "vsby", "feel")]
+    + [_changed(c, False) for c in ("skyc1", "wxcodes", "metar")])})
+SELECT * FROM c
+"""
+
 # Query name -> SQL, for every job whose result the SQL above states.
 QUERIES = {
     "load_stations": LOAD_STATIONS_SQL,
@@ -558,6 +642,10 @@ QUERIES = {
     "implausible_readings": IMPLAUSIBLE_READINGS_SQL,
     "station_position_history": STATION_POSITION_HISTORY_SQL,
     "latest_reports_at_instant": LATEST_REPORTS_AT_INSTANT_SQL,
+    "weather_at_places": WEATHER_AT_PLACES_SQL,
+    "complete_daily_series": COMPLETE_DAILY_SERIES_SQL,
+    "daily_weather_summary": DAILY_WEATHER_SUMMARY_SQL,
+    "delivery_changes": DELIVERY_CHANGES_SQL,
 }
 
 

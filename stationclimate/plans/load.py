@@ -227,6 +227,12 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.duplicate_key_audit(common.valid_lines(spark, data_dir))
 
 
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the later delivery changes in the stored observations, value by value."""
+    return audit.delivery_changes(common.valid_lines(spark, data_dir),
+                                  common.valid_lines(spark, data_dir, "obs_updates"))
+
+
 def station_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station codes listed more than once, and the position the load keeps."""
     return audit.station_name_conflicts(clean.readable_stations(raw.read_stations(spark, data_dir)))

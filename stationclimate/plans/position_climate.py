@@ -105,3 +105,13 @@ def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each station stood and when."""
     return audit.station_position_history(common.obs_by_time(spark, data_dir))
+
+
+def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature, humidity, pressure, wind and kinds of weather of every position and day."""
+    return climate.daily_weather(common.obs_by_station(spark, data_dir))
+
+
+def complete_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily extremes from 2011 to 2014 without gaps, filled from the nearest position."""
+    return climate.complete_days(common.obs_by_station(spark, data_dir))

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationclimate.functions.parsing import parse_time
-from stationclimate.operators import charts, clean
+from stationclimate.operators import charts, clean, lookup
 from stationclimate.plans import common
+from stationclimate.sources import store
 
 SNAPSHOT_COLUMNS = ["request_id", "time", "station", "lon", "lat", "temperature",
                     "relative_humidity", "wind_direction", "wind_speed", "visibility"]
@@ -103,3 +104,33 @@ def latest_at(lines: DataFrame, requests: DataFrame) -> DataFrame:
 def latest_reports_at_instant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest report of every station up to each requested instant, with its age."""
     return latest_at(common.valid_lines(spark, data_dir), common.table(spark, data_dir, "snapshot_requests"))
+
+
+def at_places(lines: DataFrame, places: DataFrame, instants: DataFrame, max_age: int = 60) -> DataFrame:
+    """For each place and readable requested minute, the nearest station with a recent report.
+
+    ``places`` are requests by position. A report counts if it is at most ``max_age``
+    minutes old. An instant without such reports has no rows.
+    """
+    store.ensure_checkpoint_dir(lines.sparkSession)
+    times = instants.select("request_id", "instant", parse_time("instant").alias("at")).filter(F.col("at").isNotNull())
+    different = times.groupBy(F.col("at").alias("request_id")).agg(F.min("instant").alias("instant"))
+    recent = latest_at(lines, different).filter(F.col("age_minutes") <= max_age).select(
+        F.col("request_id").alias("at"), "lat", "lon", "station", "time", "age_minutes", *SNAPSHOT_COLUMNS[5:],
+    ).checkpoint(eager=True)
+    finite = (F.abs("lat") < float("inf")) & (F.abs("lon") < float("inf"))
+    points = lookup.request_points(places).filter(finite).select(
+        F.col("request_id").alias("place_id"), F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon"))
+    # Every place is asked at every instant, so the result has their product as rows.
+    asked = points.select("p_lat", "p_lon").distinct().crossJoin(recent.select("at").distinct())
+    found = lookup.nearest_in_group(asked, recent, "at")
+    return (found.join(points, ["p_lat", "p_lon"])
+            .join(times.select(F.col("request_id").alias("instant_id"), "at"), "at")
+            .select("place_id", "instant_id", *[F.col("nearest")[c].alias(c) for c in (
+                "station", "time", "age_minutes", "lon", "lat", "dist2", *SNAPSHOT_COLUMNS[5:])]))
+
+
+def weather_at_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the nearest station reported within the hour, for every requested place and instant."""
+    return at_places(common.valid_lines(spark, data_dir), common.table(spark, data_dir, "report_requests"),
+                     common.table(spark, data_dir, "snapshot_requests"))
