@@ -65,33 +65,29 @@ def latest_at(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
     ``lines`` are kept report lines with ``seq``. Of several positions at that
     time the smallest ``lat``, then ``lon`` counts, and of repeated keys the line
-    delivered last. Lines of the requested day are compared one by one; of
-    earlier days only the last line of each station and day is.
+    delivered last. Lines are first reduced to the last one of each station before
+    each requested minute of their day, or before the day's end.
     """
     wanted = requests.select("request_id", parse_time("instant").alias("instant")).filter(
         F.col("instant").isNotNull())
     instants = wanted.select("instant", F.to_date("instant").alias("date")).distinct()
     report = F.struct("time", (-F.col("lat")).alias("south"), (-F.col("lon")).alias("west"), "seq",
                       "lon", "lat", "tmp", "relh", "drct", "sknt", "vsby")
-    rows = lines.select("station", "date", report.alias("report"))
-    same_day = (rows.join(instants, "date").filter(F.col("report.time") <= F.col("instant"))
-                .groupBy("station", "instant").agg(F.max("report").alias("report")))
-
-    # A station has one row a day here, and one for each requested day.
-    daily = rows.groupBy("station", "date").agg(F.max("report").alias("report"))
-    asked = daily.select("station").distinct().join(
-        instants.agg(F.collect_set("date").alias("dates")), how="cross").select(
-        "station", F.explode("dates").alias("date"))
-    before = Window.partitionBy("station").orderBy("date").rangeBetween(Window.unboundedPreceding, -1)
-    days = daily.withColumn("asked", F.lit(False)).unionByName(
-        asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-    earlier = (days.withColumn("date", F.unix_date("date"))
-               .withColumn("report", F.max("report").over(before))
-               .filter(F.col("asked") & F.col("report").isNotNull())
-               .select("station", F.date_from_unix_date("date").alias("date"), "report")
-               .join(instants, "date").select("station", "instant", "report"))
-
-    latest = same_day.unionByName(earlier).groupBy("station", "instant").agg(F.max("report").alias("r"))
+    of_day = instants.groupBy("date").agg(F.collect_set("instant").alias("instants"))
+    next_asked = F.array_min(F.filter("instants", lambda instant: instant >= F.col("time")))
+    midnight = F.date_add("date", 1).cast("timestamp_ntz")
+    reduced = (lines.join(of_day, "date", "left")
+               .groupBy("station", F.coalesce(next_asked, midnight).alias("instant"))
+               .agg(F.max(report).alias("report")).withColumn("asked", F.lit(False)))
+
+    asked = reduced.select("station").distinct().join(
+        instants.agg(F.collect_set("instant").alias("instants")), how="cross").select(
+        "station", F.explode("instants").alias("instant"), F.lit(True).alias("asked"))
+    # A station has one row a day here, and two for each requested minute.
+    until = Window.partitionBy("station").orderBy("instant").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    latest = (reduced.unionByName(asked, allowMissingColumns=True)
+              .withColumn("r", F.max("report").over(until)).filter(F.col("asked") & F.col("r").isNotNull()))
     age = (F.datediff(F.to_date("instant"), F.to_date("r.time")) * 1440
            + (F.hour("instant") - F.hour("r.time")) * 60 + F.minute("instant") - F.minute("r.time"))
     return latest.join(wanted, "instant").select(
