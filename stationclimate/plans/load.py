@@ -32,12 +32,12 @@ BY_STATION_SORT = ["lat", "lon", "time"]
 
 def write_obs_by_time(valid: DataFrame, path: str) -> None:
     """Store the time-keyed observations (with ``seq``) partitioned by year."""
-    store.write_years(clean.obs_by_time(valid, keep_seq=True), path, BY_TIME_SORT)
+    store.write_years(valid, path, BY_TIME_SORT, key=clean.KEY_BY_TIME)
 
 
 def write_obs_by_station(valid: DataFrame, path: str) -> None:
     """Store the place-keyed observations (with ``seq``) partitioned by year."""
-    store.write_years(clean.obs_by_station(valid, keep_seq=True), path, BY_STATION_SORT)
+    store.write_years(valid, path, BY_STATION_SORT, key=clean.KEY_BY_STATION)
 
 
 def read_obs(spark: SparkSession, path: str) -> DataFrame:
@@ -60,14 +60,12 @@ def store_deliveries(stations: DataFrame, lines: DataFrame, out_dir: str, since:
     """
     spark = lines.sparkSession
     store.write_table(clean.load_stations(stations), f"{out_dir}/stations", sort_by=["station"])
-    store.upsert_years(clean.obs_by_time(clean.valid_reports(lines), keep_seq=True), f"{out_dir}/obs_by_time",
-                       clean.KEY_BY_TIME, BY_TIME_SORT)
+    store.upsert_years(clean.valid_reports(lines), f"{out_dir}/obs_by_time", clean.KEY_BY_TIME, BY_TIME_SORT)
     # The place-keyed table is derived from the stored time-keyed one: every
     # place-keyed winner is also the winner of its time key.
     by_time = read_obs_lines(spark, f"{out_dir}/obs_by_time")
     fresh = by_time if since is None else by_time.filter(F.col("seq") >= since)
-    store.upsert_years(clean.obs_by_station(fresh, keep_seq=True), f"{out_dir}/obs_by_station",
-                       clean.KEY_BY_STATION, BY_STATION_SORT)
+    store.upsert_years(fresh, f"{out_dir}/obs_by_station", clean.KEY_BY_STATION, BY_STATION_SORT)
 
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -167,8 +165,7 @@ def load_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_updates(spark: SparkSession, table_path: str, updates: DataFrame, key: list[str],
                   sort_by: list[str]) -> None:
     """Upsert the valid lines of a later delivery into a stored observation table."""
-    valid = clean.valid_reports(updates)
-    store.upsert_years(store.latest_per_key(valid, key), table_path, key, sort_by)
+    store.upsert_years(clean.valid_reports(updates), table_path, key, sort_by)
 
 
 def merge_updates_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +195,7 @@ def refresh_daily_extremes(spark: SparkSession, obs_path: str, extremes_path: st
     replace the stored ones, year partition by year partition.
     """
     valid = clean.valid_reports(updates)
-    store.upsert_years(store.latest_per_key(valid, clean.KEY_BY_STATION), obs_path, clean.KEY_BY_STATION, BY_STATION_SORT)
+    store.upsert_years(valid, obs_path, clean.KEY_BY_STATION, BY_STATION_SORT)
     touched = valid.select("lat", "lon", "year", "month", "day").distinct()
     obs = read_obs_lines(spark, obs_path)
     fresh = _daily_with_year(obs.join(touched, ["lat", "lon", "year", "month", "day"], "left_semi"))

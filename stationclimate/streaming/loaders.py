@@ -37,14 +37,16 @@ RAW_SCHEMA = "seq bigint, " + ", ".join(f"{f} string" for f in raw.REPORT_FIELDS
 
 
 def report_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int | None = None) -> DataFrame:
     """A stream of report lines from the Parquet tables in ``source_dir`` that match a pattern.
 
-    A table may be one file or a folder of part files.
+    A table may be one file or a folder of part files. A batch takes all files that
+    wait, so that all tasks have work, or ``files_per_batch`` of them at most.
     """
-    stream = (spark.readStream.schema(RAW_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(f"{source_dir.rstrip('/')}/{file_glob}"))
+    reader = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
     return stream.select("seq", *raw.REPORT_FIELDS)
 
 
@@ -68,13 +70,9 @@ class BatchSink:
         self.folder, self.key, self.quarantine = folder, key, quarantine
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if self.quarantine:
-                store.write_table(clean.rejected_reports(batch), f"{self.quarantine}/batch={batch_id}", sort_by=["seq"])
-            store.write_table(store.latest_per_key(clean.valid_reports(batch), self.key), f"{self.folder}/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        if self.quarantine:
+            store.write_table(clean.rejected_reports(batch), f"{self.quarantine}/batch={batch_id}", sort_by=["seq"])
+        store.write_table(store.latest_per_key(clean.valid_reports(batch), self.key), f"{self.folder}/batch={batch_id}")
 
 
 class StreamedTable:
@@ -86,7 +84,7 @@ class StreamedTable:
         self.key = clean.KEY_BY_TIME if keyed == "time" else clean.KEY_BY_STATION
         self.sort = BY_TIME_SORT if keyed == "time" else BY_STATION_SORT
 
-    def collect(self, source_dir: str, file_glob: str, files_per_batch: int, quarantine: bool = False) -> None:
+    def collect(self, source_dir: str, file_glob: str, files_per_batch: int | None, quarantine: bool = False) -> None:
         """Keep all new lines of the landing folder as batches."""
         sink = BatchSink(self.waiting, self.key, f"{self.out_dir}/quarantine" if quarantine else None)
         run_until_caught_up(report_stream(self.spark, source_dir, file_glob, files_per_batch), sink,
@@ -99,7 +97,7 @@ class StreamedTable:
         batches = self.spark.read.schema(f"{LINE_SCHEMA}, batch bigint").parquet(self.waiting).filter(
             F.col("batch") > store.version(self.spark, path).through)
         last = batches.agg(F.max("batch")).first()[0]
-        return (None, -1) if last is None else (store.latest_per_key(batches.drop("batch"), self.key), last)
+        return (None, -1) if last is None else (batches.drop("batch"), last)
 
     def merge(self) -> DataFrame:
         """Merge the waiting batches into the stored observations, and return these with ``seq``."""
@@ -110,7 +108,7 @@ class StreamedTable:
 
 
 def load_stream(spark: SparkSession, source_dir: str, out_dir: str, keyed: str = "time",
-                file_glob: str = "*.parquet", files_per_batch: int = 1,
+                file_glob: str = "*.parquet", files_per_batch: int | None = None,
                 quarantine: bool = True) -> DataFrame:
     """Continuously load report lines into ``out_dir/obs_by_<keyed>``; returns the table."""
     table = StreamedTable(spark, out_dir, keyed)
@@ -119,7 +117,7 @@ def load_stream(spark: SparkSession, source_dir: str, out_dir: str, keyed: str =
 
 
 def quarantine_stream(spark: SparkSession, source_dir: str, out_dir: str,
-                      file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+                      file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Continuously append rejected lines, with their reason, to ``out_dir/quarantine``.
 
     The file sink commits each batch once, through its own log, so the
@@ -141,7 +139,8 @@ SNAPSHOT_SCHEMA = ("request_id bigint, time timestamp_ntz, station string, lon d
 
 def _maintained(spark: SparkSession, source_dir: str, out_dir: str, keyed: str, name: str, schema: str,
                 group: list[str], touched_by: Callable[[DataFrame], DataFrame],
-                recompute: Callable[[DataFrame, DataFrame], DataFrame], file_glob: str, files_per_batch: int) -> DataFrame:
+                recompute: Callable[[DataFrame, DataFrame], DataFrame], file_glob: str,
+                files_per_batch: int | None) -> DataFrame:
     """Keep a table derived from streamed observations current, and return it with the columns of ``schema``.
 
     ``touched_by`` gives the groups, with their ``year``, that some lines belong to;
@@ -162,7 +161,7 @@ def _maintained(spark: SparkSession, source_dir: str, out_dir: str, keyed: str,
 
 
 def daily_extremes_stream(spark: SparkSession, source_dir: str, out_dir: str,
-                          file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+                          file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Keep daily extremes per position current; changed days are recomputed from the table."""
     def touched_by(lines: DataFrame) -> DataFrame:
         return lines.select("lat", "lon", "year", ymd_label("year", "month", "day").alias("ymd"))
@@ -178,7 +177,7 @@ def daily_extremes_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def wind_rose_stream(spark: SparkSession, source_dir: str, out_dir: str,
-                     file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+                     file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Keep wind-rose counts per position current.
 
     Counts are kept per year (partial counts) and recomputed for the
@@ -203,7 +202,7 @@ def wind_rose_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def station_year_coverage_stream(spark: SparkSession, source_dir: str, out_dir: str,
-                                 file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+                                 file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Keep per-station yearly coverage current; touched station-years are recomputed."""
     def recompute(obs: DataFrame, touched: DataFrame) -> DataFrame:
         return climate.station_year_coverage(obs.join(touched, ["station", "year"], "left_semi"))
@@ -216,7 +215,7 @@ def station_year_coverage_stream(spark: SparkSession, source_dir: str, out_dir:
 
 
 def snapshot_stream(spark: SparkSession, source_dir: str, requests: DataFrame, out_dir: str,
-                    file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+                    file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Answer fixed instant requests while lines stream in; touched instants are recomputed."""
     requests = requests.select("request_id", "instant")
 

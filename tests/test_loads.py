@@ -1,9 +1,11 @@
 """Stored-table loads: reruns, repeated deliveries and upserts leave the right tables."""
 
+import pytest
+
 from compare import diff_rows
 from stationclimate.operators import clean, features
 from stationclimate.plans import common, load, streams
-from stationclimate.sources import raw
+from stationclimate.sources import raw, store
 
 
 def _rows(df):
@@ -101,3 +103,10 @@ def test_an_absurd_reading_does_not_stop_the_statistics(spark, scratch_dir):
     spark.sparkContext.setCheckpointDir(f"{scratch_dir}/checkpoints")
     daily = features.rollups(common.obs_by_time(spark, scratch_dir)).where("level = 'D'").first()
     assert daily.tmp_q == (50 * 10**6) ** 2 + (9999 * 10**6) ** 2
+
+
+@pytest.mark.parametrize("key, sort_by", [(clean.KEY_BY_TIME, load.BY_TIME_SORT), (clean.KEY_BY_STATION, load.BY_STATION_SORT)])
+def test_storing_the_latest_lines_shuffles_them_once(spark, data_root, key, sort_by):
+    valid = common.valid_lines(spark, f"{data_root}/odd")
+    plan = store._in_ranges(valid, sort_by, key, "seq")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

@@ -1,10 +1,12 @@
 """Streaming loads in several batches end at the same tables as the batch loads."""
 
+import os
+
 import pytest
 
 from compare import diff_rows
 from stationclimate.operators import clean
-from stationclimate.plans import load, position_climate
+from stationclimate.plans import load, position_climate, streams
 from stationclimate.sources import raw, store
 from stationclimate.streaming import loaders
 
@@ -106,3 +108,16 @@ def test_a_stop_between_any_two_steps_loses_nothing(spark, data_root, scratch_di
     assert len(calls) == 4
     # A run without new files writes nothing.
     assert loaders.daily_extremes_stream(spark, landing, out).count() == len(want) and len(calls) == 4
+
+
+@pytest.mark.parametrize("job", [
+    "stream_daily_extremes",
+])
+def test_a_batch_takes_all_waiting_files(spark, data_root, scratch_dir, job):
+    data_dir = f"{scratch_dir}/data"
+    for name in ("obs_reports", "obs_updates", "snapshot_requests"):
+        few = spark.read.parquet(f"{data_root}/odd/{name}.parquet").limit(60)
+        few.repartition(3).write.parquet(f"{data_dir}/{name}.parquet")
+    getattr(streams, job)(spark, data_dir)
+    commits = os.listdir(f"{store.job_dir(spark, job, data_dir)}/checkpoint/commits")
+    assert [c for c in commits if not c.startswith(".")] == ["0"]
