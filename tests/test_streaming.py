@@ -113,6 +113,7 @@ def test_a_stop_between_any_two_steps_loses_nothing(spark, data_root, scratch_di
 @pytest.mark.parametrize("job", [
     "stream_daily_extremes",
     "stream_merge_updates",
+    "stream_obs_by_station",
 ])
 def test_a_batch_takes_all_waiting_files(spark, data_root, scratch_dir, job):
     data_dir = f"{scratch_dir}/data"
