@@ -118,6 +118,7 @@ def test_a_stop_between_any_two_steps_loses_nothing(spark, data_root, scratch_di
     "stream_station_year_coverage",
     "stream_weather_snapshot",
     "stream_wind_rose",
+    "stream_quarantine_reports",
 ])
 def test_a_batch_takes_all_waiting_files(spark, data_root, scratch_dir, job):
     data_dir = f"{scratch_dir}/data"
