@@ -101,6 +101,14 @@ def test_fitting_takes_a_bounded_number_of_documents(spark, odd_documents):
     assert 0 < perplexity.keep_good(odd_documents.withColumn("trusted", F.lit(1)), some).count() <= odd_documents.count()
 
 
+def test_every_trusted_document_counts(spark):
+    # Made up for the test: 300 languages with a single trusted text each, among many others.
+    docs = spark.range(120_000).select(F.col("id").alias("doc_id"), F.lit("a few words").alias("text"), F.when(
+        F.col("id") < 300, F.col("id").cast("string")).otherwise("en").alias("lang"))
+    model = perplexity.fit_quality_model(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert len(model.limits) == 301
+
+
 def _plain(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     longest = [max((next((k for k in range(len(words)) if max(i, j) + k >= len(words)
