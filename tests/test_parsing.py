@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stationclimate.functions.parsing import NUMBER_PATTERN, TIME_PATTERN, parse_number, parse_time
+from stationclimate.plans import common
 
 NUMBER_RE = re.compile(NUMBER_PATTERN)
 TIME_RE = re.compile(TIME_PATTERN)
@@ -48,3 +49,9 @@ def test_time_parser_matches_the_calendar(spark, texts):
     got = {r.i: r.v for r in df.select("i", parse_time("x").alias("v")).collect()}
     for i, t in enumerate(texts):
         assert got[i] == expected_time(t), t
+
+
+def test_each_field_is_parsed_once(spark, data_root):
+    plan = common.valid_lines(spark, f"{data_root}/odd")._jdf.queryExecution().optimizedPlan().toString()
+    # One time has five parts.
+    assert plan.count("regexp_extract") == 5 and plan.count("try_cast(tmpf") == 1
