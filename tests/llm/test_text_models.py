@@ -97,8 +97,11 @@ def test_the_model_equals_plain_kneser_ney(spark):
 
 def test_fitting_takes_a_bounded_number_of_documents(spark, odd_documents):
     labels = odd_documents.select("doc_id", F.lit(1).alias("quality"))
-    some = perplexity.fit_quality_model(odd_documents, labels, most_trusted=2)
-    assert 0 < perplexity.keep_good(odd_documents.withColumn("trusted", F.lit(1)), some).count() <= odd_documents.count()
+    model = perplexity.fit_quality_model(odd_documents, labels)
+    # The bound is the number of labelled documents: each of them is learned from.
+    everything = perplexity.fit_trusted_model(odd_documents.where("doc_id is not null"))
+    assert (model.log_probability == everything).all()
+    assert 0 < perplexity.keep_good(odd_documents.withColumn("trusted", F.lit(1)), model).count() <= odd_documents.count()
 
 
 def test_every_trusted_document_counts(spark):
