@@ -61,3 +61,15 @@ def diff_rows(got: list[tuple], want: list[tuple], tol: float = 1e-9) -> list[st
             if len(problems) > 5:
                 break
     return problems
+
+
+def counted(rows):
+    """The same rows, with a count of all that were read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read

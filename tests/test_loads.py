@@ -1,8 +1,10 @@
 """Stored-table loads: reruns, repeated deliveries and upserts leave the right tables."""
 
+import datetime as dt
+
 import pytest
 
-from compare import diff_rows
+from compare import counted, diff_rows
 from stationclimate.operators import clean, features
 from stationclimate.plans import common, load, streams
 from stationclimate.sources import raw, store
@@ -110,3 +112,16 @@ def test_storing_the_latest_lines_shuffles_them_once(spark, data_root, key, sort
     valid = common.valid_lines(spark, f"{data_root}/odd")
     plan = store._in_ranges(valid, sort_by, key, "seq")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_periods_within_a_day_read_the_observations_once(spark):
+    times = [dt.datetime(2012, 3, day, hour) for day in (3, 4, 5) for hour in (0, 6, 12, 18)]
+    obs, read = counted(spark.createDataFrame(
+        [("A", 1.0, 2.0, t.date(), t, float(i), 50.0) for i, t in enumerate(times)],
+        "station string, lon double, lat double, date date, time timestamp_ntz, tmp double, relh double"))
+    periods = [(1, "2012-03-03 06:00", "2012-03-05 12:00"), (2, "2012-03-04 05:59", "2012-03-04 18:00"),
+               (3, "2012-03-04 06:00", "2012-03-04 18:01"), (4, "2012-03-04 06:00", "2012-03-04 12:00")]
+    got = features.station_features(obs, spark.createDataFrame(periods, "request_id bigint, start string, end string")).collect()
+    # Neither bound belongs to a period.
+    assert {(r.request_id, r.tmp_min, r.tmp_max, r.tmp_mean) for r in got} == {(1, 2, 9, 5.5), (2, 5, 6, 5.5), (3, 6, 7, 6.5)}
+    assert read.value == len(times)
