@@ -145,9 +145,11 @@ def stage_counts(lines: DataFrame) -> DataFrame:
     """Lines surviving each load stage: raw, time layout, real time, complete, by time, by station."""
     parsed = clean.parse_reports(lines)
     kept = clean.valid_reports(lines)
-    by_time = clean.obs_by_time(kept, keep_seq=True)
+    store.ensure_checkpoint_dir(lines.sparkSession)
+    # Both counts come from the same winners, of which only the keys matter.
+    by_time = clean.obs_by_time(kept, keep_seq=True).select("seq", *clean.KEY_BY_TIME).checkpoint()
     n_time = by_time.count()
-    n_station = clean.obs_by_station(by_time).count()
+    n_station = clean.obs_by_station(by_time, keep_seq=True).count()
     counts = parsed.agg(
         F.count(F.lit(1)).alias("n_raw"),
         F.count(F.when(F.col("time_matched"), 1)).alias("n_time_matched"),

@@ -125,3 +125,12 @@ def test_periods_within_a_day_read_the_observations_once(spark):
     # Neither bound belongs to a period.
     assert {(r.request_id, r.tmp_min, r.tmp_max, r.tmp_mean) for r in got} == {(1, 2, 9, 5.5), (2, 5, 6, 5.5), (3, 6, 7, 6.5)}
     assert read.value == len(times)
+
+
+
+def test_stage_counts_clean_the_lines_once_for_both_keys(spark, data_root):
+    reports = common.reports(spark, f"{data_root}/odd")
+    lines, read = counted(reports)
+    load.stage_counts(lines).collect()
+    # Once for the keys, once for the checks.
+    assert read.value == 2 * reports.count()
