@@ -58,7 +58,9 @@ def most_similar(features: DataFrame) -> DataFrame:
     Without a second station there are no rows.
     """
     ensure_checkpoint_dir(features.sparkSession)
-    rows = _grouped(features.select(*GROUP, *[F.round(F.col(c) * 100).cast("decimal(18,0)").alias(c) for c in FEATURE_NAMES]))
+    # Bounds, ranges and groups are taken from the same rows, so these are made once.
+    rows = _grouped(features.select(
+        *GROUP, *[F.round(F.col(c) * 100).cast("decimal(18,0)").alias(c) for c in FEATURE_NAMES]).checkpoint())
     other = rows.select(F.struct(*GROUP).alias("other"), F.col("place").alias("other_place"),
                         *[F.col(c).alias(f"other_{c}") for c in FEATURE_NAMES])
     mine, theirs = [F.col(c) for c in FEATURE_NAMES], [F.col(f"other_{c}") for c in FEATURE_NAMES]
