@@ -61,18 +61,20 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
 
 
 class BatchSink:
-    """Batch handler that keeps the valid lines of each batch in ``folder``, the latest for every key.
+    """Batch handler that keeps the valid lines of each batch in ``folder``.
 
-    Rejected lines go to ``quarantine`` when given.
+    With a ``key``, only the latest line of each is kept; without one, the merge of
+    the batches settles repeated keys. Rejected lines go to ``quarantine`` when given.
     """
 
-    def __init__(self, folder: str, key: list[str], quarantine: str | None = None):
+    def __init__(self, folder: str, key: list[str] | None = None, quarantine: str | None = None):
         self.folder, self.key, self.quarantine = folder, key, quarantine
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.quarantine:
             store.write_table(clean.rejected_reports(batch), f"{self.quarantine}/batch={batch_id}", sort_by=["seq"])
-        store.write_table(store.latest_per_key(clean.valid_reports(batch), self.key), f"{self.folder}/batch={batch_id}")
+        valid = clean.valid_reports(batch)
+        store.write_table(store.latest_per_key(valid, self.key) if self.key else valid, f"{self.folder}/batch={batch_id}")
 
 
 class StreamedTable:
@@ -86,7 +88,7 @@ class StreamedTable:
 
     def collect(self, source_dir: str, file_glob: str, files_per_batch: int | None, quarantine: bool = False) -> None:
         """Keep all new lines of the landing folder as batches."""
-        sink = BatchSink(self.waiting, self.key, f"{self.out_dir}/quarantine" if quarantine else None)
+        sink = BatchSink(self.waiting, quarantine=f"{self.out_dir}/quarantine" if quarantine else None)
         run_until_caught_up(report_stream(self.spark, source_dir, file_glob, files_per_batch), sink,
                             f"{self.out_dir}/checkpoint")
 

@@ -128,3 +128,15 @@ def test_a_batch_takes_all_waiting_files(spark, data_root, scratch_dir, job):
     getattr(streams, job)(spark, data_dir)
     commits = os.listdir(f"{store.job_dir(spark, job, data_dir)}/checkpoint/commits")
     assert [c for c in commits if not c.startswith(".")] == ["0"]
+
+
+def test_a_batch_keeps_its_lines_for_the_merge(spark, scratch_dir):
+    line = ("A", "2012-03-04 05:50", "1", "2", *["50"] * 8, "", "", "")
+    fields = loaders.RAW_SCHEMA.replace("seq bigint, ", "").replace(" string", "").split(", ")
+    values = dict(zip(("station", "valid", "lon", "lat", "tmpf", "dwpf", "relh", "drct", "sknt", "alti", "vsby", "feel",
+                       "skyc1", "wxcodes", "metar"), line))
+    batch = spark.createDataFrame([(seq, *[values[f] for f in fields]) for seq in (1, 2)], loaders.RAW_SCHEMA)
+    table = loaders.StreamedTable(spark, scratch_dir, "time")
+    loaders.BatchSink(table.waiting)(batch, 0)
+    assert table.new_lines(table.path)[0].count() == 2
+    assert [r.seq for r in table.merge().collect()] == [2]
