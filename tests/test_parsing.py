@@ -55,3 +55,10 @@ def test_each_field_is_parsed_once(spark, data_root):
     plan = common.valid_lines(spark, f"{data_root}/odd")._jdf.queryExecution().optimizedPlan().toString()
     # One time has five parts.
     assert plan.count("regexp_extract") == 5 and plan.count("try_cast(tmpf") == 1
+
+
+def test_padded_times_read_like_all_others(spark):
+    texts = ["2014-06-15 12:50", "2014-02-30 12:50", "2014-06-15 24:00", "2014-06-15T12:50", "2014-06-15 12:5Z", "2014-06-15 12:5 ",
+             " 201-06-15 12:50", "+201-06-15 12:50", "2014-06-15 12:60", "2014-06-15 +1:50", "2014-06-15 12:-5", "2014-06--5 12:50"]
+    got = spark.createDataFrame([(t,) for t in texts], "x string").select("x", parse_time("x").alias("v")).collect()
+    assert {r.x: r.v for r in got} == {t: expected_time(t) for t in texts}
