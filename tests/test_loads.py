@@ -1,6 +1,7 @@
 """Stored-table loads: reruns, repeated deliveries and upserts leave the right tables."""
 
 import datetime as dt
+import glob
 
 import pytest
 
@@ -114,6 +115,18 @@ def test_storing_the_latest_lines_shuffles_them_once(spark, data_root, key, sort
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("key, sort_by", [(clean.KEY_BY_TIME, load.BY_TIME_SORT), (clean.KEY_BY_STATION, load.BY_STATION_SORT)])
+def test_storing_the_latest_lines_sorts_them_once(spark, data_root, scratch_dir, monkeypatch, key, sort_by):
+    valid, written = common.valid_lines(spark, f"{data_root}/odd"), []
+    real = type(valid).write
+    monkeypatch.setattr(type(valid), "write", property(lambda df: written.append(df) or real.fget(df)))
+    store.write_years(valid, scratch_dir, sort_by, key=key)
+    assert written[0]._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    for file in glob.glob(f"{scratch_dir}/year=*/batch=*/*.parquet"):
+        rows = [tuple(r) for r in spark.read.parquet(file).select(*sort_by).collect()]
+        assert rows == sorted(rows)
+
+
 def test_periods_within_a_day_read_the_observations_once(spark):
     times = [dt.datetime(2012, 3, day, hour) for day in (3, 4, 5) for hour in (0, 6, 12, 18)]
     obs, read = counted(spark.createDataFrame(
