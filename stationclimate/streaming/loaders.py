@@ -17,7 +17,7 @@ neither loses nor repeats lines: the next run goes on with what is waiting.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,34 +61,40 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
 
 
 class BatchSink:
-    """Batch handler that keeps the valid lines of each batch in ``folder``.
+    """Batch handler that keeps ``seq`` and some ``columns`` of the valid lines of each batch in ``folder``.
 
     With a ``key``, only the latest line of each is kept; without one, the merge of
     the batches settles repeated keys. Rejected lines go to ``quarantine`` when given.
     """
 
-    def __init__(self, folder: str, key: list[str] | None = None, quarantine: str | None = None):
-        self.folder, self.key, self.quarantine = folder, key, quarantine
+    def __init__(self, folder: str, key: list[str] | None = None, quarantine: str | None = None,
+                 columns: Sequence[str] = clean.OBS_COLUMNS):
+        self.folder, self.key, self.quarantine, self.columns = folder, key, quarantine, ["seq", *columns]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.quarantine:
             store.write_table(clean.rejected_reports(batch), f"{self.quarantine}/batch={batch_id}", sort_by=["seq"])
         valid = clean.valid_reports(batch)
-        store.write_table(store.latest_per_key(valid, self.key) if self.key else valid, f"{self.folder}/batch={batch_id}")
+        settled = store.latest_per_key(valid, self.key) if self.key else valid
+        store.write_table(settled.select(*self.columns), f"{self.folder}/batch={batch_id}")
 
 
 class StreamedTable:
-    """The stored observations of a stream under ``out_dir``, keyed by ``'time'`` or ``'station'``."""
+    """The stored observations of a stream under ``out_dir``, keyed by ``'time'`` or ``'station'``.
 
-    def __init__(self, spark: SparkSession, out_dir: str, keyed: str):
-        self.spark, self.out_dir = spark, out_dir
+    Of each observation, ``seq`` and the ``columns`` are stored; they include the key and ``year``.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, keyed: str, columns: Sequence[str] = clean.OBS_COLUMNS):
+        self.spark, self.out_dir, self.columns = spark, out_dir, columns
         self.path, self.waiting = f"{out_dir}/obs_by_{keyed}", f"{out_dir}/batches"
         self.key = clean.KEY_BY_TIME if keyed == "time" else clean.KEY_BY_STATION
         self.sort = BY_TIME_SORT if keyed == "time" else BY_STATION_SORT
 
     def collect(self, source_dir: str, file_glob: str, files_per_batch: int | None, quarantine: bool = False) -> None:
         """Keep all new lines of the landing folder as batches."""
-        sink = BatchSink(self.waiting, quarantine=f"{self.out_dir}/quarantine" if quarantine else None)
+        sink = BatchSink(self.waiting, quarantine=f"{self.out_dir}/quarantine" if quarantine else None,
+                         columns=self.columns)
         run_until_caught_up(report_stream(self.spark, source_dir, file_glob, files_per_batch), sink,
                             f"{self.out_dir}/checkpoint")
 
@@ -99,14 +105,14 @@ class StreamedTable:
         batches = self.spark.read.schema(f"{LINE_SCHEMA}, batch bigint").parquet(self.waiting).filter(
             F.col("batch") > store.version(self.spark, path).through)
         last = batches.agg(F.max("batch")).first()[0]
-        return (None, -1) if last is None else (batches.drop("batch"), last)
+        return (None, -1) if last is None else (batches.select("seq", *self.columns), last)
 
     def merge(self) -> DataFrame:
         """Merge the waiting batches into the stored observations, and return these with ``seq``."""
         lines, last = self.new_lines(self.path)
         if lines is not None:
             store.upsert_years(lines, self.path, self.key, self.sort, through=last)
-        return read_obs_lines(self.spark, self.path)
+        return read_obs_lines(self.spark, self.path).select("seq", *self.columns)
 
 
 def load_stream(spark: SparkSession, source_dir: str, out_dir: str, keyed: str = "time",
@@ -139,16 +145,17 @@ SNAPSHOT_SCHEMA = ("request_id bigint, time timestamp_ntz, station string, lon d
                    "wind_speed double, visibility double")
 
 
-def _maintained(spark: SparkSession, source_dir: str, out_dir: str, keyed: str, name: str, schema: str,
+def _maintained(spark: SparkSession, source_dir: str, out_dir: str, keyed: str, columns: list[str], name: str, schema: str,
                 group: list[str], touched_by: Callable[[DataFrame], DataFrame],
                 recompute: Callable[[DataFrame, DataFrame], DataFrame], file_glob: str,
                 files_per_batch: int | None) -> DataFrame:
     """Keep a table derived from streamed observations current, and return it with the columns of ``schema``.
 
+    ``columns`` are those of the observations that it needs; only these are stored.
     ``touched_by`` gives the groups, with their ``year``, that some lines belong to;
     ``recompute`` makes the rows of such groups from the stored observations.
     """
-    table, result = StreamedTable(spark, out_dir, keyed), f"{out_dir}/{name}"
+    table, result = StreamedTable(spark, out_dir, keyed, columns), f"{out_dir}/{name}"
     table.collect(source_dir, file_glob, files_per_batch)
     obs = table.merge()
     lines, last = table.new_lines(result)
@@ -173,7 +180,7 @@ def daily_extremes_stream(spark: SparkSession, source_dir: str, out_dir: str,
         return climate.daily_extremes(rows.drop("ymd"), by=["lat", "lon", "year"]).select(
             "lat", "lon", "ymd", "tmp_max", "tmp_min", "year")
 
-    return _maintained(spark, source_dir, out_dir, "station", "daily_extremes",
+    return _maintained(spark, source_dir, out_dir, "station", ["lat", "lon", "time", "year", "month", "day", "tmp"], "daily_extremes",
                        "lat double, lon double, ymd string, tmp_max double, tmp_min double",
                        ["lat", "lon", "ymd"], touched_by, recompute, file_glob, files_per_batch)
 
@@ -196,7 +203,7 @@ def wind_rose_stream(spark: SparkSession, source_dir: str, out_dir: str,
         return (rows.groupBy(*group, wind_sector("drct").alias("sector")).agg(F.count(F.lit(1)).alias("n"))
                 .select("lat", "lon", "quarter", "sector", "n", "year"))
 
-    counts = _maintained(spark, source_dir, out_dir, "station", "wind_by_year",
+    counts = _maintained(spark, source_dir, out_dir, "station", ["lat", "lon", "time", "year", "month", "drct"], "wind_by_year",
                          "lat double, lon double, quarter int, sector int, n bigint",
                          group, touched_by, recompute, file_glob, files_per_batch)
     return (counts.groupBy("lat", "lon", "quarter", "sector")
@@ -209,7 +216,7 @@ def station_year_coverage_stream(spark: SparkSession, source_dir: str, out_dir:
     def recompute(obs: DataFrame, touched: DataFrame) -> DataFrame:
         return climate.station_year_coverage(obs.join(touched, ["station", "year"], "left_semi"))
 
-    return _maintained(spark, source_dir, out_dir, "time", "coverage",
+    return _maintained(spark, source_dir, out_dir, "time", clean.OBS_COLUMNS, "coverage",
                        "station string, year int, n_obs bigint, n_days bigint, "
                        "first_time timestamp_ntz, last_time timestamp_ntz",
                        ["station", "year"], lambda lines: lines.select("station", "year"), recompute,
@@ -229,5 +236,6 @@ def snapshot_stream(spark: SparkSession, source_dir: str, requests: DataFrame, o
         wanted = requests.join(touched, "request_id", "left_semi")
         return snapshot(obs, wanted).withColumn("year", F.year("time"))
 
-    return _maintained(spark, source_dir, out_dir, "time", "snapshot", SNAPSHOT_SCHEMA, ["request_id"],
+    columns = clean.OBS_COLUMNS
+    return _maintained(spark, source_dir, out_dir, "time", columns, "snapshot", SNAPSHOT_SCHEMA, ["request_id"],
                        touched_by, recompute, file_glob, files_per_batch)

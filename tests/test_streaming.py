@@ -1,5 +1,6 @@
 """Streaming loads in several batches end at the same tables as the batch loads."""
 
+import glob
 import os
 
 import pytest
@@ -140,3 +141,21 @@ def test_a_batch_keeps_its_lines_for_the_merge(spark, scratch_dir):
     loaders.BatchSink(table.waiting)(batch, 0)
     assert table.new_lines(table.path)[0].count() == 2
     assert [r.seq for r in table.merge().collect()] == [2]
+
+
+def _invented_lines(spark, readings):
+    """Made-up report lines ``(seq, tmpf)`` of one station, a minute apart."""
+    fields = dict.fromkeys(raw.REPORT_FIELDS, "1") | {"station": "A"}
+    rows = [(seq, *(fields | {"valid": f"2012-03-04 05:{seq:02}", "tmpf": tmpf}).values()) for seq, tmpf in readings]
+    return spark.createDataFrame(rows, loaders.RAW_SCHEMA)
+
+
+@pytest.mark.parametrize("job, table", [("daily_extremes", "station"), ("wind_rose", "station")])
+def test_a_derived_table_stores_only_what_it_needs(spark, scratch_dir, job, table):
+    _invented_lines(spark, [(1, "50"), (2, "51")]).write.parquet(f"{scratch_dir}/landing")
+    requests = [spark.createDataFrame([(1, "2012-3-4 5:01")], "request_id bigint, instant string")] if job == "snapshot" else []
+    assert getattr(loaders, f"{job}_stream")(spark, f"{scratch_dir}/landing", *requests, f"{scratch_dir}/out").count() == 1
+    for stored in ("batches", f"obs_by_{table}"):
+        columns = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "part-*").parquet(
+            *glob.glob(f"{scratch_dir}/out/{stored}/[by]*")).columns
+        assert "seq" in columns and "metar" not in columns and "alti" not in columns
