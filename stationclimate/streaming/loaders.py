@@ -216,7 +216,7 @@ def station_year_coverage_stream(spark: SparkSession, source_dir: str, out_dir:
     def recompute(obs: DataFrame, touched: DataFrame) -> DataFrame:
         return climate.station_year_coverage(obs.join(touched, ["station", "year"], "left_semi"))
 
-    return _maintained(spark, source_dir, out_dir, "time", clean.OBS_COLUMNS, "coverage",
+    return _maintained(spark, source_dir, out_dir, "time", ["time", "station", "lon", "lat", "year", "date"], "coverage",
                        "station string, year int, n_obs bigint, n_days bigint, "
                        "first_time timestamp_ntz, last_time timestamp_ntz",
                        ["station", "year"], lambda lines: lines.select("station", "year"), recompute,
