@@ -236,6 +236,6 @@ def snapshot_stream(spark: SparkSession, source_dir: str, requests: DataFrame, o
         wanted = requests.join(touched, "request_id", "left_semi")
         return snapshot(obs, wanted).withColumn("year", F.year("time"))
 
-    columns = clean.OBS_COLUMNS
+    columns = ["time", "station", "lon", "lat", "year", "date", "tmp", "relh", "drct", "sknt", "vsby"]
     return _maintained(spark, source_dir, out_dir, "time", columns, "snapshot", SNAPSHOT_SCHEMA, ["request_id"],
                        touched_by, recompute, file_glob, files_per_batch)

@@ -150,7 +150,7 @@ def _invented_lines(spark, readings):
     return spark.createDataFrame(rows, loaders.RAW_SCHEMA)
 
 
-@pytest.mark.parametrize("job, table", [("daily_extremes", "station"), ("wind_rose", "station"), ("station_year_coverage", "time")])
+@pytest.mark.parametrize("job, table", [("daily_extremes", "station"), ("wind_rose", "station"), ("station_year_coverage", "time"), ("snapshot", "time")])
 def test_a_derived_table_stores_only_what_it_needs(spark, scratch_dir, job, table):
     _invented_lines(spark, [(1, "50"), (2, "51")]).write.parquet(f"{scratch_dir}/landing")
     requests = [spark.createDataFrame([(1, "2012-3-4 5:01")], "request_id bigint, instant string")] if job == "snapshot" else []
