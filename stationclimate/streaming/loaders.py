@@ -72,11 +72,21 @@ class BatchSink:
         self.folder, self.key, self.quarantine, self.columns = folder, key, quarantine, ["seq", *columns]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.quarantine:
-            store.write_table(clean.rejected_reports(batch), f"{self.quarantine}/batch={batch_id}", sort_by=["seq"])
-        valid = clean.valid_reports(batch)
-        settled = store.latest_per_key(valid, self.key) if self.key else valid
-        store.write_table(settled.select(*self.columns), f"{self.folder}/batch={batch_id}")
+        path = f"{self.folder}/batch={batch_id}"
+        if not self.quarantine:
+            store.write_table(self._settled(clean.valid_reports(batch)).select(*self.columns), path)
+            return
+        # Rejected lines are stored beside the valid ones first, so that the batch is read and parsed once.
+        lines = clean.checked_reports(batch)
+        if self.key:
+            lines = self._settled(lines.filter("reason is null")).unionByName(lines.filter("reason is not null"))
+        lines = lines.select(*self.columns, "reason", "rejected")
+        store.write_table(lines, path)
+        rejected = store.read_like(batch.sparkSession, path, lines).filter("reason is not null")
+        store.write_table(rejected.select("seq", "rejected.*", "reason"), f"{self.quarantine}/batch={batch_id}", sort_by=["seq"])
+
+    def _settled(self, valid: DataFrame) -> DataFrame:
+        return store.latest_per_key(valid, self.key) if self.key else valid
 
 
 class StreamedTable:
@@ -102,8 +112,8 @@ class StreamedTable:
         """The lines of all batches that the table at ``path`` has not taken in, and the last batch."""
         if not store.table_exists(self.spark, self.waiting):
             return None, -1
-        batches = self.spark.read.schema(f"{LINE_SCHEMA}, batch bigint").parquet(self.waiting).filter(
-            F.col("batch") > store.version(self.spark, path).through)
+        batches = self.spark.read.schema(f"{LINE_SCHEMA}, reason string, batch bigint").parquet(self.waiting).filter(
+            (F.col("batch") > store.version(self.spark, path).through) & F.col("reason").isNull())
         last = batches.agg(F.max("batch")).first()[0]
         return (None, -1) if last is None else (batches.select("seq", *self.columns), last)
 

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from compare import diff_rows
+from compare import counted, diff_rows
 from stationclimate.operators import clean
 from stationclimate.plans import load, position_climate, streams
 from stationclimate.sources import raw, store
@@ -150,6 +150,16 @@ def _invented_lines(spark, readings):
     return spark.createDataFrame(rows, loaders.RAW_SCHEMA)
 
 
+def test_a_batch_is_read_once_for_valid_and_rejected_lines(spark, scratch_dir):
+    lines, read = counted(_invented_lines(spark, [(1, "50"), (2, "M"), (3, "51"), (4, "null")]))
+    table = loaders.StreamedTable(spark, scratch_dir, "time")
+    loaders.BatchSink(table.waiting, quarantine=f"{scratch_dir}/quarantine")(lines, 0)
+    assert read.value == 4
+    rejected = spark.read.parquet(f"{scratch_dir}/quarantine").select("seq", "station", "valid", "reason").collect()
+    assert sorted(tuple(r) for r in rejected) == [(i, "A", f"2012-03-04 05:0{i}", "measure") for i in (2, 4)]
+    assert sorted((r.seq, r.tmp) for r in table.merge().collect()) == [(1, 50), (3, 51)]
+
+
 @pytest.mark.parametrize("job, table", [("daily_extremes", "station"), ("wind_rose", "station"), ("station_year_coverage", "time"), ("snapshot", "time")])
 def test_a_derived_table_stores_only_what_it_needs(spark, scratch_dir, job, table):
     _invented_lines(spark, [(1, "50"), (2, "51")]).write.parquet(f"{scratch_dir}/landing")
