@@ -7,7 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stationclimate.functions.parsing import NUMBER_PATTERN, TIME_PATTERN, parse_number, parse_time
+from stationclimate.operators import clean
 from stationclimate.plans import common
+from stationclimate.sources import raw
 
 NUMBER_RE = re.compile(NUMBER_PATTERN)
 TIME_RE = re.compile(TIME_PATTERN)
@@ -57,6 +59,18 @@ def test_each_field_is_parsed_once(spark, data_root):
     assert plan.count("regexp_extract") == 5 and plan.count("try_cast(tmpf") == 1
 
 
+def test_numbers_of_a_line_are_first_checked_together(spark):
+    # A made-up line with one field that no number may hold, which must not spoil the others.
+    fields = dict.fromkeys(raw.REPORT_FIELDS, "1") | {
+        "valid": "2014-06-15 12:50", "tmpf": "1e3", "relh": " 5.50 ", "dwpf": "-.5", "sknt": None}
+    lines = spark.createDataFrame([(1, *fields.values())], "seq bigint, " + ", ".join(f"{f} string" for f in fields))
+    parsed = clean.parse_reports(lines)
+    row = parsed.first()
+    assert (row.tmp, row.relh, row.dwp, row.sknt, row.lon) == (None, 5.5, -0.5, None, 1.0)
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("concat(lon") == 1 and "translate(" not in plan
+
+
 def test_padded_times_read_like_all_others(spark):
     texts = ["2014-06-15 12:50", "2014-02-30 12:50", "2014-06-15 24:00", "2014-06-15T12:50", "2014-06-15 12:5Z", "2014-06-15 12:5 ",
              " 201-06-15 12:50", "+201-06-15 12:50", "2014-06-15 12:60", "2014-06-15 +1:50", "2014-06-15 12:-5", "2014-06--5 12:50"]
