@@ -147,3 +147,31 @@ def test_stage_counts_clean_the_lines_once_for_both_keys(spark, data_root):
     load.stage_counts(lines).collect()
     # Once for the keys, once for the checks.
     assert read.value == 2 * reports.count()
+
+
+def test_only_a_delivery_with_older_lines_is_compared_with_the_stored_ones(spark, scratch_dir, monkeypatch):
+    def lines(*rows):
+        _store_reports(spark, f"{scratch_dir}/{rows[0][0]}-{len(rows)}", rows)
+        return raw.read_reports(spark, f"{scratch_dir}/{rows[0][0]}-{len(rows)}")
+
+    path, kept = f"{scratch_dir}/obs_by_time", []
+    frame = type(spark.range(1))
+    real = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: kept.append(df) or real(df))
+
+    def merged(delivery):
+        kept.clear()
+        load.merge_updates(spark, path, delivery, clean.KEY_BY_TIME, load.BY_TIME_SORT)
+        compared = "Join" in kept[0]._jdf.queryExecution().optimizedPlan().toString() if kept else None
+        return compared, sorted(r.tmp for r in load.read_obs(spark, path).collect())
+
+    other = "2013-01-01 00:00"
+    assert merged(lines(_line(9, "M"))) == (None, [])
+    assert merged(lines(_line(10), _line(14, "51"), _line(12, "52", other))) == (True, [51, 52])
+    newer = lines(_line(15, "53"), _line(16, "54"), _line(17, "M", other))
+    assert merged(newer) == (False, [52, 54])
+    assert merged(newer) == (True, [52, 54])
+    # Lines may come late or, in a faulty delivery, without a number.
+    assert merged(lines(_line(13, "55", other), _line(11, "56"), _line(20, "M"), _line(21, "M"))) == (True, [54, 55])
+    assert merged(lines(_line(None, "57"), _line(None, "58", "2014-01-01 00:00"))) == (True, [54, 55, 58])
+    assert merged(lines(_line(18, "59", other))) == (False, [54, 58, 59])
