@@ -41,7 +41,7 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int):
     """
     size = min(ANCHOR_BYTES, length)
     places = np.arange(max(len(data) - size + 1, 0))
-    pieces = ta.span_hashes(data, places, places + size)
+    pieces = ta.window_hashes(data, size)
     # The smallest hash of a window; of equal ones the first, as it is in every copy.
     least, span, width = (pieces & ~_PLACE) | places.astype(np.uint64), 1, length - size + 1
     while 2 * span <= width:
@@ -130,6 +130,8 @@ def _repeats(data: np.ndarray, bounds: np.ndarray, length: int):
 
     ``bounds`` are those of the stretches in ``data``; a string never crosses them.
     """
+    if len(bounds) == 1:
+        return (np.zeros(0, np.int64),) * 3
     # Every stretch ends in a 1 and the text in a 0. UTF-8 has no byte above 244, so all others can move up by 2.
     size = np.diff(bounds)
     text = np.ones(len(data) + len(size) + 1, np.uint8)
@@ -145,11 +147,37 @@ def _repeats(data: np.ndarray, bounds: np.ndarray, length: int):
     return starts, edges[::2], edges[1::2]
 
 
+def _may_repeat(data: np.ndarray, bounds: np.ndarray, anchors: np.ndarray, length: int) -> np.ndarray:
+    """Which stretches can share a string of ``length`` bytes with another one.
+
+    Such a string has the anchor in it, and at least half of its other bytes on one
+    side. So two stretches that share it are equal in the anchor and that many
+    bytes before it, or in the anchor and that many after it.
+    """
+    size, sizes = min(ANCHOR_BYTES, length), np.diff(bounds)
+    # All strings of a stretch hold its anchor, which leaves few places for it; the first one counts.
+    choices = 2 * length - size - sizes + 1
+    places = ta.gather_spans(bounds[1:] - length, choices)
+    row = np.repeat(np.arange(len(sizes)), choices)
+    found = np.flatnonzero(ta.span_hashes(data, places, places + size).view(np.int64) == anchors[row])
+    anchor = places[found[np.searchsorted(row[found], np.arange(len(sizes)))]]
+    before = (length - size) // 2
+    shared = np.zeros(len(sizes), bool)
+    for start, end in ((anchor - before, anchor + size), (anchor, anchor + length - before)):
+        inside = np.flatnonzero((start >= bounds[:-1]) & (end <= bounds[1:]))
+        _, kind, copies = np.unique(ta.span_hashes(data, start[inside], end[inside]), return_inverse=True, return_counts=True)
+        shared[inside[copies[kind] > 1]] = True
+    return shared
+
+
 def _sort_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated parts of stretches, which come sorted by their anchors."""
     def found(rows: pa.Table) -> pa.RecordBatch:
         sizes = pa.compute.binary_length(rows["bytes"]).to_numpy().astype(np.int64)
         data = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8)
+        bounds = np.append(0, np.cumsum(sizes))
+        shared = _may_repeat(data, bounds, rows["anchor"].to_numpy(), length)
+        rows, sizes, data = rows.filter(pa.array(shared)), sizes[shared], data[ta.gather_spans(bounds[:-1][shared], sizes[shared])]
         starts, first, last = _repeats(data, np.append(0, np.cumsum(sizes)), length)
         row = np.searchsorted(starts, first, "right") - 1
         new = ~rows["copied"].to_numpy()[row]

@@ -99,16 +99,30 @@ def _powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+_BACK = pow(_STEP, -1, 1 << 64)
+
+
+def _running_sums(data: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(data) + 1, np.uint64)
+    codes = _CODES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + np.uint64(_STEP))
+    np.cumsum(codes * _powers(_STEP, len(sums))[:-1], dtype=np.uint64, out=sums[1:])
+    return sums
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of the bytes or code points of each span, from one running sum."""
-    n = len(data) + 1
-    sums = np.zeros(n, np.uint64)
-    codes = _CODES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + np.uint64(_STEP))
-    np.cumsum(codes * _powers(_STEP, n)[:-1], dtype=np.uint64, out=sums[1:])
-    back = _powers(pow(_STEP, -1, 1 << 64), n)[starts]
+    sums = _running_sums(data)
+    back = _powers(_BACK, len(sums))[starts]
     return mix((sums[ends] - sums[starts]) * back + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The ``span_hashes`` of all spans of ``size``, one for each place where such a span starts."""
+    sums = _running_sums(data)
+    n = max(len(sums) - size, 0)
+    return mix((sums[size:] - sums[:n]) * _powers(_BACK, len(sums))[:n] + np.uint64(size))
+
+
 def owners(first: np.ndarray) -> np.ndarray:
     """Index of the text that each run belongs to."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))

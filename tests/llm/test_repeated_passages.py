@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 
 from stationclimate.llm import repeated_passages
+from stationclimate.llm import textarrays as ta
 from stationclimate.llm.repeated_passages import common_prefixes, drop_repeated_passages
 from stationclimate.llm.suffix_array import suffix_array
 
@@ -68,6 +69,25 @@ def test_anchors_with_very_many_stretches_are_counted_string_by_string(spark, mo
     assert [got[i] for i in range(len(texts))] == brute_force([(t or "").encode() for t in texts], 50)
 
 
+@pytest.mark.parametrize("n", [0, 31, 32, 33, 500])
+def test_hashes_of_windows_are_those_of_spans(n):
+    data = np.frombuffer(random.Random(n).randbytes(n), np.uint8)
+    starts = np.arange(max(n - 31, 0))
+    assert ta.window_hashes(data, 32).tolist() == ta.span_hashes(data, starts, starts + 32).tolist()
+
+
+def test_only_stretches_that_can_share_a_string_are_sorted(spark):
+    draw = random.Random(5)
+    write = lambda n: bytes(draw.choices(b"abcdefgh ", k=n))
+    anchor, before, after = write(32), write(30), write(40)
+    hashed = int(ta.span_hashes(np.frombuffer(anchor, np.uint8), np.array([0]), np.array([32])).view(np.int64)[0])
+    # Invented stretches; strings of 100 bytes lie around the anchor with at least 34 bytes on one side.
+    alike = [write(68) + anchor + write(10), before + anchor + after, write(60) + before + anchor + write(5), write(9) + anchor + after + write(20),
+             write(50) + anchor + after[:20] + write(40)]
+    data, bounds = np.frombuffer(b"".join(alike), np.uint8), np.append(0, np.cumsum([len(x) for x in alike]))
+    assert repeated_passages._may_repeat(data, bounds, np.full(5, hashed), 100).tolist() == [False, True, False, True, False]
+
+
 def test_very_long_texts(spark):
     draw = random.Random(8)
     # More than one piece of a text; the passage stands where two pieces meet.
